@@ -1,0 +1,21 @@
+"""Broadcasting only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count broadcast without further thought; dimension tables such as
+# the trading calendar (one row per day) or per-session targets stay far below.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Larger inputs are returned unchanged, so the join falls back to a shuffle
+    (with adaptive skew splitting) instead of overloading executors.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
