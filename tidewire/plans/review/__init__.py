@@ -16,7 +16,7 @@ from tidewire.plans.common import new_store
 from tidewire.sources.tables import read_table
 
 HOLDOUT_SHARE = 0.2
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
