@@ -30,14 +30,17 @@ QUERY_BLOCK = 256
 
 # The built-in hashed encoder as a SQL expression over a text column named {col}.
 # Each of the first 32 lower-cased tokens votes +1 or -1 on component j by bit j
-# of the first 15 hex digits of its MD5; the vector is the mean vote. The same
+# of the first 15 hex digits of its MD5; the vector is the mean vote. Tokens are
+# extracted and hashed once, and one pass adds each token's 32 votes. The same
 # text defines the SQL function embed(text), so both give identical vectors.
 HASHED_EMBEDDING_SQL = (
-    "CASE WHEN {col} IS NULL THEN NULL ELSE transform(sequence(0, 31), j -> CAST("
-    "aggregate(transform(slice(regexp_extract_all(lower({col}), '[\\\\p{{L}}\\\\p{{N}}]+', 0), 1, 32),"
-    " t -> CAST(conv(substr(md5(t), 1, 15), 16, 10) AS BIGINT)), 0,"
-    " (acc, h) -> acc + IF((shiftright(h, j) & 1) = 1, 1, -1))"
-    " / greatest(least(size(regexp_extract_all(lower({col}), '[\\\\p{{L}}\\\\p{{N}}]+', 0)), 32), 1) AS FLOAT)) END"
+    "CASE WHEN {col} IS NULL THEN NULL ELSE aggregate("
+    "transform(slice(regexp_extract_all(lower({col}), '[\\\\p{{L}}\\\\p{{N}}]+', 0), 1, 32),"
+    " t -> CAST(conv(substr(md5(t), 1, 15), 16, 10) AS BIGINT)),"
+    " named_struct('v', array_repeat(0, 32), 'n', 0),"
+    " (acc, h) -> named_struct('v', zip_with(acc.v, sequence(0, 31),"
+    " (a, j) -> a + IF((shiftright(h, j) & 1) = 1, 1, -1)), 'n', acc.n + 1),"
+    " acc -> transform(acc.v, s -> CAST(s / greatest(acc.n, 1) AS FLOAT))) END"
 )
 
 
