@@ -75,7 +75,8 @@ def text_index(search_table: DataFrame):
     """(postings, stats): one row per term and id with tf, doc_len and df; and
     the collection size and mean length. Document frequency is aggregated
     map-side per term and joined back; a very common term is split by the
-    adaptive skew-join handling rather than landing on one task."""
+    adaptive skew-join handling rather than landing on one task. (Counting the
+    vocabulary first to decide on a broadcast would tokenise the table twice.)"""
     docs = search_table.select("id", tokens(F.col("headline")).alias("toks"))
     docs = docs.withColumn("doc_len", F.size("toks"))
     stats = docs.agg(F.count("*").alias("n_docs"), F.avg("doc_len").alias("avg_len"))
@@ -166,11 +167,28 @@ def _topk_mapper(qids, qvecs, qlimits, k):
     return run
 
 
+def query_batches(queries: DataFrame, size: int = QUERY_BATCH):
+    """Query rows in lists of at most ``size``, streamed one partition at a time.
+
+    Only one batch of query vectors is held on the driver at once; each batch
+    becomes one pass over the table, so the rows shipped to a task stay bounded
+    however many queries there are.
+    """
+    batch = []
+    for r in queries.toLocalIterator():
+        batch.append(r)
+        if len(batch) == size:
+            yield batch
+            batch = []
+    if batch:
+        yield batch
+
+
 def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None) -> DataFrame:
     """Exact k nearest rows per query by squared distance; ties go to the smaller id.
 
-    The query vectors (a bounded set, taken in passes of at most
-    ``QUERY_BATCH``) are shipped to every task; each task scans its share of
+    The query vectors, taken in passes of at most ``QUERY_BATCH``, are
+    shipped to every task; each task scans its share of
     the table in Arrow batches, computes a distance block per query block and
     keeps only its own top k per query. One small window then merges the
     per-task candidates. With ``before_col``, only rows dated strictly before
@@ -178,20 +196,17 @@ def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: st
     """
     spark = table.sparkSession
     qcols = ["query_id", "vector"] + ([before_col] if before_col else [])
-    qrows = queries.select(*qcols).collect()
-    empty = spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
-    if not qrows:
-        return empty
     rows = table.select("id", "vector", F.datediff(F.to_date("date"), F.lit("1970-01-01")).alias("_day"))
     parts = []
-    for s in range(0, len(qrows), QUERY_BATCH):
-        chunk = qrows[s:s + QUERY_BATCH]
+    for chunk in query_batches(queries.select(*qcols)):
         qids = [int(r["query_id"]) for r in chunk]
         qvecs = np.array([list(r["vector"]) for r in chunk], dtype=np.float64)
         big = np.iinfo(np.int64).max
         qlimits = np.array([(_epoch_day(r[before_col]) if before_col and r[before_col] is not None else big)
                             for r in chunk], dtype=np.int64)
         parts.append(rows.mapInPandas(_topk_mapper(qids, qvecs, qlimits, k), _CANDIDATES))
+    if not parts:
+        return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
@@ -236,15 +251,28 @@ class IvfIndex:
         model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(feats)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
         assigned = model.transform(feats).select("id", "vector", "list")
-        stored = store.write(assigned.repartition("list").sortWithinPartitions("list"), "ivf_index")
+        # Range partitioning on (list, id) keeps each list contiguous but lets a
+        # list that holds a large share of the rows span several files and tasks.
+        stored = store.write(assigned.repartitionByRange("list", "id").sortWithinPartitions("list", "id"),
+                             "ivf_index")
         probes = nprobe or max(1, int(np.ceil(len(centroids) * 0.25)))
         return cls(stored, centroids, probes)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        qrows = queries.select("query_id", "vector").collect()
         spark = self.rows.sparkSession
-        if not qrows:
+        parts = [self.rows.mapInPandas(self._probe_mapper(chunk, k), _CANDIDATES)
+                 for chunk in query_batches(queries.select("query_id", "vector"))]
+        if not parts:
             return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
+        cands = parts[0]
+        for p in parts[1:]:
+            cands = cands.unionByName(p)
+        w = Window.partitionBy("query_id").orderBy("distance", "id")
+        return (cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                .select("query_id", "rank", "id", "distance"))
+
+    def _probe_mapper(self, qrows, k: int):
+        """A task function comparing one batch of queries with the lists they probe."""
         qids = np.array([int(r["query_id"]) for r in qrows], dtype=np.int64)
         qvecs = np.array([list(r["vector"]) for r in qrows], dtype=np.float64)
         to_centroid = _squared_distances(qvecs, self.centroids)
@@ -260,22 +288,21 @@ class IvfIndex:
                 if pdf.empty:
                     continue
                 for c, grp in pdf.groupby("list"):
-                    qs = visitors.get(int(c))
-                    if qs is None:
+                    visiting = visitors.get(int(c))
+                    if visiting is None:
                         continue
                     x = np.stack(grp["vector"].to_numpy()).astype(np.float64)
                     ids = grp["id"].to_numpy(dtype=np.int64)
-                    dist = _squared_distances(qvecs[qs], x)
-                    picks = _keep_top(dist, ids, k)
-                    out_q, out_i, out_d = [], [], []
-                    for r, p in enumerate(picks):
-                        out_q.extend([int(qids[qs[r]])] * len(p))
-                        out_i.extend(ids[p].tolist())
-                        out_d.extend(dist[r, p].tolist())
-                    if out_q:
-                        yield pd.DataFrame({"query_id": out_q, "id": out_i, "distance": out_d})
-
-        cands = self.rows.mapInPandas(run, _CANDIDATES)
-        w = Window.partitionBy("query_id").orderBy("distance", "id")
-        return (cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-                .select("query_id", "rank", "id", "distance"))
+                    for s in range(0, len(visiting), QUERY_BLOCK):
+                        qs = visiting[s:s + QUERY_BLOCK]
+                        dist = _squared_distances(qvecs[qs], x)
+                        picks = _keep_top(dist, ids, k)
+                        out_q, out_i, out_d = [], [], []
+                        for r, p in enumerate(picks):
+                            out_q.extend([int(qids[qs[r]])] * len(p))
+                            out_i.extend(ids[p].tolist())
+                            out_d.extend(dist[r, p].tolist())
+                        if out_q:
+                            yield pd.DataFrame({"query_id": out_q, "id": out_i, "distance": out_d})
+
+        return run

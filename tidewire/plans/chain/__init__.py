@@ -62,9 +62,9 @@ def _fit(spark, data_dir, job, cfg=ch.ChainConfig()):
     return store, data, model
 
 
-def _test_scored(data, model):
+def _test_scored(data, model, store=None):
     test = data.filter(F.col("split") == "test")
-    return _with_labels(ch.score_chain(model, test), test)
+    return _with_labels(ch.score_chain(model, test, store=store), test)
 
 
 def head_metrics(scored: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def fit_chain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for h, stage in model.stages.items():
         stage.write().save(f"{store.root}/chain_model/stage_{h}")
     train = data.filter(F.col("split") == "train")
-    scored = _with_labels(ch.score_chain(model, train), train)
+    scored = _with_labels(ch.score_chain(model, train, store=store), train)
     return head_metrics(scored).withColumn("split", F.lit("train"))
 
 
@@ -102,7 +102,7 @@ def score_chain_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     touched = overrides.select("scenario", "article_id").distinct()
     per_scenario = data.join(touched, "article_id")
     rows = plain.unionByName(per_scenario)
-    return ch.score_chain(model, rows, overrides, scenario_col="scenario")
+    return ch.score_chain(model, rows, overrides, scenario_col="scenario", store=store)
 
 
 def evaluate_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +110,10 @@ def evaluate_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     on the test split, for the chain and its baselines."""
     store, data, model = _fit(spark, data_dir, "evaluate_chain")
     train = data.filter(F.col("split") == "train")
-    results = head_metrics(_test_scored(data, model)).withColumn("model", F.lit("chain"))
+    results = head_metrics(_test_scored(data, model, store)).withColumn("model", F.lit("chain"))
     for name, cfg in BASELINES.items():
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        results = results.unionByName(head_metrics(_test_scored(data, m)).withColumn("model", F.lit(name)))
+        results = results.unionByName(head_metrics(_test_scored(data, m, store)).withColumn("model", F.lit(name)))
     test = data.filter(F.col("split") == "test")
     neutral = ds.long_labels(test).withColumn("predicted", F.lit(0)).withColumn(
         "probs", F.array(*[F.lit(x) for x in (0.0, 0.0, 1.0, 0.0, 0.0)]))
@@ -131,7 +131,8 @@ def tune_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for i, cfg in enumerate(TUNING_GRID):
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        f1 = mt.macro_f1(_with_labels(ch.score_chain(m, val), val), HEAD).agg(F.avg("macro_f1")).first()[0]
+        scored = _with_labels(ch.score_chain(m, val, store=store), val)
+        f1 = mt.macro_f1(scored, HEAD).agg(F.avg("macro_f1")).first()[0]
         rows.append((i, float(cfg.p_true), ",".join(str(w) for w in cfg.class_weights), float(cfg.reg),
                      float(f1) if f1 is not None else None))
     best = max((r for r in rows if r[4] is not None), key=lambda r: r[4], default=None)
@@ -141,21 +142,21 @@ def tune_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean negative log-probability of the true class on the test split, per head."""
-    _, data, model = _fit(spark, data_dir, "cross_entropy")
-    return mt.cross_entropy(_test_scored(data, model), HEAD)
+    store, data, model = _fit(spark, data_dir, "cross_entropy")
+    return mt.cross_entropy(_test_scored(data, model, store), HEAD)
 
 
 def calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration curve in ten confidence bins per head, with each head's expected error."""
-    _, data, model = _fit(spark, data_dir, "calibration")
-    curve, ece = mt.calibration(_test_scored(data, model), HEAD)
+    store, data, model = _fit(spark, data_dir, "calibration")
+    curve, ece = mt.calibration(_test_scored(data, model, store), HEAD)
     return curve.join(ece, HEAD)
 
 
 def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted cross-entropy per head, summed per stage and over all stages."""
-    _, data, model = _fit(spark, data_dir, "weighted_loss")
-    per_head = mt.weighted_loss(_test_scored(data, model), HEAD)
+    store, data, model = _fit(spark, data_dir, "weighted_loss")
+    per_head = mt.weighted_loss(_test_scored(data, model, store), HEAD)
     return (per_head.rollup("horizon", "indicator").agg(F.sum("weighted_loss").alias("weighted_loss"))
             .withColumn("level", F.when(F.col("horizon").isNull(), "all")
                         .when(F.col("indicator").isNull(), "stage").otherwise("head")))
@@ -170,8 +171,8 @@ def flag_low_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and worst-head macro F1 per horizon, and the 15-day to 1-day ratio of means."""
-    _, data, model = _fit(spark, data_dir, "horizon_summary")
-    f1 = mt.macro_f1(_test_scored(data, model), HEAD)
+    store, data, model = _fit(spark, data_dir, "horizon_summary")
+    f1 = mt.macro_f1(_test_scored(data, model, store), HEAD)
     per_h = f1.groupBy("horizon").agg(F.avg("macro_f1").alias("mean_f1"), F.min("macro_f1").alias("worst_f1"))
     one = per_h.filter(F.col("horizon") == 1).select(F.col("mean_f1").alias("_m1"))
     return (per_h.join(F.broadcast(one), how="left_outer", on=F.lit(True))
@@ -188,7 +189,7 @@ def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for name, cfg in BASELINES.items():
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        scored = _test_scored(data, m)
+        scored = _test_scored(data, m, store)
         if cfg.three_class:
             scored = scored.withColumn("label", F.signum("label").cast("int"))
         part = mt.macro_f1(scored, HEAD).withColumn("model", F.lit(name))
@@ -200,7 +201,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean macro F1 per horizon of the chain and each baseline; the chain
     passes a horizon when it beats every baseline there (judged at 1 and 5)."""
     store, data, model = _fit(spark, data_dir, "compare_models")
-    chain_scored = _test_scored(data, model)
+    chain_scored = _test_scored(data, model, store)
     chain5 = mt.macro_f1(chain_scored, HEAD).withColumn("model", F.lit("chain"))
     three = chain_scored.withColumn("label", F.signum("label").cast("int")).withColumn(
         "predicted", F.signum("predicted").cast("int"))

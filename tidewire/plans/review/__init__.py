@@ -71,7 +71,8 @@ def classify_with_reviews(articles: DataFrame, reviews: DataFrame, store=None):
     test = model.transform(labelled.filter("held_out")).withColumn("pred", (p_event >= 0.5).cast("double"))
     metrics = test.agg(
         F.count("*").alias("held_out"),
-        (F.count_if((F.col("pred") == 1) & (F.col("y") == 1)) / F.count_if(F.col("pred") == 1)).alias("precision"),
+        F.try_divide(F.count_if((F.col("pred") == 1) & (F.col("y") == 1)),
+                     F.count_if(F.col("pred") == 1)).alias("precision"),
         F.avg((F.col("pred") == F.col("y")).cast("double")).alias("accuracy"),
         F.greatest(F.avg("y"), 1 - F.avg("y")).alias("majority"))
     if store is not None:

@@ -37,7 +37,10 @@ def search_table(spark: SparkSession, data_dir: str, store) -> DataFrame:
     numbered = ids.assign_row_ids(with_vec, ["date", "title"], store)
     table = store.write(sr.search_rows(numbered), "search_table")
     index, stats = sr.text_index(table)
-    store.write(index.repartition("term").sortWithinPartitions("term", "id"), "text_index")
+    # Sorted by term so that Parquet min/max statistics skip files for a query's
+    # terms; range partitioning on (term, id) splits a very common term over
+    # several files instead of writing it from one task.
+    store.write(index.repartitionByRange("term", "id").sortWithinPartitions("term", "id"), "text_index")
     store.write(stats, "text_stats")
     store.write(table.agg(F.count("*").alias("rows"), F.min(F.size("vector")).alias("min_len"),
                           F.max(F.size("vector")).alias("max_len")), "search_summary")
