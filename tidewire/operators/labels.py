@@ -57,14 +57,16 @@ def session_moves(bars: DataFrame, info: DataFrame, calendar: Calendar, horizons
     sigma = F.when(F.count("step").over(trailing) == sigma_sessions, F.stddev_samp("step").over(trailing))
     open_ok = F.col("open").isNotNull() & ~F.isnan("open")
     start = F.when(open_ok, F.col("open")).otherwise(F.lag("c").over(w))
-    rows = rows.withColumn("sigma", sigma).withColumn("start", start)
-    out = None
-    for h in horizons:
-        end = F.lead("c", h - 1).over(w) if h > 1 else F.col("c")
-        part = rows.select(F.col("series").alias("indicator"), F.col("session").alias("reaction"),
-                           F.lit(h).alias("horizon"), move_in_unit(unit, F.col("start"), end).alias("move"),
-                           "sigma")
-        out = part if out is None else out.unionByName(part)
+    # All horizons come out of one ordered pass: one end column per horizon,
+    # then one row per horizon.
+    ends = [(F.lead("c", h - 1).over(w) if h > 1 else F.col("c")).alias(f"_end{h}") for h in horizons]
+    rows = rows.select("series", "session", "unit", sigma.alias("sigma"), start.alias("start"), *ends)
+    per_horizon = F.array(*[
+        F.struct(F.lit(h).alias("horizon"), move_in_unit(unit, F.col("start"), F.col(f"_end{h}")).alias("move"))
+        for h in horizons])
+    out = (rows.select(F.col("series").alias("indicator"), F.col("session").alias("reaction"), "sigma",
+                       F.inline(per_horizon))
+           .select("indicator", "reaction", "horizon", "move", "sigma"))
     out = out.filter(F.col("move").isNotNull() & F.col("sigma").isNotNull() & (F.col("sigma") != 0))
     return out.withColumn("label", volatility_class(F.col("move"), F.col("sigma")))
 

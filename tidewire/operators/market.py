@@ -135,16 +135,14 @@ def forward_moves(levels: DataFrame, info: DataFrame, horizons=(1, 5, 15)) -> Da
     ind = F.broadcast(info.filter("is_indicator").select("series", "unit"))
     lv = levels.join(ind, "series")
     w = _by_series()
-    out = None
-    for h in horizons:
-        b = F.lead("level", h).over(w)
-        part = (lv.select("series", "date", F.lit(h).alias("horizon"), F.col("level").alias("a"),
-                          b.alias("b"), "unit")
-                .filter(F.col("b").isNotNull() & (F.col("a") != 0))
-                .select("series", "date", "horizon",
-                        move_in_unit(F.col("unit"), F.col("a"), F.col("b")).alias("move")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    # One ordered pass per series yields every horizon's end level.
+    with_ends = lv.select("series", "date", F.col("level").alias("a"), "unit",
+                          *[F.lead("level", h).over(w).alias(f"_end{h}") for h in horizons])
+    ends = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"_end{h}").alias("b")) for h in horizons])
+    return (with_ends.select("series", "date", "a", "unit", F.inline(ends))
+            .filter(F.col("b").isNotNull() & (F.col("a") != 0))
+            .select("series", "date", "horizon",
+                    move_in_unit(F.col("unit"), F.col("a"), F.col("b")).alias("move")))
 
 
 def market_state(levels: DataFrame, standardise: bool = True) -> DataFrame:
