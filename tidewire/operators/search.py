@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.text import tokens
+from tidewire.operators.joins import broadcast_if_small
 
 # Ship this module's batch functions to executors by value, so tasks run them
 # without the package being installed on the workers.
@@ -92,7 +93,9 @@ def bm25(index: DataFrame, stats_row, queries: DataFrame, k: int = 10) -> DataFr
     """Top-k headlines per query text by BM25 over the term index."""
     n, avgdl = float(stats_row["n_docs"]), float(stats_row["avg_len"] or 0.0)
     qterms = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
-    matched = index.join(F.broadcast(qterms), "term")
+    # Query terms are few per query; they are broadcast after a row-count check,
+    # so the postings are never shuffled for a query set of ordinary size.
+    matched = index.join(broadcast_if_small(qterms), "term")
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     # k1 = 1.2 and b = 0.75: k1 + 1 = 2.2 and 1 - b = 0.25.
     norm = F.col("tf") + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_len") / F.lit(avgdl))

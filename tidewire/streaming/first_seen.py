@@ -26,12 +26,14 @@ def _paths(work: str) -> dict:
             "ckpt_state": f"{work}/checkpoints/headlines", "ckpt_quarantine": f"{work}/checkpoints/quarantine"}
 
 
-def start_first_seen(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1,
+def start_first_seen(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 64,
                      available_now: bool = True) -> list[StreamingQuery]:
     """Starts the result and quarantine queries over the files in ``landing``.
 
     With ``available_now`` the queries process what has landed, in file order,
-    and stop; otherwise they keep running and pick up new files.
+    and stop; otherwise they keep running and pick up new files. Each
+    micro-batch takes at most ``files_per_trigger`` files, which bounds the
+    work of one batch when a large backlog lands at once.
     """
     p = _paths(work)
     lines = (spark.readStream.schema(NEWS_ARTICLES).option("maxFilesPerTrigger", files_per_trigger)
@@ -55,7 +57,7 @@ def start_first_seen(spark: SparkSession, landing: str, work: str, files_per_tri
     return [quarantine, result]
 
 
-def run_until_caught_up(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 1) -> None:
+def run_until_caught_up(spark: SparkSession, landing: str, work: str, files_per_trigger: int = 64) -> None:
     """Processes everything that has landed and returns when both queries stop."""
     for q in start_first_seen(spark, landing, work, files_per_trigger, available_now=True):
         q.awaitTermination()
