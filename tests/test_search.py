@@ -77,12 +77,24 @@ def test_date_limited_topk(spark):
     assert by_q == brute_force(x, qs, 5, limits)
 
 
+def test_query_passes_do_not_change_results(spark):
+    x, table = random_table(spark)
+    qs = np.random.default_rng(3).normal(size=(11, 8)).astype(np.float32)
+    qdf = spark.createDataFrame([(i, qs[i].tolist()) for i in range(11)], "query_id bigint, vector array<float>")
+    one_pass = sorted(tuple(r) for r in sr.vector_topk(table, qdf, 5).collect())
+    four_passes = sorted(tuple(r) for r in sr.vector_topk(table, qdf, 5, query_batch=3).collect())
+    assert one_pass == four_passes and len(one_pass) == 55
+    empty = qdf.filter("query_id < 0")
+    assert sr.vector_topk(table, empty, 5).count() == 0
+
+
 def test_ivf_recall_and_exact_distances(spark):
     x, table = random_table(spark, n=4000)
     qs = np.random.default_rng(4).normal(size=(20, 8)).astype(np.float32)
     qdf = spark.createDataFrame([(i, qs[i].tolist()) for i in range(20)], "query_id bigint, vector array<float>")
     index = sr.IvfIndex.build(table, TableStore.for_run(spark, "ivf_test"))
     got = index.search(qdf, 5).collect()
+    assert sorted(tuple(r) for r in index.search(qdf, 5, query_batch=6).collect()) == sorted(tuple(r) for r in got)
     exact = brute_force(x, qs, 5)
     hits = sum(1 for r in got if r["id"] in exact[r["query_id"]])
     assert hits / (20 * 5) >= 0.9

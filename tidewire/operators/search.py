@@ -187,7 +187,8 @@ def query_batches(queries: DataFrame, size: int = QUERY_BATCH):
         yield batch
 
 
-def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None) -> DataFrame:
+def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None,
+                query_batch: int = QUERY_BATCH) -> DataFrame:
     """Exact k nearest rows per query by squared distance; ties go to the smaller id.
 
     The query vectors, taken in passes of at most ``QUERY_BATCH``, are
@@ -201,7 +202,7 @@ def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: st
     qcols = ["query_id", "vector"] + ([before_col] if before_col else [])
     rows = table.select("id", "vector", F.datediff(F.to_date("date"), F.lit("1970-01-01")).alias("_day"))
     parts = []
-    for chunk in query_batches(queries.select(*qcols)):
+    for chunk in query_batches(queries.select(*qcols), query_batch):
         qids = [int(r["query_id"]) for r in chunk]
         qvecs = np.array([list(r["vector"]) for r in chunk], dtype=np.float64)
         big = np.iinfo(np.int64).max
@@ -261,10 +262,10 @@ class IvfIndex:
         probes = nprobe or max(1, int(np.ceil(len(centroids) * 0.25)))
         return cls(stored, centroids, probes)
 
-    def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 5, query_batch: int = QUERY_BATCH) -> DataFrame:
         spark = self.rows.sparkSession
         parts = [self.rows.mapInPandas(self._probe_mapper(chunk, k), _CANDIDATES)
-                 for chunk in query_batches(queries.select("query_id", "vector"))]
+                 for chunk in query_batches(queries.select("query_id", "vector"), query_batch)]
         if not parts:
             return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
         cands = parts[0]
