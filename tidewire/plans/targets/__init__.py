@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import targets as tg
+from tidewire.operators.lift import token_move_lift
 from tidewire.operators.ids import assign_row_ids as number_rows
 from tidewire.operators.sampling import chronological_split as split_by_position
 from tidewire.plans import common
@@ -75,3 +76,10 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = common.training_pairs(spark, data_dir, store, "next")
     numbered = number_rows(pairs, ["date", "title"], store)
     return split_by_position(numbered, 0.2).select("title", "date", "label", "split")
+
+
+def headline_move_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word of the headlines: how much more often headlines containing it
+    precede a next-session index move beyond 1% than all headlines do."""
+    pairs = common.training_pairs(spark, data_dir, new_store(spark, "headline_move_lift"), "next")
+    return token_move_lift(pairs)
