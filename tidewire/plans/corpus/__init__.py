@@ -48,17 +48,24 @@ def merge_headline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest over the whole crawl.
     """
     store = new_store(spark, "merge_headline_batch")
-    lines = read_table(spark, data_dir, "news_articles").withColumn(
-        "_crawl_day", F.to_date("crawled_at"))
-    years = sorted(r[0] for r in lines.select(F.year("_crawl_day")).distinct().collect() if r[0] is not None)
+    lines = read_table(spark, data_dir, "news_articles")
+    years = sorted(r[0] for r in lines.select(F.year("crawled_at")).distinct().collect() if r[0] is not None)
     table = spark.createDataFrame([], "title string, date date")
     for i, year in enumerate(years + years[-1:]):
-        batch = lines.filter(F.year("_crawl_day") == year).drop("_crawl_day")
+        batch = lines.filter(crawled_in_year(year))
         store.write(hl.malformed_lines(batch).drop("date", "valid"), f"quarantine_{i}")
         table = store.write(hl.merge_first_seen(table, hl.first_seen(batch)), "headlines")
     return table
 
 
+def crawled_in_year(year: int):
+    """``crawled_at`` within the calendar year, as a range the Parquet scan can
+    use to skip row groups (a ``year()`` call would hide the column)."""
+    start = F.lit(f"{year}-01-01 00:00:00").cast("timestamp")
+    end = F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp")
+    return (F.col("crawled_at") >= start) & (F.col("crawled_at") < end)
+
+
 def filter_event_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headlines that are not analyst, price-target, earnings or trading commentary.
 
