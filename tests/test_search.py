@@ -63,6 +63,23 @@ def test_exact_topk_matches_brute_force(spark):
     assert by_q[0][:2] == [10, 11]
 
 
+def test_topk_merges_many_batches_per_task(spark):
+    x, table = random_table(spark)
+    qs = np.random.default_rng(8).normal(size=(4, 8)).astype(np.float32)
+    qdf = spark.createDataFrame([(i, qs[i].tolist()) for i in range(4)], "query_id bigint, vector array<float>")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    try:
+        got = sr.vector_topk(table, qdf, 5).collect()
+    finally:
+        spark.conf.set(key, before)
+    by_q = {}
+    for r in sorted(got, key=lambda r: (r["query_id"], r["rank"])):
+        by_q.setdefault(r["query_id"], []).append(r["id"])
+    assert by_q == brute_force(x, qs, 5)
+
+
 def test_date_limited_topk(spark):
     import datetime as dt
     x, table = random_table(spark)

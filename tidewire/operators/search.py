@@ -147,8 +147,33 @@ def _keep_top(dist: np.ndarray, ids: np.ndarray, k: int):
     return out
 
 
+class _RunningTopK:
+    """The k smallest (distance, id) pairs a task has seen so far, per query.
+
+    Each Arrow batch offers its own best k per query and they are merged here,
+    so a task emits k rows per query once, however many batches it reads.
+    """
+
+    def __init__(self, n_queries: int, k: int):
+        self.k = k
+        self.dist = [np.empty(0, dtype=np.float64) for _ in range(n_queries)]
+        self.ids = [np.empty(0, dtype=np.int64) for _ in range(n_queries)]
+
+    def offer(self, q: int, dist: np.ndarray, ids: np.ndarray) -> None:
+        d = np.concatenate([self.dist[q], dist])
+        i = np.concatenate([self.ids[q], ids])
+        order = np.lexsort((i, d))[:self.k]
+        self.dist[q], self.ids[q] = d[order], i[order]
+
+    def frame(self, qids) -> pd.DataFrame:
+        counts = [len(x) for x in self.ids]
+        return pd.DataFrame({"query_id": np.repeat(np.asarray(qids, dtype=np.int64), counts),
+                             "id": np.concatenate(self.ids), "distance": np.concatenate(self.dist)})
+
+
 def _topk_mapper(qids, qvecs, qlimits, k):
     def run(batches):
+        best = _RunningTopK(len(qids), k)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -159,14 +184,11 @@ def _topk_mapper(qids, qvecs, qlimits, k):
                 qb, lim = qvecs[s:s + QUERY_BLOCK], qlimits[s:s + QUERY_BLOCK]
                 dist = _squared_distances(qb, x)
                 dist[days[None, :] >= lim[:, None]] = np.inf
-                picks = _keep_top(dist, ids, k)
-                rows_q, rows_i, rows_d = [], [], []
-                for r, p in enumerate(picks):
-                    rows_q.extend([qids[s + r]] * len(p))
-                    rows_i.extend(ids[p].tolist())
-                    rows_d.extend(dist[r, p].tolist())
-                if rows_q:
-                    yield pd.DataFrame({"query_id": rows_q, "id": rows_i, "distance": rows_d})
+                for r, p in enumerate(_keep_top(dist, ids, k)):
+                    best.offer(s + r, dist[r, p], ids[p])
+        out = best.frame(qids)
+        if len(out):
+            yield out
     return run
 
 
@@ -194,7 +216,7 @@ def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: st
     The query vectors, taken in passes of at most ``QUERY_BATCH``, are
     shipped to every task; each task scans its share of
     the table in Arrow batches, computes a distance block per query block and
-    keeps only its own top k per query. One small window then merges the
+    keeps only its own running top k per query. One small window then merges the
     per-task candidates. With ``before_col``, only rows dated strictly before
     the query's date (if it has one) are ranked.
     """
@@ -288,6 +310,7 @@ class IvfIndex:
         visitors = {c: np.array(v, dtype=np.int64) for c, v in visitors.items()}
 
         def run(batches):
+            best = _RunningTopK(len(qids), k)
             for pdf in batches:
                 if pdf.empty:
                     continue
@@ -300,13 +323,10 @@ class IvfIndex:
                     for s in range(0, len(visiting), QUERY_BLOCK):
                         qs = visiting[s:s + QUERY_BLOCK]
                         dist = _squared_distances(qvecs[qs], x)
-                        picks = _keep_top(dist, ids, k)
-                        out_q, out_i, out_d = [], [], []
-                        for r, p in enumerate(picks):
-                            out_q.extend([int(qids[qs[r]])] * len(p))
-                            out_i.extend(ids[p].tolist())
-                            out_d.extend(dist[r, p].tolist())
-                        if out_q:
-                            yield pd.DataFrame({"query_id": out_q, "id": out_i, "distance": out_d})
+                        for r, p in enumerate(_keep_top(dist, ids, k)):
+                            best.offer(int(qs[r]), dist[r, p], ids[p])
+            out = best.frame(qids)
+            if len(out):
+                yield out
 
         return run
