@@ -67,6 +67,30 @@ def one_hot_targets(targets: DataFrame, class_names: list[str]) -> DataFrame:
     return targets.select("date", "volume", F.create_map(*entries).alias("flags"))
 
 
+def one_hot_to_label(wide: DataFrame, class_names: list[str], flags: str = "flags") -> DataFrame:
+    """Adds ``label``: the zero-based position, among ``class_names`` (catalog
+    order), of the class whose flag is largest; the first wins on a tie.
+
+    Rows without any class flag set (the null bin) get a null label.
+    """
+    values = F.array(*[F.coalesce(F.col(flags)[n].cast("int"), F.lit(0)) for n in class_names])
+    top = F.array_max(values)
+    label = F.when(top > 0, (F.array_position(values, top) - 1).cast("bigint"))
+    return wide.withColumn("label", label)
+
+
+def price_history(bars: DataFrame, series: str, as_of, years: int = 10) -> DataFrame:
+    """One series' daily bars in the ``years`` before ``as_of``: date, volume and
+    close price, for dates after ``as_of`` minus ``years`` up to ``as_of``.
+
+    Both conditions are plain column comparisons, so they reach the Parquet scan.
+    """
+    end = F.lit(as_of).cast("date")
+    start = F.add_months(end, -12 * years)
+    return (bars.filter((F.col("series") == series) & (F.col("bar_date") > start) & (F.col("bar_date") <= end))
+            .select(F.col("bar_date").alias("date"), "volume", F.col("close").alias("price")))
+
+
 def drop_unlabelled(targets: DataFrame) -> DataFrame:
     return targets.filter(F.col("bin").isNotNull())
 
