@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewire.functions.hashing import uniform
 from tidewire.functions.text import tokens
 from tidewire.operators.joins import broadcast_if_small
 
@@ -28,6 +29,8 @@ RRF_CONSTANT = 60
 QUERY_BATCH = 4096
 # Queries compared at once inside a task, which bounds the distance block held in memory.
 QUERY_BLOCK = 256
+# Rows per inverted list used to fit the list centroids.
+TRAIN_ROWS_PER_LIST = 256
 
 # The built-in hashed encoder as a SQL expression over a text column named {col}.
 # Each of the first 32 lower-cased tokens votes +1 or -1 on component j by bit j
@@ -258,7 +261,8 @@ class IvfIndex:
     A query visits only the ``nprobe`` lists whose centroids are nearest, so it
     compares against a fraction of the table; distances it returns are exact.
     The centroid count grows with the square root of the table, so the
-    centroid matrix shipped to tasks stays small.
+    centroid matrix shipped to tasks stays small, and the centroids are fitted
+    on a bounded, hash-chosen share of the rows.
     """
 
     def __init__(self, rows: DataFrame, centroids: np.ndarray, nprobe: int):
@@ -274,7 +278,12 @@ class IvfIndex:
         n = table.count()
         lists = lists or max(1, int(round(np.sqrt(max(n, 1)) / 2)))
         feats = table.select("id", "vector", array_to_vector(F.col("vector").cast("array<double>")).alias("f"))
-        model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(feats)
+        # The centroids are fitted on about TRAIN_ROWS_PER_LIST rows per list,
+        # chosen by a portable hash of the id, so the fit does not grow with the
+        # table; every row is then assigned to its nearest list and stays searchable.
+        fit_rows = TRAIN_ROWS_PER_LIST * lists
+        fit_on = feats if n <= fit_rows else feats.filter(uniform(seed, F.col("id"), salt="ivf") < fit_rows / n)
+        model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(fit_on)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
         assigned = model.transform(feats).select("id", "vector", "list")
         # Range partitioning on (list, id) keeps each list contiguous but lets a
