@@ -184,7 +184,11 @@ def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split macro F1 per head of the text-only (three classes),
     state-only, unchained and no-tags baselines."""
     store = new_store(spark, "ablation_baselines")
-    data = event_dataset(spark, data_dir, store)
+    return baseline_f1(event_dataset(spark, data_dir, store), store)
+
+
+def baseline_f1(data: DataFrame, store) -> DataFrame:
+    """Test-split macro F1 per head of each baseline, fitted on the training split of ``data``."""
     train = data.filter(F.col("split") == "train")
     out = None
     for name, cfg in BASELINES.items():
@@ -199,14 +203,14 @@ def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean macro F1 per horizon of the chain and each baseline; the chain
-    passes a horizon when it beats every baseline there (judged at 1 and 5)."""
+    passes a horizon when it beats every baseline there; the pass is decided at 1 and 5 days."""
     store, data, model = _fit(spark, data_dir, "compare_models")
     chain_scored = _test_scored(data, model, store)
     chain5 = mt.macro_f1(chain_scored, HEAD).withColumn("model", F.lit("chain"))
     three = chain_scored.withColumn("label", F.signum("label").cast("int")).withColumn(
         "predicted", F.signum("predicted").cast("int"))
     chain3 = mt.macro_f1(three, HEAD).withColumn("model", F.lit("chain_three_class"))
-    base = ablation_baselines(spark, data_dir)
+    base = baseline_f1(data, store)
     allm = chain5.unionByName(chain3).unionByName(base)
     means = allm.groupBy("model", "horizon").agg(F.avg("macro_f1").alias("mean_macro_f1"))
     chain_m = means.filter(F.col("model") == "chain").select("horizon", F.col("mean_macro_f1").alias("_c"))
@@ -218,4 +222,4 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     passed = versus.groupBy("horizon").agg(F.bool_and("chain_wins").alias("beats_all"))
     return (versus.join(passed, "horizon")
             .select("horizon", "model", "mean_macro_f1", "chain_f1", "chain_wins", "beats_all",
-                    F.col("horizon").isin(1, 5).alias("judged")))
+                    F.col("horizon").isin(1, 5).alias("counts_for_pass")))
