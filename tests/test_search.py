@@ -145,3 +145,18 @@ def test_hashed_embedding_is_sql_identical_and_jvm_side(spark):
     assert spark.sql("SELECT embed(NULL) AS v").first()["v"] is None
     plan = emb._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_supplied_encoder_runs_in_batches_and_from_sql(spark):
+    def make_predict_fn():
+        # A stand-in for a real text encoder: length and vowel count of the text.
+        def predict(texts):
+            return np.array([[len(t), sum(c in "aeiou" for c in t)] for t in texts], dtype=np.float32)
+        return predict
+
+    encode = sr.supplied_encoder(make_predict_fn, batch_size=2)
+    df = spark.createDataFrame([("oil",), (None,), ("rates rise",), ("",), ("gold",)], "title string")
+    got = {r["title"]: r["v"] for r in df.select("title", encode(F.col("title")).alias("v")).collect()}
+    assert got == {"oil": [3.0, 2.0], None: None, "rates rise": [10.0, 4.0], "": [0.0, 0.0], "gold": [4.0, 1.0]}
+    sr.register_supplied_embed(spark, make_predict_fn, name="embed_supplied")
+    assert spark.sql("SELECT embed_supplied('oil') AS v").first()["v"] == [3.0, 2.0]

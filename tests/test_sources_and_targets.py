@@ -57,3 +57,28 @@ def test_one_hot_round_trip_gives_catalog_labels(spark, odd):
     back = tg.one_hot_to_label(wide, names).select("date", "label")
     want = targets.join(catalog, "bin").select("date", "label")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_max_samples_draws_exactly_and_orders_by_date(spark, odd):
+    from tidewire.plans import common
+    store = TableStore.for_run(spark, "max_samples")
+    headlines = common.ingest(spark, odd, store)
+    targets = common.spx_targets(spark, odd, store)
+    catalog = tg.class_catalog(targets)
+    full = tg.training_pairs(headlines, targets, catalog)
+    n = full.count()
+    few = tg.training_pairs(headlines, targets, catalog, max_samples=25).collect()
+    assert len(few) == min(25, n)
+    assert [(r["date"], r["title"]) for r in few] == sorted((r["date"], r["title"]) for r in few)
+    everything = tg.training_pairs(headlines, targets, catalog, max_samples=n + 10)
+    assert everything.count() == n
+
+
+def test_whole_day_split_moves_the_boundary_day(spark):
+    from tidewire.operators.sampling import chronological_split
+    rows = [(i, D(2024, 1, 1 + i // 3), f"t{i}") for i in range(10)]  # three per day, ids 0..9
+    df = spark.createDataFrame(rows, "id bigint, date date, title string")
+    plain = {r["id"]: r["split"] for r in chronological_split(df, 0.2).collect()}
+    assert [i for i, s in plain.items() if s == "validate"] == [8, 9]
+    whole = {r["id"]: r["split"] for r in chronological_split(df, 0.2, whole_days=True).collect()}
+    assert sorted(i for i, s in whole.items() if s == "validate") == [6, 7, 8, 9]

@@ -66,8 +66,18 @@ def sample_per_group(df: DataFrame, group_col: str, n: int, seed, key_cols: list
     return keyed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r", "_h")
 
 
-def chronological_split(with_ids: DataFrame, val_ratio: float = 0.2, id_col: str = "id") -> DataFrame:
-    """The first ``floor((1 - val_ratio) * n)`` ids train; the rest validate."""
+def chronological_split(with_ids: DataFrame, val_ratio: float = 0.2, id_col: str = "id",
+                        whole_days: bool = False, date_col: str = "date") -> DataFrame:
+    """The first ``floor((1 - val_ratio) * n)`` ids train; the rest validate.
+
+    With ``whole_days``, the day on which the cut falls goes wholly to
+    validation, so no day's headlines (which share one label) sit on both sides.
+    """
     n = with_ids.count()
     cut = int((1 - Fraction(str(val_ratio))) * n)
-    return with_ids.withColumn("split", F.when(F.col(id_col) < cut, "train").otherwise("validate"))
+    in_train = F.col(id_col) < cut
+    if whole_days:
+        boundary = with_ids.filter(F.col(id_col) == cut).select(date_col).first()
+        if boundary is not None:
+            in_train = F.col(date_col) < F.lit(boundary[0])
+    return with_ids.withColumn("split", F.when(in_train, "train").otherwise("validate"))

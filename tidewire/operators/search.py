@@ -58,6 +58,33 @@ def register_embed(spark) -> None:
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION embed(text STRING) RETURNS ARRAY<FLOAT> RETURN {body}")
 
 
+def supplied_encoder(make_predict_fn, batch_size: int = 1024):
+    """A column function running the user's text encoder over Arrow batches.
+
+    ``make_predict_fn`` is called once per Python worker and returns a function
+    from a NumPy array of strings (one batch) to a (batch, width) array of
+    floats, e.g. a transformer loaded from shared storage. Spark batches the
+    rows; nothing is collected to the driver. Null texts give null vectors.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    udf = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+
+    def encode(text: F.Column) -> F.Column:
+        return F.when(text.isNotNull(), udf(F.coalesce(text, F.lit(""))))
+
+    encode.udf = udf
+    return encode
+
+
+def register_supplied_embed(spark, make_predict_fn, batch_size: int = 1024, name: str = "embed") -> None:
+    """Exposes a supplied encoder to SQL as ``name(text)``, in place of the hashed one.
+
+    Use it when the search table holds that encoder's vectors, so queries
+    embedded in SQL are comparable with the stored ones.
+    """
+    spark.udf.register(name, supplied_encoder(make_predict_fn, batch_size).udf)
+
+
 def tokenize(headlines: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     all_tokens = tokens(F.col("title"))
     return headlines.select("title", F.slice(all_tokens, 1, max_tokens).alias("tokens"),

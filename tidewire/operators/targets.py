@@ -115,13 +115,20 @@ def shift_targets(targets: DataFrame, lag: int, direction: str) -> DataFrame:
 
 
 def training_pairs(headlines: DataFrame, targets: DataFrame, catalog: DataFrame,
-                   lag: int = 1, direction: str = "next") -> DataFrame:
+                   lag: int = 1, direction: str = "next", max_samples: int | None = None,
+                   seed=42) -> DataFrame:
     """Weakly labelled pairs: each headline takes the bin of a neighbouring session.
 
     Targets hold one row per session, so the shifted targets and the catalog
     are broadcast after a size check and the headline side is never shuffled.
+    With ``max_samples``, exactly ``min(max_samples, count)`` pairs are drawn
+    by seeded hash of the title and ordered by (date, title).
     """
+    from tidewire.operators.sampling import sample_exact
     shifted = shift_targets(targets, lag, direction)
     labelled = shifted.join(F.broadcast(catalog.select("bin", "label")), "bin")
-    return (headlines.join(broadcast_if_small(labelled), "date")
-            .select("title", "date", "bin", "label"))
+    pairs = (headlines.join(broadcast_if_small(labelled), "date")
+             .select("title", "date", "bin", "label"))
+    if max_samples is not None:
+        pairs = sample_exact(pairs, max_samples, seed, ["title"], order_cols=["date", "title"])
+    return pairs
