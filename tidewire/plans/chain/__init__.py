@@ -85,8 +85,10 @@ def assemble_event_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_chain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the chain on the training split; reports each head's fit on it."""
     store, data, model = _fit(spark, data_dir, "fit_chain_model")
-    for h, stage in model.stages.items():
-        stage.write().save(f"{store.root}/chain_model/stage_{h}")
+    for h, heads in model.stages.items():
+        for indicator, head_model in heads.items():
+            if head_model is not None:
+                head_model.write().save(f"{store.root}/chain_model/stage_{h}/{indicator}")
     train = data.filter(F.col("split") == "train")
     scored = _with_labels(ch.score_chain(model, train, store=store), train)
     return head_metrics(scored).withColumn("split", F.lit("train"))
