@@ -132,3 +132,21 @@ def perturb_labels(labels: DataFrame, seed: int, p_true: float = 0.7, p_adjacent
     cands = F.when(near < p_adjacent, adjacent).otherwise(far)
     moved = F.element_at(cands, (F.floor(pick * F.size(cands)) + 1).cast("int"))
     return labels.withColumn("noisy", F.when(keep < p_true, lab).otherwise(moved).cast("int"))
+
+
+def category_reactions(labels: DataFrame, clean_tags: DataFrame) -> DataFrame:
+    """How markets reacted to each kind of tagged event.
+
+    Per category, escalation flag, indicator and horizon: the labelled events,
+    their mean move in units of trailing volatility, and the shares that moved
+    up and that were extreme (beyond two deviations either way). The groups
+    are few and their sums combine map-side, so a category holding most events
+    costs one partial row per task.
+    """
+    tagged = clean_tags.filter(F.col("category").isNotNull()).select("article_id", "category", "escalation")
+    return (labels.join(tagged, "article_id")
+            .groupBy("category", "escalation", "indicator", "horizon")
+            .agg(F.count("*").alias("events"),
+                 F.avg(F.col("move") / F.col("sigma")).alias("mean_z"),
+                 F.avg((F.col("label") > 0).cast("double")).alias("up_share"),
+                 F.avg((F.abs(F.col("label")) == 2).cast("double")).alias("extreme_share")))

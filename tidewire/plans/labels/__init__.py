@@ -72,3 +72,11 @@ def neutral_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return (rows.join(mt.accuracy(scored, by), by).join(mt.directional_accuracy(scored, by), by)
             .join(mt.macro_f1(scored, by), by)
             .select("indicator", "horizon", "rows", "accuracy", "directional", "macro_f1"))
+
+
+def category_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tagged event category and escalation: how each indicator moved at
+    1, 5 and 15 sessions, in units of its trailing volatility."""
+    from tidewire.plans.tags import clean_tags
+    store = new_store(spark, "category_reactions")
+    return lb.category_reactions(event_labels(spark, data_dir, store), clean_tags(spark, data_dir, store))
