@@ -104,6 +104,8 @@ def shift_targets(targets: DataFrame, lag: int, direction: str) -> DataFrame:
     """
     if lag <= 0:
         return drop_unlabelled(targets).select("date", "bin")
+    # One ordered pass over one series' sessions (about 252 a year): its size is
+    # set by the date span, not by the headline corpus.
     w = Window.orderBy("date")
     if direction == "next":
         moved = F.lead("bin", lag).over(w)
