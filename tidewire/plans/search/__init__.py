@@ -27,23 +27,28 @@ def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
             .dropDuplicates(["article_id"]).select("article_id", "vector"))
 
 
-def search_table(spark: SparkSession, data_dir: str, store) -> DataFrame:
+def search_table(spark: SparkSession, data_dir: str, store, with_text_index: bool = True) -> DataFrame:
     """Writes the search table (replacing any earlier one in ``store``), its
-    text index beside it and a summary of row count and vector length."""
+    text index beside it and a summary of row count and vector length.
+
+    Jobs that only search by vector pass ``with_text_index=False`` and skip
+    tokenising the table."""
     headlines = common.ingest(spark, data_dir, store)
     lines = hl.valid_lines(read_table(spark, data_dir, "news_articles")).filter(F.col("title").isNotNull())
     vectors = sr.title_vectors(lines, stored_vectors(spark, data_dir))
     with_vec = headlines.join(vectors, "title")
     numbered = ids.assign_row_ids(with_vec, ["date", "title"], store)
     table = store.write(sr.search_rows(numbered), "search_table")
+    store.write(table.agg(F.count("*").alias("rows"), F.min(F.size("vector")).alias("min_len"),
+                          F.max(F.size("vector")).alias("max_len")), "search_summary")
+    if not with_text_index:
+        return table
     index, stats = sr.text_index(table)
     # Sorted by term so that Parquet min/max statistics skip files for a query's
     # terms; range partitioning on (term, id) splits a very common term over
     # several files instead of writing it from one task.
     store.write(index.repartitionByRange("term", "id").sortWithinPartitions("term", "id"), "text_index")
     store.write(stats, "text_stats")
-    store.write(table.agg(F.count("*").alias("rows"), F.min(F.size("vector")).alias("min_len"),
-                          F.max(F.size("vector")).alias("max_len")), "search_summary")
     return table
 
 
@@ -87,7 +92,7 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, class count and vector length range of the pairs and the search table."""
     store = new_store(spark, "table_summary")
     pairs = common.training_pairs(spark, data_dir, store, "next")
-    table = search_table(spark, data_dir, store)
+    table = search_table(spark, data_dir, store, with_text_index=False)
     p = pairs.agg(F.lit("pairs").alias("table_name"), F.count("*").alias("rows"),
                   F.countDistinct("label").alias("classes"), F.lit(None).cast("int").alias("min_len"),
                   F.lit(None).cast("int").alias("max_len"))
@@ -99,14 +104,14 @@ def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's five nearest headlines by exact squared distance."""
-    table = search_table(spark, data_dir, new_store(spark, "vector_search"))
+    table = search_table(spark, data_dir, new_store(spark, "vector_search"), with_text_index=False)
     return sr.vector_topk(table, search_queries(spark, data_dir), VECTOR_K)
 
 
 def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's five nearest headlines through an inverted-file index."""
     store = new_store(spark, "approx_vector_search")
-    table = search_table(spark, data_dir, store)
+    table = search_table(spark, data_dir, store, with_text_index=False)
     return sr.IvfIndex.build(table, store).search(search_queries(spark, data_dir), VECTOR_K)
 
 
@@ -132,7 +137,7 @@ def historical_analogues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's five most similar headlines dated before its as-of date,
     with the return bin of the session that followed each one."""
     store = new_store(spark, "historical_analogues")
-    table = search_table(spark, data_dir, store)
+    table = search_table(spark, data_dir, store, with_text_index=False)
     queries = search_queries(spark, data_dir)
     top = sr.vector_topk(table, queries, VECTOR_K, before_col="as_of")
     targets = common.spx_targets(spark, data_dir, store)
@@ -187,6 +192,6 @@ def run_search_sql(spark: SparkSession, table: DataFrame, statement: str) -> Dat
 
 def search_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs a SQL statement that calls nearest-headline search as a table function."""
-    table = search_table(spark, data_dir, new_store(spark, "search_sql"))
+    table = search_table(spark, data_dir, new_store(spark, "search_sql"), with_text_index=False)
     read_table(spark, data_dir, "scenario_queries").createOrReplaceTempView("scenario_queries")
     return run_search_sql(spark, table, EXAMPLE_SEARCH_SQL)
