@@ -19,7 +19,9 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], store: TableStore,
     of the rows over many tasks. Each task sorts its range and numbers its rows;
     the stored partitions are counted, and a prefix sum over the (few) range
     partitions gives each one its offset. Storing the ranged rows first makes
-    the numbering repeatable after an executor loss.
+    the numbering repeatable after an executor loss. Range partitioning samples
+    its input in a separate pass, so ``df`` should be a stored table or cheap
+    to recompute.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

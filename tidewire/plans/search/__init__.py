@@ -36,7 +36,9 @@ def search_table(spark: SparkSession, data_dir: str, store, with_text_index: boo
     headlines = common.ingest(spark, data_dir, store)
     lines = hl.valid_lines(read_table(spark, data_dir, "news_articles")).filter(F.col("title").isNotNull())
     vectors = sr.title_vectors(lines, stored_vectors(spark, data_dir))
-    with_vec = headlines.join(vectors, "title")
+    # Stored first: numbering range-partitions its input, and the sampling
+    # pass of range partitioning would otherwise recompute the joins.
+    with_vec = store.write(headlines.join(vectors, "title"), "headline_vectors")
     numbered = ids.assign_row_ids(with_vec, ["date", "title"], store)
     table = store.write(sr.search_rows(numbered), "search_table")
     store.write(table.agg(F.count("*").alias("rows"), F.min(F.size("vector")).alias("min_len"),
