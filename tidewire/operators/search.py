@@ -312,18 +312,26 @@ class IvfIndex:
         fit_on = feats if n <= fit_rows else feats.filter(uniform(seed, F.col("id"), salt="ivf") < fit_rows / n)
         model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(fit_on)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
-        assigned = model.transform(feats).select("id", "vector", "list")
-        # Range partitioning on (list, id) keeps each list contiguous but lets a
-        # list that holds a large share of the rows span several files and tasks.
+        # Each row is assigned to its list once and stored; range partitioning
+        # samples its input, which would otherwise repeat the assignment.
+        assigned = store.write(model.transform(feats).select("id", "vector", "list"), "ivf_assigned")
+        # One folder per list, so a search reads only the lists it probes.
+        # Range partitioning on (list, id) keeps each list in few tasks (and
+        # few files) but lets a list holding a large share of the rows span
+        # several tasks.
         stored = store.write(assigned.repartitionByRange("list", "id").sortWithinPartitions("list", "id"),
-                             "ivf_index")
+                             "ivf_index", partition_by=["list"])
         probes = nprobe or max(1, int(np.ceil(len(centroids) * 0.25)))
         return cls(stored, centroids, probes)
 
     def search(self, queries: DataFrame, k: int = 5, query_batch: int = QUERY_BATCH) -> DataFrame:
         spark = self.rows.sparkSession
-        parts = [self.rows.mapInPandas(self._probe_mapper(chunk, k), _CANDIDATES)
-                 for chunk in query_batches(queries.select("query_id", "vector"), query_batch)]
+        parts = []
+        for chunk in query_batches(queries.select("query_id", "vector"), query_batch):
+            mapper, probed = self._probe_mapper(chunk, k)
+            # A filter on the partition column: only the probed lists' folders are read.
+            rows = self.rows.filter(F.col("list").isin(probed))
+            parts.append(rows.mapInPandas(mapper, _CANDIDATES))
         if not parts:
             return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
         cands = parts[0]
@@ -334,7 +342,8 @@ class IvfIndex:
                 .select("query_id", "rank", "id", "distance"))
 
     def _probe_mapper(self, qrows, k: int):
-        """A task function comparing one batch of queries with the lists they probe."""
+        """(task function, probed lists) for one batch of queries: the function
+        compares the queries with the lists each of them probes."""
         qids = np.array([int(r["query_id"]) for r in qrows], dtype=np.int64)
         qvecs = np.array([list(r["vector"]) for r in qrows], dtype=np.float64)
         to_centroid = _squared_distances(qvecs, self.centroids)
@@ -365,4 +374,4 @@ class IvfIndex:
             if len(out):
                 yield out
 
-        return run
+        return run, sorted(visitors)
