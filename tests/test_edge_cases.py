@@ -131,3 +131,24 @@ def test_noise_shares_and_reproducibility(spark):
 
 def test_workspace_prefers_checkpoint_dir(spark):
     assert shared_root(spark) == spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def test_mean_pool_ignores_masked_tokens(spark):
+    from tidewire.functions.vectors import mean_pool
+    df = spark.createDataFrame([([[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [1, 1, 0]),
+                                ([[1.0, 2.0], [3.0, 4.0]], [0, 0])], "v array<array<double>>, m array<int>")
+    got = [r[0] for r in df.select(mean_pool(F.col("v"), F.col("m"))).collect()]
+    assert got == [[2.0, 3.0], [0.0, 0.0]]
+
+
+def test_token_ids_are_padded_with_a_mask(spark):
+    from tidewire.functions.hashing import hash60
+    from tidewire.functions.text import token_ids
+    df = spark.createDataFrame([("Oil supply, CUT!",), ("",), (" ".join(["w"] * 40),)], "t string")
+    rows = df.select(token_ids(F.col("t"), 4).alias("x")).collect()
+    ids, mask = rows[0]["x"]["ids"], rows[0]["x"]["mask"]
+    want = [r[0] for r in spark.createDataFrame([("oil",), ("supply",), ("cut",)], "w string")
+            .select(hash60(F.col("w"))).collect()]
+    assert ids == want + [0] and mask == [1, 1, 1, 0]
+    assert rows[1]["x"]["ids"] == [0, 0, 0, 0] and rows[1]["x"]["mask"] == [0, 0, 0, 0]
+    assert rows[2]["x"]["mask"] == [1, 1, 1, 1] and len(set(rows[2]["x"]["ids"])) == 1

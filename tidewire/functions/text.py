@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewire.functions.hashing import hash60
+
 # A token is a maximal run of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 NOT_WORD_CHAR = r"[^\p{L}\p{N}]"
@@ -41,3 +43,17 @@ def whole_word_pattern(words) -> str:
 def has_whole_word(title: Column, words=SENSITIVE_WORDS) -> Column:
     """True when the lower-cased title holds one of ``words`` as a whole word."""
     return F.lower(title).rlike(whole_word_pattern(words))
+
+
+def token_ids(text: Column, max_length: int = 32) -> Column:
+    """Padded token ids and mask of the first ``max_length`` tokens.
+
+    Each token's id is its portable 60-bit hash (never 0); shorter texts are
+    padded with id 0 and mask 0, so every row has ``max_length`` of each.
+    Returns a struct of ``ids ARRAY<BIGINT>`` and ``mask ARRAY<INT>``.
+    """
+    toks = F.slice(tokens(text), 1, max_length)
+    ids = F.transform(toks, lambda t: F.greatest(hash60(t), F.lit(1)))
+    pad = F.greatest(F.lit(max_length) - F.size(toks), F.lit(0))
+    return F.struct(F.concat(ids, F.array_repeat(F.lit(0).cast("bigint"), pad)).alias("ids"),
+                    F.concat(F.array_repeat(F.lit(1), F.size(toks)), F.array_repeat(F.lit(0), pad)).alias("mask"))
