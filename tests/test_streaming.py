@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tidewire.operators.headlines import first_seen
 from tidewire.sources.tables import NEWS_ARTICLES
 from tidewire.streaming import first_seen as fs
@@ -11,7 +13,20 @@ def line(i, title, date, crawled):
     return (i, title, date, None, "src.example", "en", f"https://src.example/{i}", crawled)
 
 
-def test_restart_and_redelivery_leave_the_result_unchanged(spark, tmp_path):
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(request, spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    if request.param == "rocksdb":
+        spark.conf.set(key, ROCKSDB)
+    yield request.param
+    spark.conf.set(key, before)
+
+
+def test_restart_and_redelivery_leave_the_result_unchanged(spark, tmp_path, state_store):
     t0 = dt.datetime(2024, 1, 1)
     batches = [
         [line(1, "Oil", "20240105", t0), line(2, "OIL ", "20240103", t0), line(3, "Gas", "2024-01-02", t0)],

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "tidewire") -> SparkSession:
-    """Return a session with adaptive execution, skew-join splitting and UTC time.
+    """Return a session with adaptive execution, skew-join splitting, UTC time
+    and RocksDB-backed streaming state.
 
     On a cluster, leave ``master`` and ``shuffle_partitions`` unset and let the
     cluster manager and adaptive coalescing size the stages.
@@ -18,6 +19,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Streaming state (one entry per distinct title) lives in RocksDB,
+               # off the JVM heap, with incremental checkpoints.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)
