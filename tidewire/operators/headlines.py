@@ -46,9 +46,19 @@ def merge_first_seen(existing: DataFrame, batch_headlines: DataFrame) -> DataFra
             .groupBy("title").agg(F.min("date").alias("date")))
 
 
-def distinct_articles(lines: DataFrame) -> DataFrame:
-    """One row per article_id; repeated crawl lines of an article are copies."""
-    return lines.dropDuplicates(["article_id"])
+# The columns of an article that the per-article jobs read.
+ARTICLE_COLUMNS = ("article_id", "title", "article_date", "published_at")
+
+
+def distinct_articles(lines: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:
+    """One row per article_id, with ``columns``.
+
+    A re-crawled line repeats its article whole, so distinct lines are
+    distinct articles. ``distinct`` plans as a hash aggregate that drops
+    copies map-side, where keeping one row per key with ``dropDuplicates``
+    would sort the whole crawl by article_id.
+    """
+    return lines.select(*columns).distinct()
 
 
 def split_commentary(headlines: DataFrame, phrases=COMMENTARY_PHRASES):

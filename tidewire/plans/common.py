@@ -45,10 +45,12 @@ def calendar(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[Cal
     return cal, bars
 
 
-def article_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct articles with their parsed date (null where malformed)."""
+def article_dates(spark: SparkSession, data_dir: str, with_title: bool = False) -> DataFrame:
+    """Distinct articles with publication time and parsed date (null where
+    malformed); titles, the widest column, only when asked for."""
     lines = read_table(spark, data_dir, "news_articles")
-    return hl.with_parsed_dates(hl.distinct_articles(lines))
+    cols = ("article_id", "article_date", "published_at") + (("title",) if with_title else ())
+    return hl.with_parsed_dates(hl.distinct_articles(lines, cols))
 
 
 def new_store(spark: SparkSession, job: str) -> TableStore:

@@ -26,7 +26,7 @@ def latest_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def titled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    arts = distinct_articles(read_table(spark, data_dir, "news_articles"))
+    arts = distinct_articles(read_table(spark, data_dir, "news_articles"), ("article_id", "title"))
     return arts.filter(F.col("title").isNotNull()).select("article_id", "title")
 
 

@@ -94,7 +94,8 @@ def embedding_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article vectors projected on the eight leading principal components of
     the training split, after subtracting the training mean."""
-    arts = with_parsed_dates(distinct_articles(read_table(spark, data_dir, "news_articles")))
+    arts = with_parsed_dates(distinct_articles(read_table(spark, data_dir, "news_articles"),
+                                               ("article_id", "article_date")))
     split = lb.split_by_date(arts).select("article_id", "split")
     vecs = (article_vectors(spark, data_dir).join(split, "article_id", "left")
             .withColumn("features", array_to_vector(F.col("vector").cast("array<double>"))))
