@@ -105,15 +105,23 @@ def curve_spread(levels: DataFrame, long: str = "US10Y", short: str = "US2Y") ->
 def cross_asset_correlation(levels: DataFrame, assets=CORRELATION_ASSETS, n: int = MONTH) -> DataFrame:
     """Mean pairwise return correlation over the trailing ``n`` sessions.
 
-    Returns of the few assets are paired on date (six pairs for four assets)
-    and each pair's window runs in its own partition.
+    Each date's returns of the few assets are pivoted into one row, and the
+    fixed list of asset pairs (six for four assets) is exploded from it: a
+    pair has a row on a date when both assets have one. Each pair's window
+    then runs in its own partition.
     """
-    r = level_returns(levels.filter(F.col("series").isin(*assets))).select("series", "date", "ret")
-    a = r.select(F.col("series").alias("a"), "date", F.col("ret").alias("x"))
-    b = r.select(F.col("series").alias("b"), "date", F.col("ret").alias("y"))
-    pairs = a.join(b, "date").filter(F.col("a") < F.col("b"))
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    pairs = pairs.select("a", "b", "date", F.when(both, F.col("x")).alias("x"), F.when(both, F.col("y")).alias("y"))
+    names = sorted(assets)
+    r = level_returns(levels.filter(F.col("series").isin(*names)))
+    present = F.struct(F.lit(True).alias("has"), F.col("ret").alias("ret"))
+    wide = r.groupBy("date").pivot("series", names).agg(F.first(present))
+    pair_rows = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                   F.col(f"`{a}`").alias("ra"), F.col(f"`{b}`").alias("rb"))
+                          for i, a in enumerate(names) for b in names[i + 1:]])
+    pairs = (wide.select("date", F.inline(pair_rows))
+             .filter(F.col("ra").isNotNull() & F.col("rb").isNotNull()))
+    both = F.col("ra.ret").isNotNull() & F.col("rb.ret").isNotNull()
+    pairs = pairs.select("a", "b", "date", F.when(both, F.col("ra.ret")).alias("x"),
+                         F.when(both, F.col("rb.ret")).alias("y"))
     w = Window.partitionBy("a", "b").orderBy("date").rowsBetween(-(n - 1), 0)
     sx, sy = F.stddev_samp("x").over(w), F.stddev_samp("y").over(w)
     corr = F.when((F.count("x").over(w) == n) & (sx != 0) & (sy != 0),
