@@ -3,7 +3,7 @@ overrides, evaluation against baselines, tuning and the metric reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewire.operators import chain as ch
@@ -176,10 +176,10 @@ def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     store, data, model = _fit(spark, data_dir, "horizon_summary")
     f1 = mt.macro_f1(_test_scored(data, model, store), HEAD)
     per_h = f1.groupBy("horizon").agg(F.avg("macro_f1").alias("mean_f1"), F.min("macro_f1").alias("worst_f1"))
-    one = per_h.filter(F.col("horizon") == 1).select(F.col("mean_f1").alias("_m1"))
-    return (per_h.join(F.broadcast(one), how="left_outer", on=F.lit(True))
-            .withColumn("ratio_15_to_1", F.when(F.col("horizon") == 15, F.col("mean_f1") / F.col("_m1")))
-            .drop("_m1"))
+    # per_h holds one row per horizon (three), so this window is tiny.
+    one_day = F.max(F.when(F.col("horizon") == 1, F.col("mean_f1"))).over(Window.partitionBy())
+    return per_h.withColumn("ratio_15_to_1",
+                            F.when(F.col("horizon") == 15, F.try_divide(F.col("mean_f1"), one_day)))
 
 
 def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
