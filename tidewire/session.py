@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "tidewire") -> SparkSession:
+                  app_name: str = "tidewire", settings: dict | None = None) -> SparkSession:
     """Return a session with adaptive execution, skew-join splitting, UTC time
     and RocksDB-backed streaming state.
 
-    On a cluster, leave ``master`` and ``shuffle_partitions`` unset and let the
-    cluster manager and adaptive coalescing size the stages.
+    On a cluster, leave ``master`` unset; ``shuffle_partitions`` and any other
+    ``settings`` (see the README's sizing notes) are passed through.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
@@ -28,4 +28,6 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         builder = builder.master(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (settings or {}).items():
+        builder = builder.config(key, str(value))
     return builder.getOrCreate()
