@@ -63,8 +63,11 @@ def _fit(spark, data_dir, job, cfg=ch.ChainConfig()):
 
 
 def _test_scored(data, model, store=None):
+    """Test-split predictions joined with their labels; written once when a
+    store is given, since every metric of a head reads them."""
     test = data.filter(F.col("split") == "test")
-    return _with_labels(ch.score_chain(model, test, store=store), test)
+    scored = _with_labels(ch.score_chain(model, test, store=store), test)
+    return store.write(scored, "test_scores") if store is not None else scored
 
 
 def head_metrics(scored: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def fit_chain_model(spark: SparkSession, data_dir: str) -> DataFrame:
             if head_model is not None:
                 head_model.write().save(f"{store.root}/chain_model/stage_{h}/{indicator}")
     train = data.filter(F.col("split") == "train")
-    scored = _with_labels(ch.score_chain(model, train, store=store), train)
+    scored = store.write(_with_labels(ch.score_chain(model, train, store=store), train), "train_scores")
     return head_metrics(scored).withColumn("split", F.lit("train"))
 
 
