@@ -38,7 +38,7 @@ BASELINES = {
 
 def event_dataset(spark: SparkSession, data_dir: str, store) -> DataFrame:
     cal, bars = common.calendar(spark, data_dir, store)
-    articles = common.article_dates(spark, data_dir, with_title=True)
+    articles = common.stored_articles(spark, data_dir, store, with_title=True)
     info = read_table(spark, data_dir, "series_info")
     labels = store.write(lb.event_labels(articles, bars, info, cal), "event_labels")
     levels = store.write(mk.fill_market_gaps(bars, cal), "levels")

@@ -59,3 +59,12 @@ def new_store(spark: SparkSession, job: str) -> TableStore:
 
 def cols(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
+
+
+def stored_articles(spark: SparkSession, data_dir: str, store: TableStore, with_title: bool = False) -> DataFrame:
+    """``article_dates`` written once per run and read back by every step that
+    needs it, so the crawl is deduplicated once per job."""
+    name = "articles_titled" if with_title else "articles"
+    if store.has(name):
+        return store.read(spark, name)
+    return store.write(article_dates(spark, data_dir, with_title), name)

@@ -16,13 +16,13 @@ NOISE_SEED = 7
 
 def event_labels(spark: SparkSession, data_dir: str, store) -> DataFrame:
     cal, bars = common.calendar(spark, data_dir, store)
-    articles = common.article_dates(spark, data_dir)
+    articles = common.stored_articles(spark, data_dir, store)
     labels = lb.event_labels(articles, bars, read_table(spark, data_dir, "series_info"), cal)
     return store.write(labels, "event_labels")
 
 
 def splits(spark: SparkSession, data_dir: str, store) -> DataFrame:
-    return store.write(lb.split_by_date(common.article_dates(spark, data_dir)), "splits")
+    return store.write(lb.split_by_date(common.stored_articles(spark, data_dir, store)), "splits")
 
 
 def build_event_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,9 @@ def classify_with_reviews(articles: DataFrame, reviews: DataFrame, store=None):
     """
     labelled = latest_reviews(reviews).join(articles, "article_id").withColumn(
         "y", (F.col("label") == "event").cast("double"))
+    if store is not None:
+        # Read by the hold-out cut, the fit and the held-out test.
+        labelled = store.write(labelled, "labelled_reviews")
     micros = F.unix_micros("reviewed_at")
     cut = labelled.agg(F.percentile_approx(micros, 1 - HOLDOUT_SHARE, 100000).alias("c")).first()["c"]
     held = micros >= F.lit(cut) if cut is not None else F.lit(False)

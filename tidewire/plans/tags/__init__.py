@@ -73,7 +73,7 @@ def embedding_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = new_store(spark, "embedding_separation")
     tags = clean_tags(spark, data_dir, store).filter(F.col("category").isNotNull()).select("article_id", "category")
-    vecs = article_vectors(spark, data_dir).join(tags, "article_id")
+    vecs = store.write(article_vectors(spark, data_dir).join(tags, "article_id"), "tagged_vectors")
     sums = vecs.groupBy("category").agg(F.count("*").alias("n"),
                                         *[F.avg(F.col("vector")[i].cast("double")).alias(f"c{i}") for i in range(WIDTH)])
     centroids = {r["category"]: [r[f"c{i}"] for i in range(WIDTH)] for r in sums.collect()}
@@ -94,11 +94,13 @@ def embedding_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Article vectors projected on the eight leading principal components of
     the training split, after subtracting the training mean."""
+    store = new_store(spark, "reduce_embeddings")
     arts = with_parsed_dates(distinct_articles(read_table(spark, data_dir, "news_articles"),
                                                ("article_id", "article_date")))
     split = lb.split_by_date(arts).select("article_id", "split")
-    vecs = (article_vectors(spark, data_dir).join(split, "article_id", "left")
-            .withColumn("features", array_to_vector(F.col("vector").cast("array<double>"))))
+    # Written once: the scaler, the PCA fit and the projection each read it.
+    vecs = store.write(article_vectors(spark, data_dir).join(split, "article_id", "left"), "split_vectors")
+    vecs = vecs.withColumn("features", array_to_vector(F.col("vector").cast("array<double>")))
     model = Pipeline(stages=[
         StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False),
         PCA(k=COMPONENTS, inputCol="centred", outputCol="pc")]).fit(vecs.filter(F.col("split") == "train"))
