@@ -243,12 +243,12 @@ def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: st
                 query_batch: int = QUERY_BATCH) -> DataFrame:
     """Exact k nearest rows per query by squared distance; ties go to the smaller id.
 
-    The query vectors, taken in passes of at most ``QUERY_BATCH``, are
-    shipped to every task; each task scans its share of
-    the table in Arrow batches, computes a distance block per query block and
-    keeps only its own running top k per query. One small window then merges the
-    per-task candidates. With ``before_col``, only rows dated strictly before
-    the query's date (if it has one) are ranked.
+    The query vectors, taken in passes of at most ``query_batch``, are shipped
+    to every task; each task scans its share of the table in Arrow batches,
+    computes a distance block per query block and keeps one running top k per
+    query. One small window then merges the per-task candidates. With
+    ``before_col``, only rows dated strictly before the query's date (if it
+    has one) are ranked.
     """
     spark = table.sparkSession
     qcols = ["query_id", "vector"] + ([before_col] if before_col else [])
