@@ -152,3 +152,22 @@ def test_token_ids_are_padded_with_a_mask(spark):
     assert ids == want + [0] and mask == [1, 1, 1, 0]
     assert rows[1]["x"]["ids"] == [0, 0, 0, 0] and rows[1]["x"]["mask"] == [0, 0, 0, 0]
     assert rows[2]["x"]["mask"] == [1, 1, 1, 1] and len(set(rows[2]["x"]["ids"])) == 1
+
+
+def test_batch_merges_in_any_order_and_twice_equal_one_ingest(spark, odd):
+    from tidewire.sources.tables import read_table
+    lines = read_table(spark, odd, "news_articles")
+    want = sorted(map(tuple, hl.first_seen(lines).collect()))
+    crawled = F.col("crawled_at")
+    cuts = [F.lit("2019-01-01").cast("timestamp"), F.lit("2022-01-01").cast("timestamp")]
+    parts = [lines.filter(crawled < cuts[0]),
+             lines.filter((crawled >= cuts[0]) & (crawled < cuts[1])),
+             lines.filter(crawled >= cuts[1])]
+    for order in ([0, 1, 2, 2], [2, 0, 1, 0]):
+        merged = spark.createDataFrame([], "title string, date date")
+        for step, k in enumerate(order):
+            changes = hl.changes_of_batch(hl.first_seen(parts[k]), merged)
+            if k in order[:step]:
+                assert changes.count() == 0  # a batch merged again changes nothing
+            merged = merged.unionByName(changes)
+        assert sorted(map(tuple, hl.compact_headlines(merged).collect())) == want

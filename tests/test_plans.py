@@ -58,3 +58,15 @@ def test_per_group_sample_limits_each_task_before_the_shuffle(spark):
                                      F.col("id").cast("string").alias("title"))
     plan = plan_of(sample_per_group(df, "grp", 20, 42, ["title"]))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_batch_changes_do_not_shuffle_the_merged_rows(spark):
+    import datetime as dt
+    known = spark.createDataFrame([(f"t{i}", dt.date(2024, 1, 1 + i % 20)) for i in range(2000)],
+                                  "title string, date date").repartition(4)
+    batch = spark.createDataFrame([("t3", dt.date(2023, 12, 1)), ("t4", dt.date(2024, 2, 1)), ("new", dt.date(2024, 1, 9))],
+                                  "title string, date date")
+    changes = hl.changes_of_batch(batch, known)
+    assert sorted(map(tuple, changes.collect())) == [("new", dt.date(2024, 1, 9)), ("t3", dt.date(2023, 12, 1))]
+    plan = plan_of(changes)
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.dates import parse_yyyymmdd
 from tidewire.functions.text import COMMENTARY_PHRASES, SENSITIVE_WORDS, has_whole_word, is_commentary
+from tidewire.operators.joins import broadcast_if_small
 
 
 def with_parsed_dates(lines: DataFrame) -> DataFrame:
@@ -50,6 +51,28 @@ def merge_first_seen(existing: DataFrame, batch_headlines: DataFrame) -> DataFra
 ARTICLE_COLUMNS = ("article_id", "title", "article_date", "published_at")
 
 
+def changes_of_batch(batch_headlines: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of a batch's headline table that change the merged table:
+    titles not known yet, and known titles arriving with an earlier date.
+
+    ``known`` holds the rows merged so far (a title may appear more than once).
+    Only its rows whose title is in the batch are read: the batch's titles are
+    broadcast after a size check, so the known rows are filtered where they lie
+    and never shuffled. A batch merged again yields no rows.
+    """
+    titles = broadcast_if_small(batch_headlines.select("title"))
+    stored = (known.join(titles, "title", "left_semi")
+              .groupBy("title").agg(F.min("date").alias("_known")))
+    return (batch_headlines.join(stored, "title", "left")
+            .filter(F.col("_known").isNull() | (F.col("date") < F.col("_known")))
+            .select("title", "date"))
+
+
+def compact_headlines(rows: DataFrame) -> DataFrame:
+    """One row per title with its earliest date, from merged change rows."""
+    return rows.groupBy("title").agg(F.min("date").alias("date"))
+
+
 def distinct_articles(lines: DataFrame, columns=ARTICLE_COLUMNS) -> DataFrame:
     """One row per article_id, with ``columns``.
 

@@ -44,18 +44,30 @@ def merge_headline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Days are merged in catch-up runs of one crawl year each, oldest first, and
     the newest run is then merged a second time, as a re-delivery would be;
-    malformed lines are quarantined per run. The final table equals a single
-    ingest over the whole crawl.
+    malformed lines are quarantined per run. Each run appends only the rows
+    that change the table (new titles, or known titles with an earlier date),
+    found without shuffling the rows merged before; the headline table is
+    their compaction to one row per title, and equals a single ingest over
+    the whole crawl.
     """
     store = new_store(spark, "merge_headline_batch")
     lines = read_table(spark, data_dir, "news_articles")
     years = sorted(r[0] for r in lines.select(F.year("crawled_at")).distinct().collect() if r[0] is not None)
-    table = spark.createDataFrame([], "title string, date date")
+    segments = []
     for i, year in enumerate(years + years[-1:]):
         batch = lines.filter(crawled_in_year(year))
         store.write(hl.malformed_lines(batch).drop("date", "valid"), f"quarantine_{i}")
-        table = store.write(hl.merge_first_seen(table, hl.first_seen(batch)), "headlines")
-    return table
+        batch_headlines = store.write(hl.first_seen(batch), f"batch_headlines_{i}")
+        known = (spark.read.schema(HEADLINE_SCHEMA).parquet(*segments) if segments
+                 else spark.createDataFrame([], HEADLINE_SCHEMA))
+        store.write(hl.changes_of_batch(batch_headlines, known), f"changes_{i}")
+        segments.append(store.path(f"changes_{i}"))
+    merged = (spark.read.schema(HEADLINE_SCHEMA).parquet(*segments) if segments
+              else spark.createDataFrame([], HEADLINE_SCHEMA))
+    return store.write(hl.compact_headlines(merged), "headlines")
+
+
+HEADLINE_SCHEMA = "title string, date date"
 
 
 def crawled_in_year(year: int):
