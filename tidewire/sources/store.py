@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +44,8 @@ class TableStore:
         """Write ``df`` as the newest version of ``name`` and read it back.
 
         Reading back cuts the lineage, so later stages restart from stored
-        files rather than recomputing, also after an executor is lost.
+        files rather than recomputing, also after an executor is lost. The
+        schema is known, so the read-back does not infer it from the files.
         """
         version = self._versions.get(name, 0) + 1
         target = f"{self.root}/{name}/v{version}"
@@ -53,7 +55,7 @@ class TableStore:
         writer.parquet(target)
         self._versions[name] = version
         session = spark or df.sparkSession
-        return session.read.parquet(target)
+        return session.read.schema(_stored_schema(df.schema, partition_by or [])).parquet(target)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(self.path(name))
@@ -62,6 +64,12 @@ class TableStore:
         return name in self._versions
 
 
+def _stored_schema(schema: T.StructType, partition_by: list[str]) -> T.StructType:
+    """The schema of a written table as read back: partition columns last."""
+    kept = [f for f in schema.fields if f.name not in partition_by]
+    return T.StructType(kept + [schema[c] for c in partition_by])
+
+
 def materialize(df: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Write a stage's table as Parquet and scan it back."""
     return store.write(df, name)
