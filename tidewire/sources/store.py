@@ -31,6 +31,7 @@ class TableStore:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self._versions: dict[str, int] = {}
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -54,11 +55,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         self._versions[name] = version
-        session = spark or df.sparkSession
-        return session.read.schema(_stored_schema(df.schema, partition_by or [])).parquet(target)
+        self._schemas[name] = _stored_schema(df.schema, partition_by or [])
+        return self.read(spark or df.sparkSession, name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        """The newest version of ``name``, read with the schema it was written with."""
+        return spark.read.schema(self._schemas[name]).parquet(self.path(name))
 
     def has(self, name: str) -> bool:
         return name in self._versions
