@@ -110,3 +110,17 @@ def test_override_changes_later_stages_only(spark):
         assert after[(ind, 1)]["effective"] == target and after[(ind, 1)]["overridden"]
         assert after[(ind, 5)]["predicted"] == target
         assert after[(ind, 15)]["predicted"] == target
+
+
+def test_head_without_training_rows_predicts_neutral(spark):
+    data = planted_chain(spark, n=120)
+    from tidewire.operators.dataset import long_labels
+    labels = long_labels(data).filter(~((F.col("indicator") == "WTI") & (F.col("horizon") == 5)))
+    cfg = ch.ChainConfig(p_true=1.0, reg=0.0, max_iter=20)
+    model = ch.fit_chain(data, labels, cfg)
+    assert model.stages[5]["WTI"] is None and model.stages[5]["SPX"] is not None
+    scored = ch.score_chain(model, data.filter("article_id < 10"))
+    wti5 = scored.filter("indicator = 'WTI' AND horizon = 5").collect()
+    assert len(wti5) == 10
+    assert all(r["predicted"] == 0 and r["probs"] == [0.2] * 5 for r in wti5)
+    assert scored.count() == 10 * 15
