@@ -37,7 +37,8 @@ BUCKET_BYTES = 16 << 20
 FLUSH = 4_000_000
 #: Cells of the table that estimates how frequent a subset is. It only decides what is looked up first.
 CELLS = 1 << 20
-#: Bits in which a set keeps the parity of its shingles. Each bit in which two sets differ proves one different shingle.
+#: Least number of bits in which a set keeps the parity of its shingles; large sets take two to four for each shingle.
+#: Each bit in which two sets differ proves one different shingle.
 SKETCH_BITS = 2048
 
 _U64 = np.uint64
@@ -113,7 +114,7 @@ def _pack(subsets, owners, wanted, sets, sizes, groups, sketches, bits: int) ->
                 "sets": [sets[there].tobytes()],
                 "sizes": [sizes[there].astype(np.uint32).tobytes()],
                 "groups": [groups[there].tobytes()],
-                "sketches": [sketches[there].tobytes()],
+                "sketches": [b"".join(sketches[i] for i in there) if sketches else b""],
             },
         )
 
@@ -121,10 +122,10 @@ def _pack(subsets, owners, wanted, sets, sizes, groups, sketches, bits: int) ->
 def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
     """Subset, set, size, group and whether it is looked up, sorted by subset and set without repetition.
 
-    ``sketch`` is the row of the set in ``sketches``.
+    ``sketch`` is where the set's sketch begins in ``sketches``.
     """
     out: dict[str, list[np.ndarray]] = {k: [] for k in ("subset", "set", "size", "group", "wanted", "sketch")}
-    sketches, sets_before = [np.empty(0, _U64)], 0
+    sketches, words_before = [np.empty(0, _U64)], 0
     for row in table.to_batches(max_chunksize=1):
         if not row.num_rows:
             continue
@@ -135,16 +136,17 @@ def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
         out["subset"].append(subset.view(_U64).ravel())
         for name, column, kind in (("set", "sets", _U64), ("size", "sizes", np.uint32), ("group", "groups", np.int64)):
             out[name].append(np.frombuffer(raw[column], kind)[owner])
-        out["sketch"].append(owner + sets_before)
+        ends = np.cumsum(_sketch_words(np.frombuffer(raw["sizes"], np.uint32)))
+        out["sketch"].append(np.concatenate([[0], ends[:-1]])[owner] + words_before)
         sketches.append(np.frombuffer(raw["sketches"], _U64))
-        sets_before += len(raw["sizes"]) // 4
+        words_before += len(sketches[-1])
         out["wanted"].append(np.unpackbits(np.frombuffer(raw["wanted"], np.uint8), count=len(owner)).astype(bool))
     columns = {k: np.concatenate(v) for k, v in out.items()}
     order = np.lexsort((~columns["wanted"], columns["set"], columns["subset"]))
     columns = {k: v[order] for k, v in columns.items()}
     new = np.ones(len(order), bool)
     new[1:] = (columns["subset"][1:] != columns["subset"][:-1]) | (columns["set"][1:] != columns["set"][:-1])
-    return {k: v[new] for k, v in columns.items()} | {"sketches": np.concatenate(sketches).reshape(sets_before, -1)}
+    return {k: v[new] for k, v in columns.items()} | {"sketches": np.concatenate(sketches)}
 
 
 def _runs(subset: np.ndarray) -> np.ndarray:
@@ -184,7 +186,7 @@ def _index_all(bits: int):
             held.clear()
             distinct, owners = np.unique(sets, return_inverse=True)
             nothing = np.zeros(len(distinct), np.int64)
-            yield from _pack(subsets, owners, np.zeros(len(subsets), bool), distinct, nothing, nothing, np.empty((len(distinct), 0), _U64), bits)
+            yield from _pack(subsets, owners, np.zeros(len(subsets), bool), distinct, nothing, nothing, [], bits)
 
         for batch in batches:
             for part in slices(batch["text"]):
@@ -231,10 +233,27 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"cell": used, "n": counts[used]})
 
 
-def _sketches(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    places = (shingles & _U64(SKETCH_BITS - 1)).astype(np.int64)
-    parity = [np.packbits(np.bincount(places[a:b], minlength=SKETCH_BITS) & 1 == 1) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-    return np.concatenate([np.empty(0, np.uint8), *parity]).view(_U64).reshape(-1, SKETCH_BITS // 64)
+def _sketch_words(sizes: np.ndarray) -> np.ndarray:
+    return np.maximum(2 * bands(sizes), SKETCH_BITS) // 64
+
+
+def _sketches(shingles: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    out = []
+    for a, b, words in zip(firsts[:-1], firsts[1:], _sketch_words(np.diff(firsts)), strict=True):
+        places = (shingles[a:b] & _U64(64 * words - 1)).astype(np.int64)
+        out.append(np.packbits(np.bincount(places, minlength=64 * words) & 1 == 1).tobytes())
+    return out
+
+
+def _folded(sketches: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Sketches of sets in neighbouring size bands as rows of one length; longer ones are folded."""
+    least = words.min()
+    out = np.empty((len(starts), least), _U64)
+    for width in np.unique(words):
+        same = words == width
+        rows = sketches[starts[same][:, None] + np.arange(width)]
+        out[same] = np.bitwise_xor.reduce(rows.reshape(len(rows), width // least, least), axis=1)
+    return out
 
 
 def _one_deletion(shingles: np.ndarray, firsts: np.ndarray, tops: np.ndarray, few: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -315,7 +334,7 @@ def _other_groups(nearest_only: bool):
         for r in np.flatnonzero((low != high) & np.logical_or.reduceat(rows["wanted"], cuts[:-1])):
             span = slice(cuts[r], cuts[r + 1])
             sets, sizes, groups = place[span], rows["size"][span].astype(np.int64), rows["group"][span]
-            sketches = rows["sketches"][rows["sketch"][span]]
+            sketches = _folded(rows["sketches"], rows["sketch"][span], _sketch_words(sizes))
             for i in np.flatnonzero(rows["wanted"][span]):
                 other = np.flatnonzero((groups != groups[i]) & _alike(sizes, sizes[i]))
                 different = np.bitwise_count(sketches[other] ^ sketches[i]).sum(axis=1, dtype=np.int64)
