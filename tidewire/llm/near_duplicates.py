@@ -41,6 +41,9 @@ CELLS = 1 << 20
 #: Each bit in which two sets differ proves one different shingle.
 SKETCH_BITS = 2048
 
+#: Subsets shared by up to so many sets are compared together, to save time.
+SHORT_RUN = 12
+
 _U64 = np.uint64
 _PACKED = "bucket long, subsets binary, owners binary, wanted binary, sets binary, sizes binary, groups binary, sketches binary"
 
@@ -318,6 +321,28 @@ def _one_neighbour(table: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0].view(np.int64), "b": pairs[:, 1].view(np.int64), "shared": counts})
 
 
+def _in_short_runs(rows: dict[str, np.ndarray], place: np.ndarray, cuts: np.ndarray, chosen: np.ndarray) -> dict[int, int]:
+    """All such pairs of the chosen runs of up to ``SHORT_RUN`` sets, each compared once, however many runs it is in."""
+    lengths = np.diff(cuts)
+    run = np.repeat(np.where(chosen & (lengths <= SHORT_RUN), np.arange(len(lengths)), -1), lengths)
+    sizes, count = rows["size"].astype(np.int64), int(place.max(initial=-1)) + 1
+    keys, ends = [np.empty(0, np.int64)], [np.empty((0, 2), np.int64)]
+    for step in range(1, SHORT_RUN):
+        a = np.flatnonzero((run[:-step] == run[step:]) & (run[:-step] >= 0))
+        b = a + step
+        keep = (rows["wanted"][a] | rows["wanted"][b]) & (rows["group"][a] != rows["group"][b]) & _alike(sizes[a], sizes[b])
+        keys.append(place[a[keep]] * count + place[b[keep]])
+        ends.append(np.column_stack([a[keep], b[keep]]))
+    pairs, first = np.unique(np.concatenate(keys), return_index=True)
+    held = {}
+    for pair, both in zip(pairs.tolist(), np.concatenate(ends)[first], strict=True):
+        x, y = _folded(rows["sketches"], rows["sketch"][both], _sketch_words(sizes[both]))
+        different = int(np.bitwise_count(x ^ y).sum(dtype=np.int64))
+        if 7 * different <= sizes[both].sum():
+            held[pair] = different
+    return held
+
+
 def _other_groups(nearest_only: bool):
     """Pairs in different groups that share a subset which one of them looks up, with a bound of how much they differ.
 
@@ -330,8 +355,9 @@ def _other_groups(nearest_only: bool):
         distinct, place = np.unique(rows["set"], return_inverse=True)
         cuts = _runs(rows["subset"])
         low, high = np.minimum.reduceat(rows["group"], cuts[:-1]), np.maximum.reduceat(rows["group"], cuts[:-1])
-        held: dict[int, int] = {}
-        for r in np.flatnonzero((low != high) & np.logical_or.reduceat(rows["wanted"], cuts[:-1])):
+        mixed = (low != high) & np.logical_or.reduceat(rows["wanted"], cuts[:-1])
+        held = _in_short_runs(rows, place, cuts, mixed)
+        for r in np.flatnonzero(mixed & (np.diff(cuts) > SHORT_RUN)):
             span = slice(cuts[r], cuts[r + 1])
             sets, sizes, groups = place[span], rows["size"][span].astype(np.int64), rows["group"][span]
             sketches = _folded(rows["sketches"], rows["sketch"][span], _sketch_words(sizes))
