@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 #: Encoded words and compared token pairs that a worker remembers at most before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -35,16 +35,21 @@ def byte_letters() -> dict[int, str]:
 
 
 class _Remembering(dict):
-    """A dictionary that works out missing values and is emptied when full."""
+    """A dictionary that works out missing values. When full, it keeps only what is used again."""
 
     def __init__(self, work_out):
         super().__init__()
         self.work_out = work_out
+        self.older: dict = {}
 
     def __missing__(self, key):
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.work_out(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.work_out(key)
+        self[key] = value
         return value
 
 
@@ -65,7 +70,7 @@ class BytePairs:
         parsed = json.loads(self.text)
         ids = parsed["model"]["vocab"]
         letters = byte_letters()
-        self.to_letters = {b: c for b, c in letters.items()}
+        self.letters = letters
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.automaton = ahocorasick.Automaton()
         for token, i in ids.items():
@@ -98,34 +103,34 @@ class BytePairs:
             until, token = self.made[token][0], self.made[token][side]
         return [*out, (token, -1, until)]
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Whether no merge ever reaches across two neighbouring tokens.
 
         A merge of the tokens at the border would happen if its turn comes while
         both are there. Of equal merges the leftmost goes first.
         """
-        for left, left_from, left_until in self.right_edges[pair[0]]:
-            for right, right_from, right_until in self.left_edges[pair[1]]:
+        for left, left_from, left_until in self.right_edges[pair >> 32]:
+            for right, right_from, right_until in self.left_edges[pair & 0xFFFFFFFF]:
                 rank = self.rank.get((left, right))
                 if rank is not None and left_from < rank < left_until and right_from < rank <= right_until:
                     return False
         return True
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        letters = "".join(map(self.to_letters.__getitem__, word.encode()))
-        last: list[tuple[int, int] | None] = [None] * len(letters)
+        letters = word.encode().decode("latin-1").translate(self.letters)
+        last, begin = [-1] * len(letters), [0] * len(letters)
         apart = self.apart
         for end, (token, length) in self.automaton.iter(letters):
-            if last[end] is None:
+            if last[end] < 0:
                 before = end - length
-                if before < 0 or (last[before] is not None and apart[last[before][0], token]):
-                    last[end] = (token, length)
+                if before < 0 or (last[before] >= 0 and apart[last[before] << 32 | token]):
+                    last[end], begin[end] = token, before
         out, end = [], len(letters) - 1
         while end >= 0:
-            token, length = last[end]
-            out.append(token)
-            end -= length
-        return tuple(reversed(out))
+            out.append(last[end])
+            end = begin[end]
+        out.reverse()
+        return tuple(out)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; the strings of special tokens become those tokens."""
