@@ -169,7 +169,8 @@ class BpeColumns:
             values = np.concatenate([np.empty(0, np.int32), *encoded])
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
-        return ids(text)
+        # else Spark encodes again for each expression that uses the ids
+        return ids.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null for null."""

@@ -41,7 +41,7 @@ class ItemIndex:
             self.parts.append([np.unique(shingles[a:b]) for a, b in zip(shingle_firsts[:-1], shingle_firsts[1:], strict=True)])
             words_of.append([words[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)])
         words_of = [np.concatenate(both) for both in zip(*words_of, strict=True)]
-        lengths = np.array([len(w) for w in words_of])
+        lengths = np.array([len(w) for w in words_of], np.int64)
         self.longest = int(lengths.max(initial=1))
         item = np.repeat(np.arange(len(ids)), lengths)
         self.vocabulary, term = np.unique(np.concatenate([np.empty(0, np.uint64), *words_of]), return_inverse=True)

@@ -83,7 +83,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, forest: Forest, k: int) -> pa.Table:
-    scores = forest.scores(queries, max(4 * k, math.ceil(EFFORT * len(ids))))
+    scores = forest.scores(queries, max((k + 1) * TREES, math.ceil(EFFORT * len(ids))))
     by_id = np.argsort(ids)
     place = np.minimum(np.searchsorted(ids[by_id], query_ids), len(ids) - 1)
     own = ids[by_id[place]] == query_ids

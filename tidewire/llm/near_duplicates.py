@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ WORDS_PER_SHINGLE = 5
 #: Text bytes for each bucket of the index, so that a task holds about two million subsets.
 BUCKET_BYTES = 16 << 20
 #: Subsets that a task gathers before it sends them off.
-FLUSH = 4_000_000
+FLUSH = 1_500_000
 #: Cells of the table that estimates how frequent a subset is. It only decides what is looked up first.
 CELLS = 1 << 20
 #: Least number of bits in which a set keeps the parity of its shingles; large sets take two to four for each shingle.
@@ -226,10 +227,18 @@ def _stored(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.empty(0, _U64), *parts]), np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about a million shingles."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["shingles"]).to_numpy(zero_copy_only=False)) // (8 << 20)
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(ends)) + 1, [batch.num_rows]])
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a)
+
+
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often subsets of the remaining sets fall in each cell."""
     counts = np.zeros(CELLS, np.int64)
-    for batch in batches:
+    for batch in _small(batches):
         for _, _, subset in _both_bands(*_stored(batch["shingles"])):
             counts += np.bincount((subset & _U64(CELLS - 1)).astype(np.int64), minlength=CELLS)
     used = np.flatnonzero(counts)
@@ -279,7 +288,7 @@ def _index_rest(frequency, bits: int):
     """Pack the subsets of the remaining sets and mark those that each set looks up."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             shingles, firsts = _stored(batch["shingles"])
             sizes = np.diff(firsts)
             tops = bands(sizes)

@@ -27,10 +27,12 @@ FORM = ("shouting", "symbols", "tables", "repetition")
 HEURISTICS = (*FORM, "insults", "prose")
 
 FEATURE_BITS = 20
-#: At most about this many labelled documents, chosen by a hash of their id, train the scorer.
+#: At most about this many labelled documents, chosen by a hash of their id, train the scorer,
+#: with those in the same part of the corpus that a heuristic rejects.
 TRAINING_DOCUMENTS = 16_000
 STEPS = 150
-BAD_WEIGHT = 4.0
+BAD_WEIGHT = 2.0
+SPARSITY = 1e-3
 
 
 def _per_text(flags: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -166,7 +168,7 @@ def fit_weights(firsts: np.ndarray, features: np.ndarray, target: np.ndarray) ->
         seen_constant += error.sum() ** 2
         step = 0.3 / np.sqrt(seen)
         weights -= step * slope
-        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * 1e-4, 0)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - step * SPARSITY, 0)
         constant -= 0.3 / np.sqrt(seen_constant) * error.sum()
     out = np.zeros(size + 1, np.float32)
     out[used], out[-1] = weights, constant
@@ -202,7 +204,10 @@ class QualityModel:
         share = min(1.0, TRAINING_DOCUMENTS / max(total, 1))
         chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
         rows = chosen.mapInArrow(_training_rows, "doc_id long, votes array<tinyint>, features array<int>")
-        rows = rows.join(hand, "doc_id", "inner" if labelled else "left").select(every, "features").toArrow()
+        rows = rows.join(hand, "doc_id", "left")
+        if labelled:  # without a label, a document that no heuristic rejects may still be harmful
+            rows = rows.where(F.col("hand").isNotNull() | F.array_contains("votes", F.lit(BAD).cast("tinyint")))
+        rows = rows.select(every, "features").toArrow()
         target = np.array([good.get(tuple(v), 0.5) for v in rows["votes"].to_pylist()])
         lists = rows["features"].combine_chunks()
         lengths = lists.value_lengths().to_numpy(zero_copy_only=False) if len(lists) else np.empty(0, np.int64)

@@ -40,7 +40,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(texts: pa.Array, size: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
     """Consecutive parts of about ``size`` bytes, or single longer texts, which keep working memory small."""
     texts = texts.cast(pa.large_string())
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)) if len(texts) else np.empty(0, np.int64)
