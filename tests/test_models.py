@@ -47,10 +47,11 @@ def test_headline_classifier_beats_majority_and_reloads(spark, tmp_path):
 
 def test_encoder_places_same_reaction_closer(spark):
     pairs = planted_pairs(spark, 900)
-    tokens, _ = md.fit_encoder(pairs, 3, dim=8, max_iter=100)
+    tokens = md.fit_encoder(pairs, 3)
     vec = {r["token"]: r["vector"] for r in tokens.collect()}
-    assert set(SIGNALS) <= set(vec)
-    emb = md.encode_with_tokens(pairs, tokens, dim=8).join(pairs, "title")
+    words = pairs.selectExpr("explode(split(lower(title), '[^a-z0-9]+')) AS w").where("w <> ''").distinct()
+    assert words.count() <= len(vec) and set(SIGNALS) <= set(vec)
+    emb = md.encode_with_tokens(pairs, tokens, dim=3).join(pairs, "title")
     import numpy as np
     by_label = {}
     for r in emb.collect():

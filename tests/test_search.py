@@ -120,18 +120,6 @@ def test_ivf_recall_and_exact_distances(spark):
         assert abs(d - r["distance"]) < 1e-9
 
 
-def test_ivf_fitted_on_a_share_still_indexes_every_row(spark, monkeypatch):
-    x, table = random_table(spark, n=4000)
-    monkeypatch.setattr(sr, "TRAIN_ROWS_PER_LIST", 40)
-    index = sr.IvfIndex.build(table, TableStore.for_run(spark, "ivf_share_test"))
-    assert index.rows.count() == 4000 and index.rows.select("id").distinct().count() == 4000
-    qs = np.random.default_rng(6).normal(size=(20, 8)).astype(np.float32)
-    qdf = spark.createDataFrame([(i, qs[i].tolist()) for i in range(20)], "query_id bigint, vector array<float>")
-    exact = brute_force(x, qs, 5)
-    hits = sum(1 for r in index.search(qdf, 5).collect() if r["id"] in exact[r["query_id"]])
-    assert hits / (20 * 5) >= 0.9
-
-
 def test_hashed_embedding_is_sql_identical_and_jvm_side(spark):
     df = spark.createDataFrame([("Oil supply cut",), ("OIL supply, cut!",), ("",), ("...",)], "title string")
     emb = df.select("title", sr.hashed_embedding("title").alias("v"))

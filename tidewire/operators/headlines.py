@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewire.functions.dates import parse_yyyymmdd
 from tidewire.functions.text import COMMENTARY_PHRASES, SENSITIVE_WORDS, has_whole_word, is_commentary
-from tidewire.operators.joins import broadcast_if_small
 
 
 def with_parsed_dates(lines: DataFrame) -> DataFrame:
@@ -56,11 +55,11 @@ def changes_of_batch(batch_headlines: DataFrame, known: DataFrame) -> DataFrame:
     titles not known yet, and known titles arriving with an earlier date.
 
     ``known`` holds the rows merged so far (a title may appear more than once).
-    Only its rows whose title is in the batch are read: the batch's titles are
-    broadcast after a size check, so the known rows are filtered where they lie
-    and never shuffled. A batch merged again yields no rows.
+    Only its rows whose title is in the batch go on. Spark broadcasts the batch's
+    titles if they are few bytes, and the known rows are then filtered where
+    they lie. A batch merged again yields no rows.
     """
-    titles = broadcast_if_small(batch_headlines.select("title"))
+    titles = batch_headlines.select("title")
     stored = (known.join(titles, "title", "left_semi")
               .groupBy("title").agg(F.min("date").alias("_known")))
     return (batch_headlines.join(stored, "title", "left")

@@ -37,6 +37,6 @@ def assign_row_ids(df: DataFrame, order_cols: list[str], store: TableStore,
         running += row["count"]
     if not offsets:
         return stored.drop("_part", "_pos").withColumn(id_col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
-    cols = [c for c in df.columns]
-    return stored.select((offset_map[F.col("_part")] + F.col("_pos")).cast("bigint").alias(id_col), *cols)
+    # One row per range partition, so the table is small whatever the data.
+    table = F.broadcast(spark.createDataFrame(list(offsets.items()), "_part int, _offset bigint"))
+    return stored.join(table, "_part").select((F.col("_offset") + F.col("_pos")).cast("bigint").alias(id_col), *df.columns)

@@ -5,8 +5,8 @@ market labels."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, RegexTokenizer
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tidewire.functions.text import TOKEN_PATTERN
 
 HASH_FEATURES = 1 << 16
-ENCODER_DIM = 32
-ENCODER_VOCAB = 4000
+# Titles without any tendency that are added to each word's counts.
+SMOOTHING = 5.0
 
 
 def nominal_label(col: str, num_classes: int, out: str = "y"):
@@ -62,39 +62,28 @@ def score_headlines(model: PipelineModel, catalog: DataFrame, headlines: DataFra
     return out.join(names, "predicted", "left").select("title", "predicted", "class_name", "probs")
 
 
-def fit_encoder(pairs: DataFrame, num_classes: int, dim: int = ENCODER_DIM, vocab: int = ENCODER_VOCAB,
-                max_iter: int = 60, seed: int = 11):
-    """(token_vectors, model): token vectors learned from market labels.
+def fit_encoder(pairs: DataFrame, num_classes: int) -> DataFrame:
+    """A vector for every word of the titles, learned from market labels.
 
-    A one-hidden-layer network maps a headline's normalised bag of words
-    through ``dim`` hidden units to the return classes; the input-to-hidden
-    weights of each token become its vector, so headlines whose words predict
-    the same market reaction end up close together.
-    """
-    tok = RegexTokenizer(inputCol="title", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True)
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab, minDF=2.0)
-    norm = Normalizer(inputCol="counts", outputCol="features", p=1.0)
-    prep = Pipeline(stages=[tok, cv, norm]).fit(pairs)
-    words = prep.stages[1].vocabulary
-    data = prep.transform(pairs).withColumn("y", F.col("label").cast("double"))
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="y", layers=[len(words), dim, num_classes],
-                                         maxIter=max_iter, seed=seed, blockSize=256)
-    model = mlp.fit(data)
-    weights = model.weights.toArray()
-    spark = pairs.sparkSession
-    rows = [(w, [float(x) for x in weights[i * dim:(i + 1) * dim]]) for i, w in enumerate(words)]
-    table = spark.createDataFrame(rows, "token string, vector array<float>")
-    return table, (prep, model)
-
-
-def encode_with_tokens(headlines: DataFrame, token_vectors: DataFrame, dim: int = ENCODER_DIM) -> DataFrame:
-    """Mean of a headline's known token vectors (zeros when none is known).
-
-    The token table is bounded by the encoder's vocabulary size, so it is broadcast.
+    Component ``c`` is the log of how much more often class ``c`` follows titles
+    with the word than titles at large, smoothed towards 0 for rare words. So
+    headlines whose words precede the same market reaction end up close together.
     """
+    classes = range(num_classes)
+    per_class = [F.count_if(F.col("label") == c).alias(f"_n{c}") for c in classes]
+    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(TOKEN_PATTERN), 0))
+    counts = pairs.select("label", F.explode(words).alias("token")).groupBy("token").agg(F.count("*").alias("_n"), *per_class)
+    totals = pairs.agg(F.count("*").alias("_n"), *per_class).first()
+    shares = [(totals[f"_n{c}"] + 1) / (totals["_n"] + num_classes) for c in classes]
+    lift = [F.log((F.col(f"_n{c}") + SMOOTHING * s) / (F.col("_n") + SMOOTHING) / s) for c, s in enumerate(shares)]
+    return counts.select("token", F.array(*lift).cast("array<float>").alias("vector"))
+
+
+def encode_with_tokens(headlines: DataFrame, token_vectors: DataFrame, dim: int) -> DataFrame:
+    """Mean of a headline's known token vectors (zeros when none is known)."""
     toks = headlines.select("title", F.explode_outer(
         F.regexp_extract_all(F.lower("title"), F.lit(TOKEN_PATTERN), 0)).alias("token"))
-    joined = toks.join(F.broadcast(token_vectors), "token", "left")
+    joined = toks.join(token_vectors, "token", "left")
     agg = joined.groupBy("title").agg(
         F.count("vector").alias("_n"), *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)])
     vec = F.array(*[F.coalesce(F.col(f"_s{i}") / F.greatest(F.col("_n"), F.lit(1)), F.lit(0.0)) for i in range(dim)])

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewire.functions.hashing import uniform
 from tidewire.functions.text import tokens
-from tidewire.operators.joins import broadcast_if_small
 
 # Ship this module's batch functions to executors by value, so tasks run them
 # without the package being installed on the workers.
@@ -29,8 +27,8 @@ RRF_CONSTANT = 60
 QUERY_BATCH = 4096
 # Queries compared at once inside a task, which bounds the distance block held in memory.
 QUERY_BLOCK = 256
-# Rows per inverted list used to fit the list centroids.
-TRAIN_ROWS_PER_LIST = 256
+# Lists of the inverted-file index, whatever the size of the table.
+IVF_LISTS = 64
 
 # The built-in hashed encoder as a SQL expression over a text column named {col}.
 # Each of the first 32 lower-cased tokens votes +1 or -1 on component j by bit j
@@ -123,9 +121,9 @@ def bm25(index: DataFrame, stats_row, queries: DataFrame, k: int = 10) -> DataFr
     """Top-k headlines per query text by BM25 over the term index."""
     n, avgdl = float(stats_row["n_docs"]), float(stats_row["avg_len"] or 0.0)
     qterms = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
-    # Query terms are few per query; they are broadcast after a row-count check,
-    # so the postings are never shuffled for a query set of ordinary size.
-    matched = index.join(broadcast_if_small(qterms), "term")
+    # Spark broadcasts the query terms if they are few bytes, and then the
+    # postings aren't shuffled.
+    matched = index.join(qterms, "term")
     idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     # k1 = 1.2 and b = 0.75: k1 + 1 = 2.2 and 1 - b = 0.25.
     norm = F.col("tf") + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_len") / F.lit(avgdl))
@@ -287,9 +285,8 @@ class IvfIndex:
 
     A query visits only the ``nprobe`` lists whose centroids are nearest, so it
     compares against a fraction of the table; distances it returns are exact.
-    The centroid count grows with the square root of the table, so the
-    centroid matrix shipped to tasks stays small, and the centroids are fitted
-    on a bounded, hash-chosen share of the rows.
+    The number of lists is fixed, so the centroids can be fitted on all rows at
+    a cost in proportion to the table, whatever its size.
     """
 
     def __init__(self, rows: DataFrame, centroids: np.ndarray, nprobe: int):
@@ -298,19 +295,12 @@ class IvfIndex:
         self.nprobe = nprobe
 
     @classmethod
-    def build(cls, table: DataFrame, store, lists: int | None = None, nprobe: int | None = None,
+    def build(cls, table: DataFrame, store, lists: int = IVF_LISTS, nprobe: int | None = None,
               seed: int = 17) -> "IvfIndex":
         from pyspark.ml.clustering import KMeans
         from pyspark.ml.functions import array_to_vector
-        n = table.count()
-        lists = lists or max(1, int(round(np.sqrt(max(n, 1)) / 2)))
         feats = table.select("id", "vector", array_to_vector(F.col("vector").cast("array<double>")).alias("f"))
-        # The centroids are fitted on about TRAIN_ROWS_PER_LIST rows per list,
-        # chosen by a portable hash of the id, so the fit does not grow with the
-        # table; every row is then assigned to its nearest list and stays searchable.
-        fit_rows = TRAIN_ROWS_PER_LIST * lists
-        fit_on = feats if n <= fit_rows else feats.filter(uniform(seed, F.col("id"), salt="ivf") < fit_rows / n)
-        model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(fit_on)
+        model = KMeans(k=lists, seed=seed, maxIter=25, featuresCol="f", predictionCol="list").fit(feats)
         centroids = np.array([c for c in model.clusterCenters()], dtype=np.float64)
         # Each row is assigned to its list once and stored; range partitioning
         # samples its input, which would otherwise repeat the assignment.

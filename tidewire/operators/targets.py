@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.bins import CLASS_PREFIX, bin_label, relative_change, return_bin
-from tidewire.operators.joins import broadcast_if_small
 
 BAR_VALUES = ("open", "close", "volume", "loaded_at")
 
@@ -129,7 +128,7 @@ def training_pairs(headlines: DataFrame, targets: DataFrame, catalog: DataFrame,
     from tidewire.operators.sampling import sample_exact
     shifted = shift_targets(targets, lag, direction)
     labelled = shifted.join(F.broadcast(catalog.select("bin", "label")), "bin")
-    pairs = (headlines.join(broadcast_if_small(labelled), "date")
+    pairs = (headlines.join(F.broadcast(labelled), "date")
              .select("title", "date", "bin", "label"))
     if max_samples is not None:
         pairs = sample_exact(pairs, max_samples, seed, ["title"], order_cols=["date", "title"])

@@ -110,19 +110,33 @@ def score_chain_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.score_chain(model, rows, overrides, scenario_col="scenario", store=store)
 
 
+def three_classes(scored: DataFrame) -> DataFrame:
+    """Labels and predictions by direction alone: down, neutral, up."""
+    return scored.withColumns({c: F.signum(c).cast("int") for c in ("label", "predicted")})
+
+
+def always_neutral(data: DataFrame) -> DataFrame:
+    """The test split with every label predicted as neutral."""
+    test = ds.long_labels(data.filter(F.col("split") == "test"))
+    return test.withColumn("predicted", F.lit(0)).withColumn("probs", F.array(*[F.lit(x) for x in (0.0, 0.0, 1.0, 0.0, 0.0)]))
+
+
 def evaluate_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-head accuracy, macro F1, directional accuracy and calibration error
     on the test split, for the chain and its baselines."""
     store, data, model = _fit(spark, data_dir, "evaluate_chain")
     train = data.filter(F.col("split") == "train")
-    results = head_metrics(_test_scored(data, model, store)).withColumn("model", F.lit("chain"))
+    scored = _test_scored(data, model, store)
+    results = head_metrics(scored).withColumn("model", F.lit("chain"))
+    # The text-only baseline knows three classes; this row is the chain on the same footing.
+    results = results.unionByName(head_metrics(three_classes(scored)).withColumn("model", F.lit("chain_three_class")))
     for name, cfg in BASELINES.items():
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        results = results.unionByName(head_metrics(_test_scored(data, m, store)).withColumn("model", F.lit(name)))
-    test = data.filter(F.col("split") == "test")
-    neutral = ds.long_labels(test).withColumn("predicted", F.lit(0)).withColumn(
-        "probs", F.array(*[F.lit(x) for x in (0.0, 0.0, 1.0, 0.0, 0.0)]))
-    results = results.unionByName(head_metrics(neutral).withColumn("model", F.lit("neutral")))
+        scored = _test_scored(data, m, store)
+        if cfg.three_class:
+            scored = three_classes(scored)
+        results = results.unionByName(head_metrics(scored).withColumn("model", F.lit(name)))
+    results = results.unionByName(head_metrics(always_neutral(data)).withColumn("model", F.lit("neutral")))
     return store.write(results, "evaluation")
 
 
@@ -200,7 +214,7 @@ def baseline_f1(data: DataFrame, store) -> DataFrame:
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
         scored = _test_scored(data, m, store)
         if cfg.three_class:
-            scored = scored.withColumn("label", F.signum("label").cast("int"))
+            scored = three_classes(scored)
         part = mt.macro_f1(scored, HEAD).withColumn("model", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out
@@ -208,14 +222,13 @@ def baseline_f1(data: DataFrame, store) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean macro F1 per horizon of the chain and each baseline; the chain
-    passes a horizon when it beats every baseline there; the pass is decided at 1 and 5 days."""
+    beats a horizon when it beats every baseline there, and ``passes`` if it does so at 1 and 5 days."""
     store, data, model = _fit(spark, data_dir, "compare_models")
     chain_scored = _test_scored(data, model, store)
     chain5 = mt.macro_f1(chain_scored, HEAD).withColumn("model", F.lit("chain"))
-    three = chain_scored.withColumn("label", F.signum("label").cast("int")).withColumn(
-        "predicted", F.signum("predicted").cast("int"))
-    chain3 = mt.macro_f1(three, HEAD).withColumn("model", F.lit("chain_three_class"))
-    base = baseline_f1(data, store)
+    chain3 = mt.macro_f1(three_classes(chain_scored), HEAD).withColumn("model", F.lit("chain_three_class"))
+    neutral = mt.macro_f1(always_neutral(data), HEAD).withColumn("model", F.lit("neutral"))
+    base = baseline_f1(data, store).unionByName(neutral)
     allm = chain5.unionByName(chain3).unionByName(base)
     means = allm.groupBy("model", "horizon").agg(F.avg("macro_f1").alias("mean_macro_f1"))
     chain_m = means.filter(F.col("model") == "chain").select("horizon", F.col("mean_macro_f1").alias("_c"))
@@ -225,6 +238,8 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("chain_f1", F.when(F.col("model") == "text_only", F.col("_t")).otherwise(F.col("_c")))
               .withColumn("chain_wins", F.col("chain_f1") > F.col("mean_macro_f1")))
     passed = versus.groupBy("horizon").agg(F.bool_and("chain_wins").alias("beats_all"))
-    return (versus.join(passed, "horizon")
+    # One row per horizon and model, so this window is tiny.
+    passes = F.min(F.when(F.col("horizon").isin(1, 5), F.col("beats_all"))).over(Window.partitionBy())
+    return (versus.join(passed, "horizon").withColumn("passes", passes)
             .select("horizon", "model", "mean_macro_f1", "chain_f1", "chain_wins", "beats_all",
-                    F.col("horizon").isin(1, 5).alias("counts_for_pass")))
+                    F.col("horizon").isin(1, 5).alias("counts_for_pass"), "passes"))

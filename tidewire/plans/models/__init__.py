@@ -61,7 +61,7 @@ def fit_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "fit_encoder")
     split, catalog = split_pairs(spark, data_dir, store)
     train = split.filter(F.col("split") == "train")
-    tokens, _ = md.fit_encoder(train, catalog.count())
-    tokens = store.write(tokens, "token_vectors")
-    store.write(md.encode_with_tokens(store.read(spark, "headlines"), tokens), "learned_embeddings")
+    classes = catalog.count()
+    tokens = store.write(md.fit_encoder(train, classes), "token_vectors")
+    store.write(md.encode_with_tokens(store.read(spark, "headlines"), tokens, classes), "learned_embeddings")
     return tokens

@@ -54,7 +54,7 @@ def event_pipeline() -> Pipeline:
 def classify_with_reviews(articles: DataFrame, reviews: DataFrame, store=None):
     """(scored articles, held-out metrics).
 
-    Reviews in the latest fifth by review time are held out of the fit. The
+    The latest fifth of all reviews is held out of the fit. The
     features depend on the title alone, so exact copies of a title score the
     same, and every article is scored where it lies, without a join on titles.
     """
@@ -64,8 +64,8 @@ def classify_with_reviews(articles: DataFrame, reviews: DataFrame, store=None):
         # Read by the hold-out cut, the fit and the held-out test.
         labelled = store.write(labelled, "labelled_reviews")
     micros = F.unix_micros("reviewed_at")
-    cut = labelled.agg(F.percentile_approx(micros, 1 - HOLDOUT_SHARE, 100000).alias("c")).first()["c"]
-    held = micros >= F.lit(cut) if cut is not None else F.lit(False)
+    cut = reviews.agg(F.percentile_approx(micros, 1 - HOLDOUT_SHARE, 100000).alias("c")).first()["c"]
+    held = micros > F.lit(cut) if cut is not None else F.lit(False)
     labelled = labelled.withColumn("held_out", held)
     model = event_pipeline().fit(labelled.filter(~F.col("held_out")))
     p_event = vector_to_array("probability")[1]

@@ -24,7 +24,7 @@ HYBRID_K = 10
 def stored_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     v = read_table(spark, data_dir, "article_vectors")
     return (v.filter((F.col("encoder") == ENCODER) & F.col("vector").isNotNull() & (F.size("vector") == WIDTH))
-            .dropDuplicates(["article_id"]).select("article_id", "vector"))
+            .select("article_id", "vector"))
 
 
 def search_table(spark: SparkSession, data_dir: str, store, with_text_index: bool = True) -> DataFrame:

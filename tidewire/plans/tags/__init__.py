@@ -30,7 +30,7 @@ def article_vectors(spark: SparkSession, data_dir: str, encoder: str = ENCODER)
     """One stored vector per article of ``encoder``, non-null and of full width."""
     v = read_table(spark, data_dir, "article_vectors")
     return (v.filter((F.col("encoder") == encoder) & F.col("vector").isNotNull() & (F.size("vector") == WIDTH))
-            .dropDuplicates(["article_id"]).select("article_id", "vector"))
+            .select("article_id", "vector"))
 
 
 def clean_article_tags(spark: SparkSession, data_dir: str) -> DataFrame:

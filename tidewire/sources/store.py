@@ -1,8 +1,8 @@
 """The run workspace: where jobs write their tables.
 
 Tables go to a folder of their own for each run, under the shared folder the
-cluster names in ``spark.checkpoint.dir`` (or, when that is unset, under the
-session's warehouse directory). A run never deletes anything: replacing a
+cluster names in ``spark.checkpoint.dir`` (in local mode, when that is unset,
+under the session's warehouse directory). A run never deletes anything: replacing a
 table means writing a newer version beside the older one, and readers take
 the newest.
 """
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         checkpoint = spark.conf.get("spark.checkpoint.dir", None)
     if checkpoint:
         return checkpoint.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
