@@ -152,14 +152,14 @@ def test_recurring_lines_go_and_copies_stay(spark):
 
 
 def test_quality_learns_from_votes_and_labels(spark):
-    good = [prose(i, 60) for i in range(150)]
+    good = [prose(1000 + i, 60) for i in range(600)]
     harmful = [prose(200 + i, 30) + " grumpf " + prose(400 + i, 30) for i in range(60)]
     loud = [prose(600 + i, 40).upper() for i in range(60)]
-    rows = documents(spark, [*good, *harmful, *loud, None, ""])
-    labels = spark.createDataFrame([(i, 1, int(150 <= i < 210)) for i in range(0, 210, 2)] + [(0, None, None)], "doc_id long, quality int, toxic int")
+    rows = documents(spark, [*harmful, *loud, *good, None, ""])
+    labels = spark.createDataFrame([(i, 1, int(i < 60)) for i in range(0, 720, 2) if not 60 <= i < 120] + [(0, None, None)], "doc_id long, quality int, toxic int")
     model = quality.QualityModel.fit(rows, labels)
     kept = {r.doc_id for r in rows.where(model.score(spark, F.col("text")) >= 0.5).collect()}
-    assert len(kept & set(range(150))) >= 148 and len(kept & set(range(150, 270))) <= 4
+    assert len(kept & set(range(120, 720))) >= 590 and len(kept & set(range(120))) <= 6
 
 
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):

@@ -325,9 +325,10 @@ def _one_neighbour(table: pa.Table) -> pa.Table:
     first = np.repeat(cuts[:-1], lengths)
     asked = np.repeat(np.logical_or.reduceat(rows["wanted"], cuts[:-1]), lengths)
     keep = asked & (first != np.arange(len(first))) & _alike(rows["size"].astype(np.int64), rows["size"][first].astype(np.int64))
-    pairs = np.column_stack([rows["set"][keep], rows["set"][first[keep]]]).astype(_U64)
-    pairs, counts = np.unique(pairs, axis=0, return_counts=True)
-    return pa.table({"a": pairs[:, 0].view(np.int64), "b": pairs[:, 1].view(np.int64), "shared": counts})
+    distinct, place = np.unique(rows["set"], return_inverse=True)
+    pairs, counts = np.unique(place[keep] * len(distinct) + place[first[keep]], return_counts=True)
+    a, b = distinct[pairs // max(len(distinct), 1)], distinct[pairs % max(len(distinct), 1)]
+    return pa.table({"a": a.view(np.int64), "b": b.view(np.int64), "shared": counts})
 
 
 def _in_short_runs(rows: dict[str, np.ndarray], place: np.ndarray, cuts: np.ndarray, chosen: np.ndarray) -> dict[int, int]:
@@ -473,7 +474,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     cells = shingles.select("shingles").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     frequency[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     left_bytes = shingles.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
-    index = _index_rest(spark.sparkContext.broadcast(frequency), int(max(left_bytes / BUCKET_BYTES, 1)).bit_length())
+    index = _index_rest(spark.sparkContext.broadcast(frequency), int(max(2 * left_bytes / BUCKET_BYTES, 1)).bit_length())
     pairs = "a long, b long, shared long"
 
     alone = shingles.select("set_id", "shingles", F.col("set_id").alias("group_id"))

@@ -29,7 +29,7 @@ HEURISTICS = (*FORM, "insults", "prose")
 FEATURE_BITS = 20
 #: At most about this many labelled documents, chosen by a hash of their id, train the scorer,
 #: with those in the same part of the corpus that a heuristic rejects.
-TRAINING_DOCUMENTS = 16_000
+TRAINING_DOCUMENTS = 8_000
 STEPS = 150
 BAD_WEIGHT = 2.0
 SPARSITY = 1e-3
