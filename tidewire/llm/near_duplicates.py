@@ -284,8 +284,8 @@ def _one_deletion(shingles: np.ndarray, firsts: np.ndarray, tops: np.ndarray, fe
         yield np.full(len(subset), s), subset
 
 
-def _index_rest(frequency, bits: int):
-    """Pack the subsets of the remaining sets and mark those that each set looks up."""
+def _index_rest(frequency, bits: int, sketched: bool):
+    """Pack the subsets of the remaining sets, with their sketches if asked, and mark those that each set looks up."""
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
@@ -307,7 +307,7 @@ def _index_rest(frequency, bits: int):
                     subsets.append(s)
                     owners.append(o)
                     wanted.append(np.ones(len(s), bool))
-            yield from _pack(*map(np.concatenate, (subsets, owners, wanted)), batch["set_id"].to_numpy().view(_U64), sizes, batch["group_id"].to_numpy(), _sketches(shingles, firsts), bits)
+            yield from _pack(*map(np.concatenate, (subsets, owners, wanted)), batch["set_id"].to_numpy().view(_U64), sizes, batch["group_id"].to_numpy(), _sketches(shingles, firsts) if sketched else [], bits)
 
     return packed
 
@@ -357,7 +357,8 @@ def _other_groups(nearest_only: bool):
     """Pairs in different groups that share a subset which one of them looks up, with a bound of how much they differ.
 
     Pairs whose sketches prove too many differences are left out. With
-    ``nearest_only``, each set keeps just the least different one of each subset.
+    ``nearest_only``, each set keeps just the least different one of each subset,
+    and every set of a pair, kept or not, is also listed without a partner.
     """
 
     def paired(table: pa.Table) -> pa.Table:
@@ -367,6 +368,7 @@ def _other_groups(nearest_only: bool):
         low, high = np.minimum.reduceat(rows["group"], cuts[:-1]), np.maximum.reduceat(rows["group"], cuts[:-1])
         mixed = (low != high) & np.logical_or.reduceat(rows["wanted"], cuts[:-1])
         held = _in_short_runs(rows, place, cuts, mixed)
+        paired_sets = np.zeros(len(distinct), bool)
         for r in np.flatnonzero(mixed & (np.diff(cuts) > SHORT_RUN)):
             span = slice(cuts[r], cuts[r + 1])
             sets, sizes, groups = place[span], rows["size"][span].astype(np.int64), rows["group"][span]
@@ -377,12 +379,20 @@ def _other_groups(nearest_only: bool):
                 possible = 7 * different <= sizes[other] + sizes[i]
                 other, different = other[possible], different[possible]
                 if nearest_only and len(other):
+                    paired_sets[sets[other]] = True
                     best = different.argmin()
                     other, different = other[best : best + 1], different[best : best + 1]
                 held.update(zip((sets[i] * len(distinct) + sets[other]).tolist(), different.tolist(), strict=True))
         pairs = np.fromiter(held, np.int64, len(held))
-        a, b = distinct[pairs // max(len(distinct), 1)], distinct[pairs % max(len(distinct), 1)]
-        return pa.table({"a": a.view(np.int64), "b": b.view(np.int64), "different": np.fromiter(held.values(), np.int64, len(held))})
+        left, right = pairs // max(len(distinct), 1), pairs % max(len(distinct), 1)
+        a, b = distinct[left].view(np.int64), distinct[right].view(np.int64)
+        found = pa.table({"a": a, "b": b, "different": np.fromiter(held.values(), np.int64, len(held))})
+        if not nearest_only:
+            return found
+        paired_sets[left] = paired_sets[right] = True
+        listed = distinct[paired_sets].view(np.int64)
+        nothing = pa.nulls(len(listed), pa.int64())
+        return pa.concat_tables([found, pa.table({"a": listed, "b": nothing, "different": nothing})])
 
     return paired
 
@@ -474,22 +484,26 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     cells = shingles.select("shingles").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     frequency[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     left_bytes = shingles.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0
-    index = _index_rest(spark.sparkContext.broadcast(frequency), int(max(2 * left_bytes / BUCKET_BYTES, 1)).bit_length())
+    frequency, bits = spark.sparkContext.broadcast(frequency), int(max(2 * left_bytes / BUCKET_BYTES, 1)).bit_length()
     pairs = "a long, b long, shared long"
 
     alone = shingles.select("set_id", "shingles", F.col("set_id").alias("group_id"))
-    near = alone.mapInArrow(index, _PACKED).groupBy("bucket").applyInArrow(_one_neighbour, pairs)
+    near = alone.mapInArrow(_index_rest(frequency, bits, sketched=False), _PACKED).groupBy("bucket").applyInArrow(_one_neighbour, pairs)
     nearest = near.groupBy("a", "b").agg(F.sum("shared").alias("shared")).groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
     links = store.write(_verify(nearest, shingles), "links")
     groups = components(links, store)
 
+    compared = shingles
     for nearest_only in (True, True, False):
-        grouped = shingles.join(groups, shingles["set_id"] == groups["node"], "left").select("set_id", "shingles", F.coalesce("group_id", "set_id").alias("group_id"))
-        found = grouped.mapInArrow(index, _PACKED).groupBy("bucket").applyInArrow(_other_groups(nearest_only), "a long, b long, different long")
+        grouped = compared.join(groups, compared["set_id"] == groups["node"], "left").select("set_id", "shingles", F.coalesce("group_id", "set_id").alias("group_id"))
+        index = grouped.mapInArrow(_index_rest(frequency, bits, sketched=True), _PACKED)
+        found = store.write(index.groupBy("bucket").applyInArrow(_other_groups(nearest_only), "a long, b long, different long"), "pairs")
         if nearest_only:
-            found = found.groupBy("a").agg(F.min_by("b", F.struct("different", "b")).alias("b"))
+            # groups only merge, so a set without a possible partner in another group never gets one later
+            compared = store.write(compared.join(found.select(F.col("a").alias("set_id")), "set_id", "left_semi"), "compared")
+            found = found.where("b is not null").groupBy("a").agg(F.min_by("b", F.struct("different", "b")).alias("b"))
         found = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = links.union(store.write(_verify(found, shingles), "links"))
+        links = links.union(store.write(_verify(found, compared), "links"))
         groups = components(links, store)
 
     placed = described.join(groups, described["set_id"] == groups["node"], "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
