@@ -2,10 +2,11 @@
 
 The items form a BM25 inverted index whose postings are cut into blocks of
 items, each with the largest score a word can add there. Every passage of every
-document is a query. As in block-max WAND, a passage is given up once the sum of
-these bounds can't reach the threshold, first over all blocks, then for each
-block; what is left is scored in full. All items above the threshold are then
-verified by the shingles that passage and item share.
+document is a query. As in block-max WAND, the lightest words of an item, which
+can't reach its threshold together, never open a block; a block is given up once
+the sum of the other words' bounds is too low, and what is left is scored in full.
+All items above the threshold are then verified by the shingles that passage and
+item share.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from tidewire.llm.words import shingle_hashes, word_hashes
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 8
+#: Size of the tables for the passages that are searched together, and blocks that are scored together.
+CELLS, SCORED_BLOCKS = 1 << 22, 4096
 #: Items in one index. More items take one pass over the documents for each such part.
 INDEX_ITEMS = 50_000
 #: Part of an item's own score that a passage must reach, and part of the shingles of question and answer that it must hold.
@@ -28,6 +31,12 @@ LEAST_SCORE, LEAST_OVERLAP = 0.5, 0.6
 SHINGLE = 3
 
 
+def _spread(firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of some runs, with the number of the run that each is in."""
+    run = np.repeat(np.arange(len(firsts)), counts)
+    return run, np.arange(len(run)) + np.repeat(firsts - np.cumsum(counts) + counts, counts)
+
+
 class ItemIndex:
     """BM25 postings of benchmark items in blocks, with bounds."""
 
@@ -53,16 +62,25 @@ class ItemIndex:
         self.own = np.bincount(item, weight, len(ids))
         self.needed = np.where(lengths > 0, LEAST_SCORE * self.own, np.inf)
         by_block = np.lexsort((term, item // BLOCK_ITEMS))
-        self.term, self.item, self.weight = term[by_block], item[by_block], weight[by_block]
+        term, item, weight = term[by_block], item[by_block], weight[by_block]
+        self.term, self.item, self.weight = term, item, weight
         blocks = -(-len(ids) // BLOCK_ITEMS)
-        self.block_firsts = np.searchsorted(self.item // BLOCK_ITEMS, np.arange(blocks + 1))
+        self.block_firsts = np.searchsorted(item // BLOCK_ITEMS, np.arange(blocks + 1))
         self.most = np.zeros(len(self.vocabulary))
         np.maximum.at(self.most, term, weight)
-        self.block_needed = np.array([self.needed[b * BLOCK_ITEMS : (b + 1) * BLOCK_ITEMS].min() for b in range(blocks)])
-        # bounds of each word in each block where it occurs, by word
-        key, at = np.unique(term * max(blocks, 1) + item // BLOCK_ITEMS, return_inverse=True)
+        # the lightest words of an item that can't reach its threshold together; a match needs one of the others
+        light = np.zeros(len(term), bool)
+        rest = np.zeros(len(ids))
+        for k in np.lexsort((weight, item)):
+            if rest[item[k]] + weight[k] < self.needed[item[k]] - 1e-6:
+                rest[item[k]] += weight[k]
+                light[k] = True
+        gap = self.needed - rest
+        self.block_gap = np.array([gap[b * BLOCK_ITEMS : (b + 1) * BLOCK_ITEMS].min() for b in range(blocks)])
+        # most that each of the other words can add in each block where it occurs, by word
+        key, at = np.unique(term[~light] * max(blocks, 1) + item[~light] // BLOCK_ITEMS, return_inverse=True)
         self.bound = np.zeros(len(key))
-        np.maximum.at(self.bound, at, weight)
+        np.maximum.at(self.bound, at, weight[~light])
         self.bound_block = key % max(blocks, 1)
         self.bound_firsts = np.searchsorted(key // max(blocks, 1), np.arange(len(self.vocabulary) + 1))
 
@@ -72,23 +90,33 @@ class ItemIndex:
         place[place == len(self.vocabulary)] = 0
         return np.where(self.vocabulary[place] == words, place, len(self.vocabulary))
 
-    def _blocks(self, terms: np.ndarray) -> np.ndarray:
-        """Blocks in which a passage with these distinct words can reach a threshold."""
-        entries = np.concatenate([np.arange(self.bound_firsts[t], self.bound_firsts[t + 1]) for t in terms])
-        sums = np.bincount(self.bound_block[entries], self.bound[entries], len(self.block_needed))
-        return np.flatnonzero(sums >= self.block_needed - 1e-9)
-
-    def search(self, terms: np.ndarray) -> Iterator[tuple[int, float]]:
-        """All items that a passage with these distinct words scores above their thresholds."""
-        there = np.zeros(len(self.vocabulary), bool)
-        there[terms] = True
-        for block in self._blocks(terms):
-            span = slice(self.block_firsts[block], self.block_firsts[block + 1])
-            hit = there[self.term[span]]
-            scores = np.bincount(self.item[span][hit] - block * BLOCK_ITEMS, self.weight[span][hit], BLOCK_ITEMS)
-            for k in np.flatnonzero(scores[: len(self.ids) - block * BLOCK_ITEMS] >= self.needed[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS] - 1e-9):
-                item = block * BLOCK_ITEMS + int(k)
-                yield item, float(scores[k] / self.own[item])
+    def search(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """All items that passages of ``terms`` score above their thresholds: passage, item, part of the item's own score."""
+        blocks, width = len(self.block_gap), len(self.vocabulary) + 1
+        step = max(1, CELLS // max(width, blocks))
+        for first in range(0, len(starts), step):
+            start, length = starts[first : first + step], (ends - starts)[first : first + step]
+            there = np.zeros((len(start), width), bool)
+            passage, at = _spread(start, length)
+            there[passage, terms[at]] = True
+            there[:, -1] = False
+            passage, term = np.divmod(np.flatnonzero(there), width)
+            pair, entry = _spread(self.bound_firsts[term], np.diff(self.bound_firsts)[term])
+            sums = np.bincount(passage[pair] * blocks + self.bound_block[entry], self.bound[entry], len(start) * blocks)
+            passage, block = np.divmod(np.flatnonzero(sums.reshape(-1, blocks) >= self.block_gap - 1e-9), blocks)
+            for part in range(0, len(block), SCORED_BLOCKS):
+                yield from self._score(there, passage[part : part + SCORED_BLOCKS], block[part : part + SCORED_BLOCKS], first)
+
+    def _score(self, there: np.ndarray, passage: np.ndarray, block: np.ndarray, first: int) -> Iterator[tuple[int, int, float]]:
+        """Full scores of the items of some blocks, each for one passage."""
+        pair, posting = _spread(self.block_firsts[block], np.diff(self.block_firsts)[block])
+        hit = there[passage[pair], self.term[posting]]
+        pair, posting = pair[hit], posting[hit]
+        scores = np.bincount(pair * BLOCK_ITEMS + self.item[posting] % BLOCK_ITEMS, self.weight[posting], len(block) * BLOCK_ITEMS)
+        pair, place = np.divmod(np.flatnonzero(scores), BLOCK_ITEMS)
+        item, score = block[pair] * BLOCK_ITEMS + place, scores[scores > 0]
+        enough = score >= self.needed[item] - 1e-9
+        yield from zip((passage[pair[enough]] + first).tolist(), item[enough].tolist(), (score / self.own[item])[enough].tolist(), strict=True)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """The verified items of each text, best passage first counted."""
@@ -104,19 +132,17 @@ class ItemIndex:
         start = np.concatenate(starts)
         end = np.minimum(start + 2 * self.longest, firsts[text + 1])
         alive = (end > start) & (bounds[end] - bounds[np.minimum(start, len(words))] >= self.needed.min() - 1e-9)
+        text, start, end = text[alive], start[alive], end[alive]
         best: dict[tuple[int, int], dict] = {}
-        for t, a, b in zip(text[alive], start[alive], end[alive], strict=True):
-            distinct = np.unique(terms[a:b])
-            distinct = distinct[distinct < len(self.vocabulary)]
-            if self.most[distinct].sum() < self.needed.min() - 1e-9:
-                continue
-            shingles = None
-            for item, score in self.search(distinct):
-                if shingles is None:
-                    shingles = np.unique(shingle_hashes(words[a:b], np.array([0, b - a]), SHINGLE)[0])
-                found = [np.isin(part[item], shingles).mean() if len(part[item]) else 1.0 for part in self.parts]
-                if min(found) >= LEAST_OVERLAP and score > best.get((t, item), {"score": -1})["score"]:
-                    best[t, item] = {"item_id": int(self.ids[item]), "score": score, "question_overlap": found[0], "answer_overlap": found[1]}
+        last, shingles = -1, np.empty(0, np.uint64)
+        for passage, item, score in self.search(terms, start, end):
+            if passage != last:
+                a, b = start[passage], end[passage]
+                last, shingles = passage, shingle_hashes(words[a:b], np.array([0, b - a]), SHINGLE)[0]
+            found = [float(np.isin(part[item], shingles).mean()) if len(part[item]) else 1.0 for part in self.parts]
+            t = int(text[passage])
+            if min(found) >= LEAST_OVERLAP and score > best.get((t, item), {"score": -1})["score"]:
+                best[t, item] = {"item_id": int(self.ids[item]), "score": score, "question_overlap": found[0], "answer_overlap": found[1]}
         for (t, _), leak in sorted(best.items()):
             out[t].append(leak)
         return out
