@@ -185,4 +185,5 @@ def _leaks_in(shared):
     def leaks(texts: pa.Array) -> pa.Array:
         return pa.array(shared.value.leaks(texts), kind)
 
-    return leaks
+    # else Spark searches again for each expression that uses the leaks
+    return leaks.asNondeterministic()
