@@ -229,4 +229,5 @@ class QualityModel:
         def scored(texts: pa.Array) -> pa.Array:
             return pa.array(shared.value.score_batch(texts), pa.float64())
 
-        return scored(text)
+        # else Spark scores again for each expression that uses the result
+        return scored.asNondeterministic()(text)
