@@ -10,6 +10,7 @@ time linear in the word's length.
 from __future__ import annotations
 
 import json
+import re
 from itertools import chain
 from pathlib import Path
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 
 #: How the byte-level tokenizers split text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+#: The same for ASCII texts, which the plain expression module splits in half the time.
+ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Encoded words and compared token pairs that a worker remembers at most before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -90,7 +93,7 @@ class BytePairs:
         bytes_of = {c: b for b, c in letters.items()}
         self.bytes = {i: bytes(bytes_of[c] for c in token) for token, i in ids.items() if token not in self.special}
         self.bytes |= {i: token.encode() for token, i in self.special.items()}
-        self.split = regex.compile(WORDS).findall
+        self.split_any, self.split_ascii = regex.compile(WORDS).findall, re.compile(ASCII_WORDS, re.ASCII).findall
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split if self.special else None
         self.ready = True
         return self
@@ -119,12 +122,12 @@ class BytePairs:
     def _encode_word(self, word: str) -> tuple[int, ...]:
         letters = word.encode().decode("latin-1").translate(self.letters)
         last, begin = [-1] * len(letters), [0] * len(letters)
-        apart = self.apart
+        apart, known = self.apart, -1
         for end, (token, length) in self.automaton.iter(letters):
-            if last[end] < 0:
+            if end != known:
                 before = end - length
                 if before < 0 or (last[before] >= 0 and apart[last[before] << 32 | token]):
-                    last[end], begin[end] = token, before
+                    last[end], begin[end], known = token, before, end
         out, end = [], len(letters) - 1
         while end >= 0:
             out.append(last[end])
@@ -132,6 +135,10 @@ class BytePairs:
         out.reverse()
         return tuple(out)
 
+    def split(self, text: str) -> list[str]:
+        """The words of a text, white space included."""
+        return self.split_ascii(text) if text.isascii() else self.split_any(text)
+
     def encode(self, text: str) -> list[int]:
         """The ids of a text; the strings of special tokens become those tokens."""
         words = self.words
