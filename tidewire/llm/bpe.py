@@ -21,13 +21,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.llm.words import slices
+
 #: How the byte-level tokenizers split text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: The same for ASCII texts, which the plain expression module splits in half the time.
 ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 
 #: Encoded words and compared token pairs that a worker remembers at most before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -171,7 +173,7 @@ class BpeColumns:
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
             pairs = shared.value.prepare()
-            encoded = [np.array(pairs.encode(t or ""), np.int32) for t in texts.to_pylist()]
+            encoded = [np.array(pairs.encode(t or ""), np.int32) for part in slices(texts) for t in part.to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
             values = np.concatenate([np.empty(0, np.int32), *encoded])
             return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
