@@ -9,6 +9,7 @@ time linear in the word's length.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
 from itertools import chain
@@ -58,6 +59,16 @@ class _Remembering(dict):
         return value
 
 
+@functools.lru_cache(maxsize=1)
+def token_bytes(text: str) -> dict[int, bytes]:
+    """The bytes that each id stands for, which is all that decoding needs."""
+    parsed = json.loads(text)
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+    bytes_of = {c: b for b, c in byte_letters().items()}
+    plain = {i: bytes(bytes_of[c] for c in token) for token, i in parsed["model"]["vocab"].items() if token not in special}
+    return plain | {i: token.encode() for token, i in special.items()}
+
+
 class BytePairs:
     """A byte-level BPE vocabulary, read from the text of a tokenizer's JSON file."""
 
@@ -69,7 +80,7 @@ class BytePairs:
         return {"text": self.text, "ready": False}
 
     def prepare(self) -> BytePairs:
-        """Build the automaton and tables, once in each worker."""
+        """Build the automaton and tables."""
         if self.ready:
             return self
         parsed = json.loads(self.text)
@@ -92,9 +103,6 @@ class BytePairs:
         self.left_edges, self.right_edges = _Remembering(lambda t: self._edge(t, 1)), _Remembering(lambda t: self._edge(t, 2))
         self.apart = _Remembering(self._stay_apart)
         self.words = _Remembering(self._encode_word)
-        bytes_of = {c: b for b, c in letters.items()}
-        self.bytes = {i: bytes(bytes_of[c] for c in token) for token, i in ids.items() if token not in self.special}
-        self.bytes |= {i: token.encode() for token, i in self.special.items()}
         self.split_any, self.split_ascii = regex.compile(WORDS).findall, re.compile(ASCII_WORDS, re.ASCII).findall
         self.around = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split if self.special else None
         self.ready = True
@@ -153,7 +161,13 @@ class BytePairs:
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        return b"".join(map(token_bytes(self.text).__getitem__, ids)).decode("utf-8", "replace")
+
+
+@functools.lru_cache(maxsize=1)
+def prepared(text: str) -> BytePairs:
+    """The encoder of a vocabulary; a worker keeps one for all jobs, not one for each broadcast."""
+    return BytePairs(text).prepare()
 
 
 class BpeColumns:
@@ -172,7 +186,7 @@ class BpeColumns:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            pairs = shared.value.prepare()
+            pairs = prepared(shared.value.text)
             encoded = [np.array(pairs.encode(t or ""), np.int32) for part in slices(texts) for t in part.to_pylist()]
             offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
             values = np.concatenate([np.empty(0, np.int32), *encoded])
@@ -187,7 +201,7 @@ class BpeColumns:
 
         @F.arrow_udf("string")
         def text(ids: pa.Array) -> pa.Array:
-            pairs = shared.value.prepare()
+            pairs = shared.value
             lists = np.split(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[:-1]) if len(ids) else []
             return pa.array([pairs.decode(x.tolist()) for x in lists], pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
