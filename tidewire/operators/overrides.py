@@ -35,3 +35,18 @@ def compare_with_base(clean: DataFrame, base: str = BASE_SCENARIO) -> DataFrame:
     others = clean.filter(F.col("scenario") != base)
     return (others.join(b, key, "left")
             .select("scenario", *key, "override", "base", (F.col("override") - F.col("base")).alias("diff")))
+
+
+def propagation(clean: DataFrame) -> DataFrame:
+    """What each scenario's overrides do to the fifteen predictions of an article they touch.
+
+    A prediction is ``overridden``, ``rescored`` because any indicator has an
+    override at an earlier horizon, or ``kept``.
+    """
+    heads = F.array(*[F.struct(F.lit(i).alias("indicator"), F.lit(h).alias("horizon")) for i in INDICATORS for h in HORIZONS])
+    touched = clean.groupBy("scenario", "article_id").agg(
+        F.collect_set(F.concat_ws("_", "indicator", "horizon")).alias("own"), F.min("horizon").alias("first"))
+    state = (F.when(F.array_contains("own", F.concat_ws("_", "indicator", "horizon")), "overridden")
+             .when(F.col("horizon") > F.col("first"), "rescored").otherwise("kept"))
+    return (touched.select("*", F.inline(heads))
+            .select("scenario", "article_id", "indicator", "horizon", state.alias("state")))

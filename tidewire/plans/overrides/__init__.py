@@ -24,3 +24,8 @@ def clean_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_scenario_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's overrides beside the base case's, with the difference."""
     return ov.compare_with_base(cleaned(spark, data_dir, new_store(spark, "compare_scenario_overrides")))
+
+
+def chain_override_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which predictions each scenario overrides, which must be scored again and which must stay."""
+    return ov.propagation(cleaned(spark, data_dir, new_store(spark, "chain_override_propagation")))
