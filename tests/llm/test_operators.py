@@ -151,6 +151,21 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert [done[i] for i in range(5, 11)] == [*copies, None, ""]
 
 
+def test_prose_of_near_copies_stays_and_their_recurring_lines_go(spark):
+    notice = "Provided by the made up press of somewhere far away"
+    lines = [prose(60 + k, 40) for k in range(8)]
+    copies = []
+    for i in range(6):
+        changed = [" ".join([*line.split()[:20], "added", *line.split()[20:]]) if (k + i) % 3 == 0 else line for k, line in enumerate(lines)]
+        copies.append("\n".join(changed))
+    others = [prose(80 + i, 60) for i in range(3)]
+    # a text of little else than recurring lines loses them too
+    texts = [*copies, *others, "few words"]
+    rows = documents(spark, [f"{t}\n{notice}" for t in texts])
+    done = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(rows).collect()}
+    assert [done[i] for i in range(len(texts))] == texts
+
+
 def test_quality_learns_from_votes_and_labels(spark):
     good = [prose(1000 + i, 60) for i in range(600)]
     harmful = [prose(200 + i, 30) + " grumpf " + prose(400 + i, 30) for i in range(60)]

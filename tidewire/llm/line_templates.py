@@ -5,6 +5,11 @@ of words, then by their leading words, with words that hold digits generalised
 to ``<*>``. In each leaf the most frequent line becomes the template. A line
 belongs to it if at least half of its stretches of words are the same, so fields
 may vary anywhere; any other line is a template of its own.
+
+Copies of a text with small changes share their prose, which is no template. So
+texts that share most of their lines form a family, and a family counts once.
+There a line is known by its first and by its last words, as changes often
+spare one of them.
 """
 
 from __future__ import annotations
@@ -14,14 +19,15 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.llm.near_duplicates import components
 from tidewire.sources.store import TableStore
 
 LEADING_WORDS = 3
 STRETCHES = 8
 #: Shorter lines are never templates; they recur by chance.
 LEAST_WORDS = 5
-#: A text that consists of recurring lines to this part is a copy as a whole, and stays as it is.
-COPY_SHARE = 0.8
+#: Words at either end of a line by which families know it.
+END_WORDS = 5
 
 
 def _words(line: Column) -> Column:
@@ -33,14 +39,42 @@ def _stretch(words: Column, count: Column, k: int) -> Column:
     return F.hash(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")))
 
 
+def _families(lines: DataFrame, store: TableStore) -> DataFrame:
+    """text_hash and family of the texts that share most of their lines with others.
+
+    Each end of a line leads to the smallest and to the largest text that has it, so
+    comparisons grow with the number of lines and not of pairs of texts. These two
+    may have changes of their own, so what is found is then compared as a whole.
+    """
+    ends = lines.select("text_hash", "size", "length", F.explode(F.array("start", "end")).alias("end"))
+    common = ends.groupBy("end").agg(F.min("text_hash").alias("first"), F.max("text_hash").alias("last")).where("first < last").select("end")
+    ends = ends.join(store.write(common, "common"), "end").groupBy("text_hash", "end").agg(F.max("size").alias("size"), F.max("length").alias("length"))
+    placed, links = store.write(ends.withColumn("family", F.col("text_hash")), "ends"), None
+    for _ in range(2):
+        family = F.struct("family", "size")
+        hubs = placed.groupBy("end").agg(F.array(F.min(family), F.max(family)).alias("hubs"))
+        met = placed.join(hubs, "end").select("text_hash", "family", "size", "length", "end", F.explode("hubs").alias("hub")).where("family <> hub.family")
+        shared = met.groupBy("text_hash", "family", F.col("hub.family").alias("hub")).agg(F.sum("length").alias("length"), F.max(F.greatest("size", "hub.size")).alias("size"))
+        # both ends of a line count its length, so more than the size is more than half
+        found = store.write(shared.where("length > size").select(F.col("family").alias("a"), F.col("hub").alias("b")).distinct(), "links")
+        links = found if links is None else links.union(found)
+        families = components(links, store).select(F.col("node").alias("text_hash"), F.col("group_id").alias("family"))
+        placed = placed.drop("family").join(families, "text_hash", "left").withColumn("family", F.coalesce("family", "text_hash"))
+    return families
+
+
 def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
-    """For each text with lines to drop: its hash and a flag for every line."""
+    """For each text with lines to drop: its hash and a flag for every line up to the last of them."""
     store = TableStore.for_run(documents.sparkSession, f"lines-{uuid.uuid4().hex[:8]}")
-    texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    words = texts.select("text_hash", "at", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
+    split = F.split("text", "\n")
+    size = F.length(F.array_join(F.array_distinct(split), ""))
+    texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), size.alias("size"), F.posexplode(split).alias("at", "line"))
+    words = texts.select("text_hash", "size", "at", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
     leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)))
     stretches = F.array(*(_stretch(F.col("words"), F.col("n"), k) for k in range(STRETCHES)))
-    lines = store.write(words.select("text_hash", "at", "length", leaf.alias("leaf"), stretches.alias("stretches")), "lines")
+    start = F.xxhash64(F.lit(0), F.slice("words", 1, END_WORDS))
+    end = F.xxhash64(F.lit(1), F.slice("words", F.greatest(F.col("n") - END_WORDS + 1, F.lit(1)), END_WORDS))
+    lines = store.write(words.select("text_hash", "size", "at", "length", leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
 
     long_lines = lines.where(F.col("leaf").isNotNull())
     forms = long_lines.groupBy("leaf", "stretches").agg(F.count("*").alias("lines"))
@@ -49,28 +83,24 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     template = F.when(same * 2 >= STRETCHES, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
     # a leaf with fewer lines than texts wanted can't hold a recurring template
     placed = long_lines.join(templates.where(F.col("lines") >= least_texts).select("leaf", "template"), "leaf").select("text_hash", "at", template.alias("template"))
-    recurring = placed.select("template", "text_hash").distinct().groupBy("template").count().where(F.col("count") >= least_texts).select("template")
-    dropped = placed.join(recurring, "template", "left_semi").select("text_hash", "at").distinct().withColumn("drop", F.lit(True))
-
-    flagged = lines.select("text_hash", "at", "length").distinct().join(dropped, ["text_hash", "at"], "left").withColumn("drop", F.coalesce("drop", F.lit(False)))
-    marks = flagged.groupBy("text_hash").agg(
-        F.sort_array(F.collect_list(F.struct("at", "drop"))).alias("flags"),
-        F.sum(F.when(F.col("drop"), F.col("length")).otherwise(0)).alias("recurring"),
-        F.sum("length").alias("total"),
-        F.bool_or("drop").alias("any"),
-    )
-    return marks.where(F.col("any") & (F.col("recurring") < COPY_SHARE * F.col("total"))).select("text_hash", F.col("flags.drop").alias("flags"))
+    placed = store.write(placed.distinct(), "placed")
+    counted = placed.join(_families(lines, store), "text_hash", "left").select("template", F.coalesce("family", "text_hash").alias("family"))
+    recurring = counted.distinct().groupBy("template").count().where(F.col("count") >= least_texts).select("template")
+    dropped = placed.join(recurring, "template", "left_semi").groupBy("text_hash").agg(F.sort_array(F.collect_list("at")).alias("dropped"))
+    kept_before = lambda at, i: at - F.coalesce(F.get("dropped", i - 1), F.lit(-1)) - 1
+    flags = F.transform("dropped", lambda at, i: F.concat(F.array_repeat(F.lit(False), kept_before(at, i)), F.array(F.lit(True))))
+    return dropped.select("text_hash", F.flatten(flags).alias("flags"))
 
 
 def drop_recurring_lines(documents: DataFrame, least_texts: int = 3) -> DataFrame:
     """``documents`` with ``text`` freed of lines whose template occurs in ``least_texts`` or more different texts.
 
-    All rows and columns stay. Equal texts count once, and texts that recur
-    nearly whole aren't touched, so copies are left for deduplication. Null
+    All rows and columns stay. Equal texts count once, and so do texts that share
+    most of their lines, so the prose of copies is left for deduplication. Null
     and empty texts, blank lines and lines of under five words stay too.
     """
     columns = documents.columns
     marks = mark_lines(documents.select("text"), least_texts).select(F.col("text_hash").alias("_text_hash"), F.col("flags").alias("_flags"))
     joined = documents.withColumn("_text_hash", F.xxhash64("text")).join(marks, "_text_hash", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.get("_flags", at)), "\n")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.coalesce(F.get("_flags", at), F.lit(False))), "\n")
     return joined.withColumn("text", F.when(F.col("_flags").isNull(), F.col("text")).otherwise(kept)).select(*columns)
