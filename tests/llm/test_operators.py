@@ -166,6 +166,13 @@ def test_prose_of_near_copies_stays_and_their_recurring_lines_go(spark):
     assert [done[i] for i in range(len(texts))] == texts
 
 
+def test_short_lines_with_equal_beginnings_are_no_template(spark):
+    lines = ["I went to the cinema", "I went to his house", "I went to buy bread", "I went to see them"]
+    texts = [f"{prose(100 + i, 40)}\n{line}" for i, line in enumerate(lines)]
+    done = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert [done[i] for i in range(4)] == texts
+
+
 def test_quality_learns_from_votes_and_labels(spark):
     good = [prose(1000 + i, 60) for i in range(600)]
     harmful = [prose(200 + i, 30) + " grumpf " + prose(400 + i, 30) for i in range(60)]

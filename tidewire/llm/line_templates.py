@@ -3,8 +3,8 @@
 A tree of fixed depth sorts the lines as log parsers do: first by their number
 of words, then by their leading words, with words that hold digits generalised
 to ``<*>``. In each leaf the most frequent line becomes the template. A line
-belongs to it if at least half of its stretches of words are the same, so fields
-may vary anywhere; any other line is a template of its own.
+belongs to it if stretches with at least half of the words after the leading ones
+are the same, so fields may vary anywhere; any other line is a template of its own.
 
 Copies of a text with small changes share their prose, which is no template. So
 texts that share most of their lines form a family, and a family counts once.
@@ -34,9 +34,24 @@ def _words(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(line, r"\S*[0-9]\S*", "<*>")), r"\s+")
 
 
+def _bounds(count: Column, k: int) -> tuple[Column, Column]:
+    """Where stretch ``k`` of the words after the leading ones begins and ends. In short lines some are empty."""
+    rest = F.greatest(count - LEADING_WORDS, F.lit(0))
+    return F.floor(rest * k / STRETCHES).cast("int"), F.floor(rest * (k + 1) / STRETCHES).cast("int")
+
+
 def _stretch(words: Column, count: Column, k: int) -> Column:
-    start, end = F.floor(count * k / STRETCHES), F.floor(count * (k + 1) / STRETCHES)
-    return F.hash(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")))
+    start, end = _bounds(count, k)
+    return F.hash(F.slice(words, start + LEADING_WORDS + 1, end - start))
+
+
+def _same_words(count: Column) -> Column:
+    """How many words lie in stretches that are the same in the line and in the template."""
+    words = F.lit(0)
+    for k in range(STRETCHES):
+        start, end = _bounds(count, k)
+        words += F.when(F.get("stretches", F.lit(k)) == F.get("template", F.lit(k)), end - start).otherwise(0)
+    return words
 
 
 def _families(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -74,13 +89,12 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     stretches = F.array(*(_stretch(F.col("words"), F.col("n"), k) for k in range(STRETCHES)))
     start = F.xxhash64(F.lit(0), F.slice("words", 1, END_WORDS))
     end = F.xxhash64(F.lit(1), F.slice("words", F.greatest(F.col("n") - END_WORDS + 1, F.lit(1)), END_WORDS))
-    lines = store.write(words.select("text_hash", "size", "at", "length", leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
+    lines = store.write(words.select("text_hash", "size", "at", "length", "n", leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
 
     long_lines = lines.where(F.col("leaf").isNotNull())
     forms = long_lines.groupBy("leaf", "stretches").agg(F.count("*").alias("lines"))
     templates = forms.groupBy("leaf").agg(F.max_by("stretches", F.struct("lines", "stretches")).alias("template"), F.sum("lines").alias("lines"))
-    same = F.size(F.filter(F.zip_with("stretches", "template", lambda a, b: a == b), lambda x: x))
-    template = F.when(same * 2 >= STRETCHES, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
+    template = F.when(_same_words(F.col("n")) * 2 >= F.col("n") - LEADING_WORDS, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
     # a leaf with fewer lines than texts wanted can't hold a recurring template
     placed = long_lines.join(templates.where(F.col("lines") >= least_texts).select("leaf", "template"), "leaf").select("text_hash", "at", template.alias("template"))
     placed = store.write(placed.distinct(), "placed")
