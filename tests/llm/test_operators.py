@@ -173,6 +173,14 @@ def test_short_lines_with_equal_beginnings_are_no_template(spark):
     assert [done[i] for i in range(4)] == texts
 
 
+def test_short_lines_go_if_they_are_in_many_texts(spark):
+    unspaced = "版权所有未经许可不得转载本网站的任何内容"
+    texts = [prose(120 + i, 40) for i in range(9)]
+    rows = documents(spark, [f"{t}\n\nAll rights reserved.\n{unspaced}" + "\nRead more" * (i < 8) for i, t in enumerate(texts)])
+    done = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(rows).collect()}
+    assert [done[i] for i in range(9)] == [f"{t}\n" + "\nRead more" * (i < 8) for i, t in enumerate(texts)]
+
+
 def test_quality_learns_from_votes_and_labels(spark):
     good = [prose(1000 + i, 60) for i in range(600)]
     harmful = [prose(200 + i, 30) + " grumpf " + prose(400 + i, 30) for i in range(60)]

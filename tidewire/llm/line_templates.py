@@ -24,8 +24,12 @@ from tidewire.sources.store import TableStore
 
 LEADING_WORDS = 3
 STRETCHES = 8
-#: Shorter lines are never templates; they recur by chance.
+#: Shorter lines are templates only as they are, and in more texts, as they also recur by chance.
 LEAST_WORDS = 5
+#: How many times as many texts a short line must be in.
+SHORT_TIMES = 3
+#: Bytes that count as a word at least, for scripts without spaces.
+WORD_BYTES = 8
 #: Words at either end of a line by which families know it.
 END_WORDS = 5
 
@@ -54,6 +58,11 @@ def _same_words(count: Column) -> Column:
     return words
 
 
+def _texts_wanted(words: Column, least_texts: int) -> Column:
+    """In how many texts a line of so many words must be."""
+    return F.when(words < LEAST_WORDS, SHORT_TIMES * least_texts).otherwise(least_texts)
+
+
 def _families(lines: DataFrame, store: TableStore) -> DataFrame:
     """text_hash and family of the texts that share most of their lines with others.
 
@@ -84,22 +93,24 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     split = F.split("text", "\n")
     size = F.length(F.array_join(F.array_distinct(split), ""))
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), size.alias("size"), F.posexplode(split).alias("at", "line"))
-    words = texts.select("text_hash", "size", "at", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
-    leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)))
+    words = texts.select("text_hash", "size", "at", "line", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
+    whole = F.when(F.trim("line") != "", F.xxhash64(F.trim("line")))
+    leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))).otherwise(whole)
+    wanted = _texts_wanted(F.greatest("n", F.floor(F.octet_length("line") / WORD_BYTES)), least_texts)
     stretches = F.array(*(_stretch(F.col("words"), F.col("n"), k) for k in range(STRETCHES)))
     start = F.xxhash64(F.lit(0), F.slice("words", 1, END_WORDS))
     end = F.xxhash64(F.lit(1), F.slice("words", F.greatest(F.col("n") - END_WORDS + 1, F.lit(1)), END_WORDS))
-    lines = store.write(words.select("text_hash", "size", "at", "length", "n", leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
+    lines = store.write(words.select("text_hash", "size", "at", "length", "n", wanted.alias("wanted"), leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
 
-    long_lines = lines.where(F.col("leaf").isNotNull())
-    forms = long_lines.groupBy("leaf", "stretches").agg(F.count("*").alias("lines"))
+    filled = lines.where(F.col("leaf").isNotNull())
+    forms = filled.groupBy("leaf", "stretches").agg(F.count("*").alias("lines"))
     templates = forms.groupBy("leaf").agg(F.max_by("stretches", F.struct("lines", "stretches")).alias("template"), F.sum("lines").alias("lines"))
     template = F.when(_same_words(F.col("n")) * 2 >= F.col("n") - LEADING_WORDS, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
     # a leaf with fewer lines than texts wanted can't hold a recurring template
-    placed = long_lines.join(templates.where(F.col("lines") >= least_texts).select("leaf", "template"), "leaf").select("text_hash", "at", template.alias("template"))
+    placed = filled.join(templates.where(F.col("lines") >= least_texts).select("leaf", "template"), "leaf").select("text_hash", "at", "wanted", template.alias("template"))
     placed = store.write(placed.distinct(), "placed")
-    counted = placed.join(_families(lines, store), "text_hash", "left").select("template", F.coalesce("family", "text_hash").alias("family"))
-    recurring = counted.distinct().groupBy("template").count().where(F.col("count") >= least_texts).select("template")
+    counted = placed.join(_families(lines, store), "text_hash", "left").groupBy("template", F.coalesce("family", "text_hash").alias("family")).agg(F.max("wanted").alias("wanted"))
+    recurring = counted.groupBy("template").agg(F.count("*").alias("families"), F.max("wanted").alias("wanted")).where("families >= wanted").select("template")
     dropped = placed.join(recurring, "template", "left_semi").groupBy("text_hash").agg(F.sort_array(F.collect_list("at")).alias("dropped"))
     kept_before = lambda at, i: at - F.coalesce(F.get("dropped", i - 1), F.lit(-1)) - 1
     flags = F.transform("dropped", lambda at, i: F.concat(F.array_repeat(F.lit(False), kept_before(at, i)), F.array(F.lit(True))))
@@ -110,8 +121,9 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = 3) -> DataFram
     """``documents`` with ``text`` freed of lines whose template occurs in ``least_texts`` or more different texts.
 
     All rows and columns stay. Equal texts count once, and so do texts that share
-    most of their lines, so the prose of copies is left for deduplication. Null
-    and empty texts, blank lines and lines of under five words stay too.
+    most of their lines, so the prose of copies is left for deduplication. A line of
+    under five words must be the same in three times as many texts. Null and empty
+    texts and blank lines stay too.
     """
     columns = documents.columns
     marks = mark_lines(documents.select("text"), least_texts).select(F.col("text_hash").alias("_text_hash"), F.col("flags").alias("_flags"))
