@@ -181,6 +181,13 @@ def test_short_lines_go_if_they_are_in_many_texts(spark):
     assert [done[i] for i in range(9)] == [f"{t}\n" + "\nRead more" * (i < 8) for i, t in enumerate(texts)]
 
 
+def test_long_passages_go_if_they_are_in_two_texts(spark):
+    passage, shorter = prose(140, 55), prose(141, 20)
+    texts = [f"{prose(142 + i, 90)}\n{shorter}" for i in range(2)]
+    done = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, [f"{t}\n{passage}" for t in texts])).collect()}
+    assert [done[i] for i in range(2)] == texts
+
+
 def test_quality_learns_from_votes_and_labels(spark):
     good = [prose(1000 + i, 60) for i in range(600)]
     harmful = [prose(200 + i, 30) + " grumpf " + prose(400 + i, 30) for i in range(60)]

@@ -28,6 +28,8 @@ STRETCHES = 8
 LEAST_WORDS = 5
 #: How many times as many texts a short line must be in.
 SHORT_TIMES = 3
+#: Lines of so many words can't recur by chance, so two texts are enough.
+LONG_WORDS = 50
 #: Bytes that count as a word at least, for scripts without spaces.
 WORD_BYTES = 8
 #: Words at either end of a line by which families know it.
@@ -60,7 +62,7 @@ def _same_words(count: Column) -> Column:
 
 def _texts_wanted(words: Column, least_texts: int) -> Column:
     """In how many texts a line of so many words must be."""
-    return F.when(words < LEAST_WORDS, SHORT_TIMES * least_texts).otherwise(least_texts)
+    return F.when(words < LEAST_WORDS, SHORT_TIMES * least_texts).when(words >= LONG_WORDS, min(least_texts, 2)).otherwise(least_texts)
 
 
 def _families(lines: DataFrame, store: TableStore) -> DataFrame:
@@ -94,7 +96,7 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     size = F.length(F.array_join(F.array_distinct(split), ""))
     texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), size.alias("size"), F.posexplode(split).alias("at", "line"))
     words = texts.select("text_hash", "size", "at", "line", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
-    whole = F.when(F.trim("line") != "", F.xxhash64(F.trim("line")))
+    whole = F.when(F.col("line").rlike(r"\S"), F.xxhash64(F.trim("line")))
     leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))).otherwise(whole)
     wanted = _texts_wanted(F.greatest("n", F.floor(F.octet_length("line") / WORD_BYTES)), least_texts)
     stretches = F.array(*(_stretch(F.col("words"), F.col("n"), k) for k in range(STRETCHES)))
@@ -107,7 +109,7 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     templates = forms.groupBy("leaf").agg(F.max_by("stretches", F.struct("lines", "stretches")).alias("template"), F.sum("lines").alias("lines"))
     template = F.when(_same_words(F.col("n")) * 2 >= F.col("n") - LEADING_WORDS, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
     # a leaf with fewer lines than texts wanted can't hold a recurring template
-    placed = filled.join(templates.where(F.col("lines") >= least_texts).select("leaf", "template"), "leaf").select("text_hash", "at", "wanted", template.alias("template"))
+    placed = filled.join(templates.where(F.col("lines") >= min(least_texts, 2)).select("leaf", "template"), "leaf").select("text_hash", "at", "wanted", template.alias("template"))
     placed = store.write(placed.distinct(), "placed")
     counted = placed.join(_families(lines, store), "text_hash", "left").groupBy("template", F.coalesce("family", "text_hash").alias("family")).agg(F.max("wanted").alias("wanted"))
     recurring = counted.groupBy("template").agg(F.count("*").alias("families"), F.max("wanted").alias("wanted")).where("families >= wanted").select("template")
@@ -122,8 +124,8 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = 3) -> DataFram
 
     All rows and columns stay. Equal texts count once, and so do texts that share
     most of their lines, so the prose of copies is left for deduplication. A line of
-    under five words must be the same in three times as many texts. Null and empty
-    texts and blank lines stay too.
+    under five words must be the same in three times as many texts, and for one of 50
+    words or more two texts are enough. Null and empty texts and blank lines stay too.
     """
     columns = documents.columns
     marks = mark_lines(documents.select("text"), least_texts).select(F.col("text_hash").alias("_text_hash"), F.col("flags").alias("_flags"))
