@@ -92,9 +92,10 @@ def _families(lines: DataFrame, store: TableStore) -> DataFrame:
 def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     """For each text with lines to drop: its hash and a flag for every line up to the last of them."""
     store = TableStore.for_run(documents.sparkSession, f"lines-{uuid.uuid4().hex[:8]}")
-    split = F.split("text", "\n")
-    size = F.length(F.array_join(F.array_distinct(split), ""))
-    texts = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), size.alias("size"), F.posexplode(split).alias("at", "line"))
+    split = documents.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("split"))
+    # beside the generator, the size would be computed again for every line
+    sized = split.select("text_hash", F.length(F.array_join(F.array_distinct("split"), "")).alias("size"), "split")
+    texts = sized.select("text_hash", "size", F.posexplode("split").alias("at", "line"))
     words = texts.select("text_hash", "size", "at", "line", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
     whole = F.when(F.col("line").rlike(r"\S"), F.xxhash64(F.trim("line")))
     leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))).otherwise(whole)
