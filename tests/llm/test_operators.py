@@ -132,6 +132,17 @@ def test_sets_with_few_filled_segments_meet_by_deletion():
     assert less[0] & (set(exact[owner == 1].tolist()) | less[1])
 
 
+def test_small_set_in_one_lower_segment_meets_its_subset(spark):
+    for seed in range(20000):
+        text = prose(seed, 8)
+        shingles, firsts = near_duplicates.shingle_sets(pa.array([text]))
+        (_, own, _), (_, below, _) = near_duplicates._both_bands(shingles, firsts)
+        if len(shingles) == 4 and len(below) == 1 < len(own):
+            break
+    rows = near_duplicates.group_near_duplicates(documents(spark, [text, text.rsplit(" ", 1)[0]])).collect()
+    assert len(below) == 1 < len(own) and {r.component_id for r in rows} == {0}
+
+
 def test_leaks_are_found_and_nothing_else(spark):
     items = [(i, prose(900 + i, 20), prose(950 + i, 10)) for i in range(40)] + [(99, None, ""), (None, "x", "y")]
     table = spark.createDataFrame(items, "item_id long, question string, answer string")

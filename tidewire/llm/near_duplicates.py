@@ -468,7 +468,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n"), F.first("filled").alias("filled"), F.first("filled_below").alias("filled_below")
     )
     # a partner leaves all but a third of the set's size of its filled segments alike
-    enough = "coalesce(shared, 0) >= greatest(filled - n div 3, 1) or coalesce(shared_below, 0) >= greatest(filled_below - n div 3, 1) or filled <= n div 3"
+    enough = "coalesce(shared, 0) >= greatest(filled - n div 3, 1) or coalesce(shared_below, 0) >= greatest(filled_below - n div 3, 1) or filled <= n div 3 or (filled_below > 0 and filled_below <= n div 3)"
     left = store.write(sets.join(shared, "set_id", "left").where(enough).select("set_id", "text_hash"), "left")
 
     bloom = spark.sparkContext.broadcast(BlockedBloom(left, "text_hash", left.count()))
