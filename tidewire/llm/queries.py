@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.llm import bpe, decontaminate, hash_forest, language_model, line_templates, near_duplicates, quality, sharding
+from tidewire.llm import bpe, decontaminate, hash_forest, language_model, line_templates, near_duplicates, quality, resampling, sharding
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +78,9 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.BigramModel.fit(documents.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a twentieth of the documents, the likest to the benchmark texts most often."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return resampling.resample(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
