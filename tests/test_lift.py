@@ -33,14 +33,15 @@ def test_lift_is_null_without_large_moves(spark):
 
 def test_category_reactions_on_worked_rows(spark):
     from tidewire.operators.labels import category_reactions
-    labels = spark.createDataFrame([
-        (1, "SPX", 1, 2.0, 1.0, 2), (2, "SPX", 1, -0.5, 1.0, 0), (3, "SPX", 1, 1.5, 0.5, 2),
-        (4, "SPX", 1, 0.1, 1.0, 0)], "article_id bigint, indicator string, horizon int, move double, sigma double, label int")
-    tags = spark.createDataFrame([(1, "trade", True), (2, "trade", True), (3, "trade", False), (4, None, True)],
-                                 "article_id bigint, category string, escalation boolean")
-    got = {(r["category"], r["escalation"]): r for r in category_reactions(labels, tags).collect()}
+    day = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    moves = spark.createDataFrame([
+        (day[0], "SPX", 1, 2.0, 1.0, 2), (day[1], "SPX", 1, -0.5, 1.0, 0), (day[2], "SPX", 1, 1.5, 0.5, 2)],
+        "reaction date, indicator string, horizon int, move double, sigma double, label int")
+    counts = spark.createDataFrame([(day[0], "trade", True, 1), (day[1], "trade", True, 1), (day[2], "trade", False, 3)],
+                                   "reaction date, category string, escalation boolean, articles bigint")
+    got = {(r["category"], r["escalation"]): r for r in category_reactions(moves, counts).collect()}
     assert set(got) == {("trade", True), ("trade", False)}
     esc = got[("trade", True)]
     assert esc["events"] == 2 and abs(esc["mean_z"] - 0.75) < 1e-12
     assert esc["up_share"] == 0.5 and esc["extreme_share"] == 0.5
-    assert got[("trade", False)]["mean_z"] == 3.0 and got[("trade", False)]["extreme_share"] == 1.0
+    assert got[("trade", False)]["events"] == 3 and got[("trade", False)]["mean_z"] == 3.0 and got[("trade", False)]["extreme_share"] == 1.0

@@ -34,3 +34,8 @@ def mean_pool(vectors: Column, mask: Column) -> Column:
     sums = F.aggregate(kept, zeros, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double")))
     n = F.greatest(F.size(kept).cast("double"), F.lit(1e-9))
     return F.transform(sums, lambda s: s / n)
+
+
+def is_finite(col: str, width: int) -> Column:
+    """Whether an array column holds ``width`` numbers, none of them null, NaN or infinite."""
+    return F.coalesce((F.size(col) == width) & F.forall(col, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))), F.lit(False))

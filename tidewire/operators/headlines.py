@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.dates import parse_yyyymmdd
@@ -94,3 +94,28 @@ def split_commentary(headlines: DataFrame, phrases=COMMENTARY_PHRASES):
 def exclude_keywords(headlines: DataFrame, words=SENSITIVE_WORDS) -> DataFrame:
     """Drops titles holding a sensitive word as a whole word, ignoring case."""
     return headlines.filter(~has_whole_word(F.col("title"), words))
+
+
+def first_publishers(lines: DataFrame) -> DataFrame:
+    """Per outlet, how many of its titles it published first and how many it copied.
+
+    An article without a publication time appeared at some moment of its date. A title
+    is copied at an outlet if another one surely had it before any of this outlet's
+    articles with it can have appeared, so outlets that tie, or whose order can't be
+    known, are all first. Titles without any visible character and articles without
+    any date don't count.
+
+    Lines are reduced to one row per title and outlet first, so a title that fills a
+    large share of the crawl adds one row per outlet to the comparison.
+    """
+    day = parse_yyyymmdd(F.col("article_date")).cast("timestamp")
+    earliest = F.unix_micros(F.coalesce("published_at", day))
+    latest = F.coalesce(F.unix_micros("published_at"), F.unix_micros(day + F.expr("INTERVAL 1 DAY")) - 1)
+    seen = (lines.filter(F.col("title").rlike(r"[^\s\p{Z}]")).select("title", "source", earliest.alias("earliest"), latest.alias("latest"))
+            .filter(F.col("earliest").isNotNull())
+            .groupBy("title", "source").agg(F.min("earliest").alias("earliest"), F.min("latest").alias("latest")))
+    # the outlet that holds the minimum can't have appeared later than it
+    surely_out = F.min("latest").over(Window.partitionBy("title"))
+    marked = seen.select("source", (surely_out < F.col("earliest")).alias("copied"))
+    counted = marked.groupBy("source").agg(F.count("*").alias("titles"), F.count_if(~F.col("copied")).alias("first_titles"), F.count_if("copied").alias("copied_titles"))
+    return counted.withColumn("first_share", F.col("first_titles") / F.col("titles"))

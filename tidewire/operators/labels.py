@@ -86,19 +86,77 @@ def event_labels(articles: DataFrame, bars: DataFrame, info: DataFrame, calendar
             .select("article_id", "indicator", "horizon", "move", "sigma", F.col("label").cast("int")))
 
 
-def split_by_date(articles: DataFrame, bounds=SPLIT_BOUNDS) -> DataFrame:
+def split_of(date, bounds=SPLIT_BOUNDS):
+    """The split that a date falls in, null after the last."""
     split = None
     for name, end in bounds:
-        cond = F.col("date") < F.lit(end)
+        cond = date < F.lit(end)
         split = F.when(cond, name) if split is None else split.when(cond, name)
-    return articles.filter(F.col("date").isNotNull()).select("article_id", "date", split.alias("split"))
+    return split
 
 
-def class_distribution(labels: DataFrame, splits: DataFrame) -> DataFrame:
-    joined = labels.join(splits.filter(F.col("split").isNotNull()).select("article_id", "split"), "article_id")
-    counts = joined.groupBy("split", "indicator", "horizon", "label").agg(F.count("*").alias("rows"))
+def split_by_date(articles: DataFrame, bounds=SPLIT_BOUNDS) -> DataFrame:
+    return articles.filter(F.col("date").isNotNull()).select("article_id", "date", split_of(F.col("date"), bounds).alias("split"))
+
+
+def reaction_counts(articles: DataFrame, calendar: Calendar, *groups: str) -> DataFrame:
+    """How many articles of each date and group there are, with their reaction session.
+
+    Articles with the same reaction session share all fifteen labels. So statistics of
+    labels join this small table with ``session_moves`` and never expand an article
+    into a row for each label.
+    """
+    counts = articles.filter(F.col("date").isNotNull()).groupBy("date", *groups).agg(F.count("*").alias("articles"))
+    looked = calendar.lookup(counts, "date", "c_").withColumnRenamed("c_next_session", "reaction")
+    return looked.filter(F.col("reaction").isNotNull()).select("date", "reaction", *groups, "articles")
+
+
+def class_distribution(moves: DataFrame, counts: DataFrame) -> DataFrame:
+    """Label counts and shares per split, from the session moves and ``reaction_counts``."""
+    split = counts.withColumn("split", split_of(F.col("date"))).filter(F.col("split").isNotNull())
+    counted = split.join(F.broadcast(moves), "reaction").groupBy("split", "indicator", "horizon", "label").agg(F.sum("articles").alias("rows"))
     w = Window.partitionBy("split", "indicator", "horizon")
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(w))
+    return counted.withColumn("share", F.col("rows") / F.sum("rows").over(w))
+
+
+def always_neutral(distribution: DataFrame) -> DataFrame:
+    """How predicting class 0 everywhere scores on each head, from the label counts alone."""
+    neutral = F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("rows"))), F.lit(0))
+    heads = distribution.groupBy("indicator", "horizon").agg(
+        F.sum("rows").alias("rows"), neutral.alias("hits"), (F.count_if(F.col("label") != 0) + 1).alias("classes"))
+    accuracy = F.col("hits") / F.col("rows")
+    return heads.select("indicator", "horizon", "rows", accuracy.alias("accuracy"), accuracy.alias("directional"),
+                        (2 * F.col("hits") / (F.col("hits") + F.col("rows")) / F.col("classes")).alias("macro_f1"))
+
+
+def shock_transitions(moves: DataFrame, counts: DataFrame) -> DataFrame:
+    """How often each class of an indicator is followed by each class at the next horizon.
+
+    ``share`` is the share of a following class given the earlier one, ``base`` its share
+    whatever the earlier one, and ``lift`` how much likelier the earlier class makes it.
+    """
+    sessions = counts.groupBy("reaction").agg(F.sum("articles").alias("articles"))
+    side = lambda name: F.broadcast(moves.select(
+        "reaction", F.col("indicator").alias(f"{name}_indicator"), F.col("horizon").alias(f"{name}_horizon"), F.col("label").cast("int").alias(f"{name}_label")))
+    following = F.when(F.col("from_horizon") == HORIZONS[0], HORIZONS[1]).when(F.col("from_horizon") == HORIZONS[1], HORIZONS[2])
+    pairs = sessions.join(side("from"), "reaction").join(side("to"), "reaction").filter(F.col("to_horizon") == following)
+    heads = ["from_indicator", "from_horizon", "to_indicator"]
+    counted = pairs.groupBy(*heads, "from_label", "to_label").agg(F.sum("articles").alias("events"))
+    total = lambda *by: F.sum("events").over(Window.partitionBy(*heads, *by))
+    shares = counted.withColumn("share", F.col("events") / total("from_label")).withColumn("base", total("to_label") / total())
+    return shares.select("from_indicator", "from_horizon", "from_label", "to_indicator", "to_label", "events", "share", "base", (F.col("share") / F.col("base")).alias("lift"))
+
+
+def changed_labels(articles: DataFrame, before: DataFrame, after: DataFrame, calendar: Calendar) -> DataFrame:
+    """The event labels that differ between two states of the session moves.
+
+    The states are compared session by session, and only articles that react in a
+    session with a changed label are looked up.
+    """
+    old, new = (m.select("reaction", "indicator", "horizon", F.col("label").cast("int").alias(n)) for m, n in ((before, "old_label"), (after, "new_label")))
+    changed = old.join(new, ["reaction", "indicator", "horizon"], "full").filter(~F.col("old_label").eqNullSafe(F.col("new_label")))
+    return (event_reactions(articles, calendar).join(F.broadcast(changed), "reaction")
+            .select("article_id", "indicator", "horizon", "old_label", "new_label"))
 
 
 def neutral_share_flags(distribution: DataFrame, low: float = 0.55, high: float = 0.65) -> DataFrame:
@@ -134,19 +192,19 @@ def perturb_labels(labels: DataFrame, seed: int, p_true: float = 0.7, p_adjacent
     return labels.withColumn("noisy", F.when(keep < p_true, lab).otherwise(moved).cast("int"))
 
 
-def category_reactions(labels: DataFrame, clean_tags: DataFrame) -> DataFrame:
+def category_reactions(moves: DataFrame, counts: DataFrame) -> DataFrame:
     """How markets reacted to each kind of tagged event.
 
     Per category, escalation flag, indicator and horizon: the labelled events,
     their mean move in units of trailing volatility, and the shares that moved
-    up and that were extreme (beyond two deviations either way). The groups
-    are few and their sums combine map-side, so a category holding most events
-    costs one partial row per task.
+    up and that were extreme (beyond two deviations either way). ``counts`` are the
+    ``reaction_counts`` of tagged articles by category and escalation.
     """
-    tagged = clean_tags.filter(F.col("category").isNotNull()).select("article_id", "category", "escalation")
-    return (labels.join(tagged, "article_id")
+    n = F.col("articles")
+    mean = lambda value: F.sum(value * n) / F.sum(n)
+    return (counts.join(F.broadcast(moves), "reaction")
             .groupBy("category", "escalation", "indicator", "horizon")
-            .agg(F.count("*").alias("events"),
-                 F.avg(F.col("move") / F.col("sigma")).alias("mean_z"),
-                 F.avg((F.col("label") > 0).cast("double")).alias("up_share"),
-                 F.avg((F.abs(F.col("label")) == 2).cast("double")).alias("extreme_share")))
+            .agg(F.sum(n).alias("events"),
+                 mean(F.col("move") / F.col("sigma")).alias("mean_z"),
+                 mean((F.col("label") > 0).cast("double")).alias("up_share"),
+                 mean((F.abs(F.col("label")) == 2).cast("double")).alias("extreme_share")))

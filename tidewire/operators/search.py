@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewire.functions.text import tokens
+from tidewire.sources.store import NamedTables, TableStore
 
 # Ship this module's batch functions to executors by value, so tasks run them
 # without the package being installed on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+HASHED_ENCODER = "hashed"
 MAX_TOKENS = 32
 WIDTH = 32
 BM25_K1 = 1.2
@@ -51,8 +53,12 @@ def hashed_embedding(col: str) -> F.Column:
 
 
 def register_embed(spark) -> None:
-    """Exposes the hashed encoder to SQL as ``embed(text)``."""
+    """Exposes the hashed encoder to SQL as ``embed(text)``.
+
+    Its vectors can only be compared with vectors of the same encoder; for a saved
+    search table, ``open_search_table`` registers the table's own."""
     body = HASHED_EMBEDDING_SQL.format(col="text")
+    spark.sql("DROP TEMPORARY FUNCTION IF EXISTS embed")  # a supplied encoder can't be replaced in place
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION embed(text STRING) RETURNS ARRAY<FLOAT> RETURN {body}")
 
 
@@ -83,6 +89,29 @@ def register_supplied_embed(spark, make_predict_fn, batch_size: int = 1024, name
     spark.udf.register(name, supplied_encoder(make_predict_fn, batch_size).udf)
 
 
+def save_search_table(tables: NamedTables, name: str, rows: DataFrame, encoder: str) -> DataFrame:
+    """Saves search rows under ``name`` with the name of the encoder that made their vectors."""
+    return tables.write(rows, name, notes={"encoder": encoder})
+
+
+def open_search_table(tables: NamedTables, name: str, encoders: dict | None = None) -> DataFrame:
+    """Opens a saved search table and makes ``embed(text)`` in SQL its encoder.
+
+    The hashed encoder is built in. ``encoders`` maps the names of others to the
+    functions that load them (see ``supplied_encoder``). Without the table's encoder
+    ``embed`` is dropped, as vectors of another one would find arbitrary headlines.
+    """
+    spark, encoder = tables.spark, tables.latest(name) and tables.latest(name).notes.get("encoder")
+    table = tables.open(name)
+    if encoder == HASHED_ENCODER:
+        register_embed(spark)
+    elif encoder in (encoders or {}):
+        register_supplied_embed(spark, encoders[encoder])
+    else:
+        spark.sql("DROP TEMPORARY FUNCTION IF EXISTS embed")
+    return table
+
+
 def tokenize(headlines: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     all_tokens = tokens(F.col("title"))
     return headlines.select("title", F.slice(all_tokens, 1, max_tokens).alias("tokens"),
@@ -142,7 +171,7 @@ def _epoch_day(d) -> int:
 
 
 _CANDIDATES = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("id", T.LongType()),
-                            T.StructField("distance", T.DoubleType())])
+                            T.StructField("distance", T.DoubleType()), T.StructField("day", T.LongType())])
 
 
 def _squared_distances(q: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -186,20 +215,23 @@ class _RunningTopK:
         self.k = k
         self.dist = [np.empty(0, dtype=np.float64) for _ in range(n_queries)]
         self.ids = [np.empty(0, dtype=np.int64) for _ in range(n_queries)]
+        self.days = [np.empty(0, dtype=np.int64) for _ in range(n_queries)]
 
-    def offer(self, q: int, dist: np.ndarray, ids: np.ndarray) -> None:
+    def offer(self, q: int, dist: np.ndarray, ids: np.ndarray, days: np.ndarray) -> None:
         d = np.concatenate([self.dist[q], dist])
         i = np.concatenate([self.ids[q], ids])
         order = np.lexsort((i, d))[:self.k]
         self.dist[q], self.ids[q] = d[order], i[order]
+        self.days[q] = np.concatenate([self.days[q], days])[order]
 
     def frame(self, qids) -> pd.DataFrame:
         counts = [len(x) for x in self.ids]
         return pd.DataFrame({"query_id": np.repeat(np.asarray(qids, dtype=np.int64), counts),
-                             "id": np.concatenate(self.ids), "distance": np.concatenate(self.dist)})
+                             "id": np.concatenate(self.ids), "distance": np.concatenate(self.dist),
+                             "day": np.concatenate(self.days)})
 
 
-def _topk_mapper(qids, qvecs, qlimits, k):
+def _topk_mapper(qids, qvecs, qlimits, k, decimals=None):
     def run(batches):
         best = _RunningTopK(len(qids), k)
         for pdf in batches:
@@ -211,9 +243,11 @@ def _topk_mapper(qids, qvecs, qlimits, k):
             for s in range(0, len(qids), QUERY_BLOCK):
                 qb, lim = qvecs[s:s + QUERY_BLOCK], qlimits[s:s + QUERY_BLOCK]
                 dist = _squared_distances(qb, x)
+                if decimals is not None:
+                    dist = dist.round(decimals)
                 dist[days[None, :] >= lim[:, None]] = np.inf
                 for r, p in enumerate(_keep_top(dist, ids, k)):
-                    best.offer(s + r, dist[r, p], ids[p])
+                    best.offer(s + r, dist[r, p], ids[p], days[p])
         out = best.frame(qids)
         if len(out):
             yield out
@@ -237,36 +271,48 @@ def query_batches(queries: DataFrame, size: int = QUERY_BATCH):
         yield batch
 
 
-def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None,
-                query_batch: int = QUERY_BATCH) -> DataFrame:
-    """Exact k nearest rows per query by squared distance; ties go to the smaller id.
+def nearest_rows(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None,
+                 query_batch: int = QUERY_BATCH, decimals: int | None = None, store: TableStore | None = None) -> DataFrame:
+    """Exact k nearest rows per query by squared distance, with each row's ``date``;
+    ties go to the smaller id.
 
     The query vectors, taken in passes of at most ``query_batch``, are shipped
     to every task; each task scans its share of the table in Arrow batches,
     computes a distance block per query block and keeps one running top k per
     query. One small window then merges the per-task candidates. With
     ``before_col``, only rows dated strictly before the query's date (if it
-    has one) are ranked.
+    has one) are ranked. With ``decimals``, distances are rounded before they
+    are compared. With a ``store``, the result of each pass is stored before the
+    next queries are read, so the driver holds one pass of query vectors however
+    many there are; without one, all passes stay in the plan until it runs.
     """
     spark = table.sparkSession
     qcols = ["query_id", "vector"] + ([before_col] if before_col else [])
     rows = table.select("id", "vector", F.datediff(F.to_date("date"), F.lit("1970-01-01")).alias("_day"))
+    w = Window.partitionBy("query_id").orderBy("distance", "id")
     parts = []
-    for chunk in query_batches(queries.select(*qcols), query_batch):
+    for i, chunk in enumerate(query_batches(queries.select(*qcols), query_batch)):
         qids = [int(r["query_id"]) for r in chunk]
         qvecs = np.array([list(r["vector"]) for r in chunk], dtype=np.float64)
         big = np.iinfo(np.int64).max
         qlimits = np.array([(_epoch_day(r[before_col]) if before_col and r[before_col] is not None else big)
                             for r in chunk], dtype=np.int64)
-        parts.append(rows.mapInPandas(_topk_mapper(qids, qvecs, qlimits, k), _CANDIDATES))
+        found = rows.mapInPandas(_topk_mapper(qids, qvecs, qlimits, k, decimals), _CANDIDATES)
+        ranked = (found.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                  .select("query_id", "rank", "id", "distance", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("date")))
+        parts.append(store.write(ranked, f"nearest_{i}") if store is not None else ranked)
     if not parts:
-        return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double")
-    cands = parts[0]
+        return spark.createDataFrame([], "query_id bigint, rank int, id bigint, distance double, date date")
+    out = parts[0]
     for p in parts[1:]:
-        cands = cands.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy("distance", "id")
-    return (cands.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "distance"))
+        out = out.unionByName(p)
+    return out
+
+
+def vector_topk(table: DataFrame, queries: DataFrame, k: int = 5, before_col: str | None = None,
+                query_batch: int = QUERY_BATCH, store: TableStore | None = None) -> DataFrame:
+    """``nearest_rows`` without the dates."""
+    return nearest_rows(table, queries, k, before_col, query_batch, store=store).drop("date")
 
 
 def reciprocal_rank_fusion(*rankings: DataFrame, k: int = 10, constant: int = RRF_CONSTANT) -> DataFrame:
@@ -359,7 +405,7 @@ class IvfIndex:
                         qs = visiting[s:s + QUERY_BLOCK]
                         dist = _squared_distances(qvecs[qs], x)
                         for r, p in enumerate(_keep_top(dist, ids, k)):
-                            best.offer(int(qs[r]), dist[r, p], ids[p])
+                            best.offer(int(qs[r]), dist[r, p], ids[p], ids[p])
             out = best.frame(qids)
             if len(out):
                 yield out

@@ -16,7 +16,16 @@ def latest_bars(deliveries: DataFrame) -> DataFrame:
     Deliveries equal in series, date and load time are copies, so the winner is
     well defined; a winner with a missing close is kept as delivered.
     """
-    win = F.max_by(F.struct(*BAR_VALUES), F.col("loaded_at"))
+    return _one_delivery(deliveries, F.max_by)
+
+
+def earliest_bars(deliveries: DataFrame) -> DataFrame:
+    """One row per (series, bar_date) as first delivered, before any revision."""
+    return _one_delivery(deliveries, F.min_by)
+
+
+def _one_delivery(deliveries: DataFrame, pick) -> DataFrame:
+    win = pick(F.struct(*BAR_VALUES), F.col("loaded_at"))
     return (deliveries.groupBy("series", "bar_date").agg(win.alias("_w"))
             .select("series", "bar_date", *[F.col("_w")[c].alias(c) for c in BAR_VALUES]))
 

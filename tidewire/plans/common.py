@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import headlines as hl
 from tidewire.operators import targets as tg
 from tidewire.operators.calendar import Calendar, sessions
-from tidewire.sources.store import TableStore
+from tidewire.sources.store import NamedTables, TableStore, shared_root
 from tidewire.sources.tables import read_table
 
 
@@ -57,6 +59,13 @@ def new_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore.for_run(spark, job)
 
 
+def saved(spark: SparkSession, data_dir: str, location: str | None = None) -> NamedTables:
+    """The tables and models that jobs keep for each other: at ``location``, or in the
+    shared folder under a name derived from that of the data folder."""
+    own = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return NamedTables(spark, location or f"{shared_root(spark)}/tidewire/saved/{own}")
+
+
 def cols(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[F.col(n) for n in names])
 

@@ -109,3 +109,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     both = (kept.withColumn("grp", F.lit("kept"))
             .unionByName(removed.withColumn("grp", F.lit("removed"))))
     return sample_per_group(both, "grp", REVIEW_SIZE, SAMPLE_SEED, ["title"]).select("grp", "title", "date")
+
+
+def source_first_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outlet, the titles it published first and those another outlet had published before."""
+    return hl.first_publishers(read_table(spark, data_dir, "news_articles"))

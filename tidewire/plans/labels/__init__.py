@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import labels as lb
-from tidewire.operators import metrics as mt
+from tidewire.operators import targets as tg
 from tidewire.plans import common
 from tidewire.plans.common import new_store
 from tidewire.sources.tables import read_table
@@ -21,6 +21,18 @@ def event_labels(spark: SparkSession, data_dir: str, store) -> DataFrame:
     return store.write(labels, "event_labels")
 
 
+def session_moves(spark: SparkSession, data_dir: str, store):
+    """(calendar, moves): each indicator's moves and classes after every session."""
+    cal, bars = common.calendar(spark, data_dir, store)
+    return cal, store.write(lb.session_moves(bars, read_table(spark, data_dir, "series_info"), cal), "session_moves")
+
+
+def distribution(spark: SparkSession, data_dir: str, store) -> DataFrame:
+    cal, moves = session_moves(spark, data_dir, store)
+    counts = lb.reaction_counts(common.article_dates(spark, data_dir), cal)
+    return store.write(lb.class_distribution(moves, counts), "class_distribution")
+
+
 def splits(spark: SparkSession, data_dir: str, store) -> DataFrame:
     return store.write(lb.split_by_date(common.stored_articles(spark, data_dir, store)), "splits")
 
@@ -42,8 +54,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     Heads whose neutral share lies outside 55-65% are written as flags.
     """
     store = new_store(spark, "class_distribution")
-    dist = lb.class_distribution(event_labels(spark, data_dir, store), splits(spark, data_dir, store))
-    dist = store.write(dist, "class_distribution")
+    dist = distribution(spark, data_dir, store)
     store.write(lb.neutral_share_flags(dist), "neutral_share_flags")
     return dist
 
@@ -63,15 +74,7 @@ def perturb_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neutral_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The always-neutral predictor on the test split: accuracy, macro F1, directional accuracy."""
-    store = new_store(spark, "neutral_baseline")
-    labels = event_labels(spark, data_dir, store)
-    test = splits(spark, data_dir, store).filter(F.col("split") == "test").select("article_id")
-    scored = labels.join(test, "article_id").withColumn("predicted", F.lit(0))
-    by = ["indicator", "horizon"]
-    rows = scored.groupBy(*by).agg(F.count("*").alias("rows"))
-    return (rows.join(mt.accuracy(scored, by), by).join(mt.directional_accuracy(scored, by), by)
-            .join(mt.macro_f1(scored, by), by)
-            .select("indicator", "horizon", "rows", "accuracy", "directional", "macro_f1"))
+    return lb.always_neutral(distribution(spark, data_dir, new_store(spark, "neutral_baseline")).filter(F.col("split") == "test"))
 
 
 def category_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +82,22 @@ def category_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     1, 5 and 15 sessions, in units of its trailing volatility."""
     from tidewire.plans.tags import clean_tags
     store = new_store(spark, "category_reactions")
-    return lb.category_reactions(event_labels(spark, data_dir, store), clean_tags(spark, data_dir, store))
+    cal, moves = session_moves(spark, data_dir, store)
+    tags = clean_tags(spark, data_dir, store).filter(F.col("category").isNotNull()).select("article_id", "category", "escalation")
+    tagged = common.article_dates(spark, data_dir).join(tags, "article_id")
+    return lb.category_reactions(moves, lb.reaction_counts(tagged, cal, "category", "escalation"))
+
+
+def shock_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an indicator's class at one horizon is followed by each indicator's class at the next."""
+    cal, moves = session_moves(spark, data_dir, new_store(spark, "shock_transitions"))
+    return lb.shock_transitions(moves, lb.reaction_counts(common.article_dates(spark, data_dir), cal))
+
+
+def labels_changed_by_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event labels from the first deliveries of all bars beside those from the latest, where they differ."""
+    store = new_store(spark, "labels_changed_by_revisions")
+    cal, after = session_moves(spark, data_dir, store)
+    first = store.write(tg.earliest_bars(read_table(spark, data_dir, "market_bars")), "first_bars")
+    before = lb.session_moves(first, read_table(spark, data_dir, "series_info"), cal)
+    return lb.changed_labels(common.article_dates(spark, data_dir), before, after, cal)
