@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("news_articles", "article_tags", "review_labels", "article_vectors", "chain_overrides",
+TABLES = ("news_articles", "article_tags", "review_labels", "article_vectors", "article_sentiment", "chain_overrides",
           "market_bars", "series_info", "scenario_queries")
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewire.operators import chain as ch
 from tidewire.operators import models as md
+from tidewire.operators.dataset import long_labels
 from tidewire.plans.review import classify_with_reviews
-from tidewire.sources.store import TableStore
+from tidewire.sources.store import NamedTables, TableStore
 
 D = dt.date
 WORDS = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot", "golf", "hotel", "india", "juliet"]
@@ -35,10 +36,9 @@ def test_headline_classifier_beats_majority_and_reloads(spark, tmp_path):
     majority = val.groupBy("label").count().agg(F.max("count")).first()[0] / val.count()
     assert acc > majority
     catalog = spark.createDataFrame([(f"c{i}", i, i) for i in range(4)], "class_name string, label bigint, bin int")
-    path = str(tmp_path / "clf")
-    md.save_classifier(model, catalog, path)
+    md.save_classifier(NamedTables(spark, str(tmp_path)), "clf", model, catalog)
     first = md.score_headlines(model, catalog, pairs).orderBy("title").collect()
-    again_model, again_catalog = md.load_classifier(spark, path)
+    again_model, again_catalog = md.load_classifier(NamedTables(spark.newSession(), str(tmp_path)), "clf")
     second = md.score_headlines(again_model, again_catalog, pairs).orderBy("title").collect()
     assert first == second
     assert all(len(r["probs"]) == 4 and abs(sum(r["probs"]) - 1) < 1e-6 for r in first)
@@ -98,7 +98,6 @@ def planted_chain(spark, n=400, seed=4):
 def test_override_changes_later_stages_only(spark):
     data = planted_chain(spark)
     cfg = ch.ChainConfig(p_true=1.0, reg=0.0, max_iter=100)
-    from tidewire.operators.dataset import long_labels
     model = ch.fit_chain(data, long_labels(data), cfg)
     one = data.filter("article_id = 0").withColumn("scenario", F.lit("s"))
     base = {(r["indicator"], r["horizon"]): r for r in ch.score_chain(model, one, None, "scenario").collect()}
@@ -115,7 +114,6 @@ def test_override_changes_later_stages_only(spark):
 
 def test_head_without_training_rows_predicts_neutral(spark):
     data = planted_chain(spark, n=120)
-    from tidewire.operators.dataset import long_labels
     labels = long_labels(data).filter(~((F.col("indicator") == "WTI") & (F.col("horizon") == 5)))
     cfg = ch.ChainConfig(p_true=1.0, reg=0.0, max_iter=20)
     model = ch.fit_chain(data, labels, cfg)
@@ -125,3 +123,49 @@ def test_head_without_training_rows_predicts_neutral(spark):
     assert len(wti5) == 10
     assert all(r["predicted"] == 0 and r["probs"] == [0.2] * 5 for r in wti5)
     assert scored.count() == 10 * 15
+
+
+def test_saved_chain_scores_the_same_and_keeps_its_configuration(spark, tmp_path):
+    data = planted_chain(spark, n=150)
+    labels = long_labels(data).filter("NOT (indicator = 'DXY' AND horizon = 15)")
+    model = ch.fit_chain(data, labels, ch.ChainConfig(p_true=0.9, max_iter=5))
+    for _ in range(2):
+        ch.save_chain(NamedTables(spark, str(tmp_path)), "chain", model)
+    tables = NamedTables(spark.newSession(), str(tmp_path))
+    again = ch.load_chain(tables, "chain")
+    assert tables.latest("chain").version == 2 and again.config == model.config and again.stages[15]["DXY"] is None
+    key = ["article_id", "horizon", "indicator"]
+    assert ch.score_chain(model, data).orderBy(key).collect() == ch.score_chain(again, data).orderBy(key).collect()
+
+
+def test_compared_scenarios_match_scoring_each_alone(spark, tmp_path):
+    data = planted_chain(spark, n=300).filter("article_id < 290")
+    model = ch.fit_chain(data, long_labels(data), ch.ChainConfig(p_true=1.0, reg=0.0, max_iter=40))
+    rows = [("a", 1, "SPX", 1, 2), ("a", 1, "VIX", 5, -2), ("a", 2, "SPX", 15, 1), ("b", 1, "SPX", 1, 2), ("base case", 1, "SPX", 1, -1),
+            ("base case", 7, "SPX", 1, 0), ("b", 3, "WTI", 1, 1), ("b", 299, "WTI", 1, 1)]
+    overrides = spark.createDataFrame(rows, "scenario string, article_id bigint, indicator string, horizon int, override int")
+    got = ch.compare_scenarios(model, data, overrides, TableStore(str(tmp_path))).collect()
+    pairs = {("a", 1), ("a", 2), ("b", 1), ("b", 3)}
+    assert {(r.scenario, r.article_id) for r in got} == pairs and len(got) == 15 * len(pairs)
+
+    cases = spark.createDataFrame([*pairs, *{("base case", a) for _, a in pairs}], "scenario string, article_id bigint")
+    alone = ch.score_chain(model, data.join(cases, "article_id"), overrides, "scenario").collect()
+    effective = {(r.scenario, r.article_id, r.indicator, r.horizon): r.effective for r in alone}
+    own = {r[:4] for r in rows}
+    for r in got:
+        key = (r.article_id, r.indicator, r.horizon)
+        assert r.scenario_class == effective[r.scenario, *key] and r.base_class == effective["base case", *key]
+        assert r.diff == r.scenario_class - r.base_class and r.overridden == ((r.scenario, *key) in own)
+
+
+def test_scenarios_stand_on_the_session_before_their_date(spark):
+    from tidewire.operators.calendar import Calendar
+    from tidewire.operators.dataset import scenario_events
+    from tidewire.operators.market import STATE_FEATURES
+
+    cal = Calendar.from_sessions(spark.createDataFrame([(D(2024, 1, d),) for d in (2, 3, 5)], "session date"))
+    state = spark.createDataFrame([(D(2024, 1, d), *[float(d)] * len(STATE_FEATURES)) for d in (3, 5)], ", ".join(["date date", *(f"{f} double" for f in STATE_FEATURES)]))
+    good = [0.5] * 32
+    rows = [(1, D(2024, 1, 5), good), (2, None, good), (3, D(2024, 1, 2), good), (4, None, good[1:]), (5, None, [float("inf"), *good[1:]]), (6, D(2030, 1, 1), good), (7, D(2024, 1, 3), good)]
+    got = {r.query_id: (r.state_date.day, r.state[0]) for r in scenario_events(spark.createDataFrame(rows, "query_id bigint, as_of date, vector array<float>"), cal, state).collect()}
+    assert got == {1: (3, 3.0), 2: (5, 5.0), 6: (5, 5.0), 7: (2, 0.0)}

@@ -20,10 +20,10 @@ def test_worked_search_case(spark):
     vec = sr.vector_topk(table, q, 3)
     assert [(r["id"], r["distance"]) for r in vec.orderBy("rank").collect()] == [(0, 1.0), (1, 1.0), (2, 25.0)]
     index, stats = sr.text_index(table)
-    text = sr.bm25(index, stats.first(), q, 3).orderBy("rank").collect()
+    text = sr.bm25(table, index, stats.first(), q, 3).orderBy("rank").collect()
     assert [r["id"] for r in text] == [2, 0]
     assert abs(text[0]["score"] - 0.673308) < 1e-6 and abs(text[1]["score"] - 0.420817) < 1e-6
-    fused = sr.reciprocal_rank_fusion(vec, sr.bm25(index, stats.first(), q, 3), k=3).orderBy("rank").collect()
+    fused = sr.reciprocal_rank_fusion(vec, sr.bm25(table, index, stats.first(), q, 3), k=3).orderBy("rank").collect()
     assert [r["id"] for r in fused] == [0, 2, 1]
     assert abs(fused[0]["fused"] - 0.032522) < 1e-6 and abs(fused[2]["fused"] - 0.016129) < 1e-6
 
@@ -148,3 +148,23 @@ def test_supplied_encoder_runs_in_batches_and_from_sql(spark):
     assert got == {"oil": [3.0, 2.0], None: None, "rates rise": [10.0, 4.0], "": [0.0, 0.0], "gold": [4.0, 1.0]}
     sr.register_supplied_embed(spark, make_predict_fn, name="embed_supplied")
     assert spark.sql("SELECT embed_supplied('oil') AS v").first()["v"] == [3.0, 2.0]
+
+
+def test_bm25_sends_k_rows_per_task_and_breaks_exact_ties_by_id(spark):
+    words = ["oil", "rates", "storm", "bank", "vote"]
+    rows = [(i, "2024-01-01", " ".join(words[j] for j in range(5) if i >> j & 1), [0.0]) for i in range(1, 32)] * 4
+    rows = [(n, d, h, v) for n, (_, d, h, v) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "id bigint, date string, headline string, vector array<float>").repartition(5)
+    index, stats = sr.text_index(table)
+    queries = spark.createDataFrame([(1, "Vote bank storm rates oil"), (2, "oil oil"), (3, "nothing"), (4, None), (5, "storm vote")], "query_id bigint, query_text string")
+    whole = sr.bm25(table, index, stats.first(), queries, 7).orderBy("query_id", "rank").collect()
+    passes = sr.bm25(table.repartition(1), index, stats.first(), queries, 7, query_batch=1).orderBy("query_id", "rank").collect()
+    assert whole == passes and {r.query_id for r in whole} == {1, 2, 5}
+    n, mean = len(rows), sum(len(r[2].split()) for r in rows) / len(rows)
+    for query, asked in ((1, words), (2, ["oil"]), (5, ["storm", "vote"])):
+        df = {t: sum(t in r[2].split() for r in rows) for t in asked}
+        score = lambda own: sum(np.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5)) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * len(own) / mean)) for t in asked if t in own)
+        best = sorted((-round(score(r[2].split()), 9), r[0]) for r in rows)[:7]
+        assert [(r.id, round(r.score, 9)) for r in whole if r.query_id == query] == [(i, -s) for s, i in best]
+    plan = sr.bm25(table, index, stats.first(), queries, 7)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "MapInArrow" in plan

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewire.functions.vectors import is_finite
+from tidewire.operators.calendar import Calendar
 from tidewire.operators.labels import HORIZONS
 from tidewire.operators.market import STATE_FEATURES
 from tidewire.operators.overrides import INDICATORS
@@ -18,19 +20,29 @@ def _zeros(n: int):
     return F.array_repeat(F.lit(0.0), n)
 
 
-def assemble(articles: DataFrame, labels: DataFrame, vectors: DataFrame, tag_bits: DataFrame,
+def state_vectors(state: DataFrame) -> DataFrame:
+    """The market state of each ``date`` as one array, with zeros for missing features."""
+    return state.select("date", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in STATE_FEATURES]).alias("state"))
+
+
+def session_labels(moves: DataFrame) -> DataFrame:
+    """The fifteen labels of each reaction session in one row."""
+    return (moves.withColumn("head", F.concat_ws("_", "indicator", "horizon"))
+            .groupBy("reaction").pivot("head", HEADS).agg(F.first("label").cast("int")))
+
+
+def assemble(articles: DataFrame, reactions: DataFrame, moves: DataFrame, vectors: DataFrame, tag_bits: DataFrame,
              close_dates: DataFrame, state: DataFrame, splits: DataFrame) -> DataFrame:
     """One row per labelled event.
 
-    The market state (one row per session) is broadcast and joined on the
-    close known at publication, so no event sees a later close. Missing
-    vectors, tags or state features become zeros.
+    Events take their labels from their reaction session and their market state from
+    the close known at publication, so no event sees a later close. Both tables have
+    one row per session and are broadcast. Missing vectors, tags or state features
+    become zeros.
     """
-    wide = (labels.withColumn("head", F.concat_ws("_", "indicator", "horizon"))
-            .groupBy("article_id").pivot("head", HEADS).agg(F.first("label")))
-    state_vec = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in STATE_FEATURES])
-    st = state.select(F.col("date").alias("close_date"), state_vec.alias("state"))
-    ev = (articles.select("article_id", "date", "title").join(wide, "article_id")
+    st = state_vectors(state).withColumnRenamed("date", "close_date")
+    labelled = reactions.select("article_id", "reaction").join(F.broadcast(session_labels(moves)), "reaction")
+    ev = (articles.select("article_id", "date", "title").join(labelled, "article_id")
           .join(splits.select("article_id", "split"), "article_id", "left")
           .join(vectors.select("article_id", F.col("vector").cast("array<double>").alias("embedding")),
                 "article_id", "left")
@@ -45,6 +57,23 @@ def assemble(articles: DataFrame, labels: DataFrame, vectors: DataFrame, tag_bit
         *HEADS)
 
 
+def scenario_events(queries: DataFrame, calendar: Calendar, state: DataFrame) -> DataFrame:
+    """Described scenarios as untagged events on the market state known before them.
+
+    ``state_date`` is the latest session before the scenario's ``as_of`` date, or the
+    last session if it has none. Queries without a finite vector of full width, and
+    those dated before all sessions, are left out.
+    """
+    asked = queries.filter(is_finite("vector", EMBED_WIDTH))
+    dated = calendar.lookup(asked, "as_of", "c_")
+    last = F.when(F.col("as_of").isNull(), F.lit(calendar.last)).otherwise(F.col("c_prev_session"))
+    on = dated.withColumn("state_date", last).filter(F.col("state_date").isNotNull())
+    known = state_vectors(state).withColumnRenamed("date", "state_date")
+    return on.join(F.broadcast(known), "state_date", "left").select(
+        "query_id", "state_date", F.col("vector").cast("array<double>").alias("embedding"), _zeros(TAG_WIDTH).alias("tags"),
+        F.coalesce("state", _zeros(len(STATE_FEATURES))).alias("state"))
+
+
 def long_labels(dataset: DataFrame) -> DataFrame:
     """The dataset's fifteen label columns as (article_id, indicator, horizon, label) rows."""
     stack = F.array(*[F.struct(F.lit(i).alias("indicator"), F.lit(h).alias("horizon"),

@@ -27,13 +27,14 @@ def directional_accuracy(scored: DataFrame, by=()) -> DataFrame:
     return scored.groupBy(*by).agg(F.avg(same.cast("double")).alias("directional"))
 
 
-def macro_f1(scored: DataFrame, by=()) -> DataFrame:
+def macro_f1(scored: DataFrame, by=(), weight: str | None = None) -> DataFrame:
     """Mean over classes seen in truth or prediction of 2tp / (2tp + fp + fn).
 
     2tp + fp + fn equals the class's label count plus its prediction count,
-    so per-class counts from one confusion table are enough.
+    so per-class counts from one confusion table are enough. ``weight`` names a
+    column that says how many events a row stands for.
     """
-    conf = scored.groupBy(*by, "label", "predicted").agg(F.count("*").alias("n"))
+    conf = scored.groupBy(*by, "label", "predicted").agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     roles = conf.select(*by, F.explode(F.array(
         F.struct(F.col("label").alias("c"), F.col("n").alias("lc"), F.lit(0).cast("bigint").alias("pc"),
                  F.when(F.col("label") == F.col("predicted"), F.col("n")).otherwise(F.lit(0)).alias("tp")),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.functions.text import TOKEN_PATTERN
+from tidewire.sources.store import NamedTables
 
 HASH_FEATURES = 1 << 16
 # Titles without any tendency that are added to each word's counts.
@@ -43,14 +44,18 @@ def loss_history(model: PipelineModel, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
 
 
-def save_classifier(model: PipelineModel, catalog: DataFrame, path: str) -> None:
-    """Saves the pipeline and its class catalog side by side under ``path``."""
-    model.write().save(f"{path}/pipeline")
-    catalog.select("class_name", "label", "bin").write.parquet(f"{path}/catalog")
+def save_classifier(tables: NamedTables, name: str, model: PipelineModel, catalog: DataFrame) -> None:
+    """Saves the pipeline with its class catalog, in place of an earlier classifier of that name."""
+    folder = tables.new_folder(name)
+    model.write().save(f"{folder}/pipeline")
+    catalog.select("class_name", "label", "bin").write.parquet(f"{folder}/catalog")
+    tables.publish(name, folder)
 
 
-def load_classifier(spark: SparkSession, path: str):
-    return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/catalog")
+def load_classifier(tables: NamedTables, name: str) -> tuple[PipelineModel, DataFrame]:
+    """The classifier saved most recently under ``name`` and its class catalog."""
+    folder = tables.folder(name)
+    return PipelineModel.load(f"{folder}/pipeline"), tables.spark.read.parquet(f"{folder}/catalog")
 
 
 def score_headlines(model: PipelineModel, catalog: DataFrame, headlines: DataFrame) -> DataFrame:

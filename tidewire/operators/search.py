@@ -7,6 +7,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ RRF_CONSTANT = 60
 QUERY_BATCH = 4096
 # Queries compared at once inside a task, which bounds the distance block held in memory.
 QUERY_BLOCK = 256
+# Pairs of a query and a headline that BM25 scores at once inside a task.
+SCORED_PAIRS = 1 << 20
 # Lists of the inverted-file index, whatever the size of the table.
 IVF_LISTS = 64
 
@@ -146,24 +150,79 @@ def text_index(search_table: DataFrame):
     return index, stats
 
 
-def bm25(index: DataFrame, stats_row, queries: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k headlines per query text by BM25 over the term index."""
-    n, avgdl = float(stats_row["n_docs"]), float(stats_row["avg_len"] or 0.0)
+def _bm25_mapper(qids: list[int], terms: list[list], n_docs: float, mean_length: float, k: int):
+    """Scores a task's headlines for one batch of queries, each given by its (term, df) pairs."""
+    vocabulary = sorted({t["term"] for own in terms for t in own})
+    code = {t: i for i, t in enumerate(vocabulary)}
+    df = np.zeros(len(vocabulary))
+    asked: list[list[int]] = [[] for _ in vocabulary]
+    for q, own in enumerate(terms):
+        for t in own:
+            df[code[t["term"]]] = t["df"]
+            asked[code[t["term"]]].append(q)
+    idf = np.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+    owners = np.array([q for qs in asked for q in qs], dtype=np.int64)
+    counts = np.array([len(qs) for qs in asked], dtype=np.int64)
+    starts = np.cumsum(counts) - counts
+    step = max(1, SCORED_PAIRS // len(qids))
+
+    def offer(best: _RunningTopK, batch: pa.RecordBatch) -> None:
+        ids, lists = batch.column(0).to_numpy(), batch.column(1)
+        lengths = lists.value_lengths().to_numpy()
+        codes = pc.index_in(lists.flatten(), value_set=pa.array(vocabulary, pa.string())).fill_null(-1).to_numpy()
+        rows = np.repeat(np.arange(len(ids)), lengths)[codes >= 0]
+        pairs, tf = np.unique(rows * len(vocabulary) + codes[codes >= 0], return_counts=True)
+        rows, found = np.divmod(pairs, len(vocabulary))
+        norm = tf + BM25_K1 * (1 - BM25_B + BM25_B * lengths[rows] / mean_length)
+        part = idf[found] * tf * (BM25_K1 + 1) / norm
+        # one entry for each query that asks for the term
+        times = counts[found]
+        at = np.arange(times.sum()) + np.repeat(starts[found] - (np.cumsum(times) - times), times)
+        query, rows, part = owners[at], np.repeat(rows, times), np.repeat(part, times)
+        # Parts are added from the smallest, so headlines with equal parts tie exactly.
+        order = np.lexsort((part, rows, query))
+        query, rows, part = query[order], rows[order], part[order]
+        cuts = np.flatnonzero(np.diff(query * len(ids) + rows, prepend=-1))
+        if not len(cuts):
+            return
+        score, query, rows = np.add.reduceat(part, cuts), query[cuts], rows[cuts]
+        bounds = np.append(np.flatnonzero(np.diff(query, prepend=-1)), len(query))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            best.offer(int(query[a]), -score[a:b], ids[rows[a:b]], rows[a:b])
+
+    def run(batches):
+        best = _RunningTopK(len(qids), k)
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                offer(best, batch.slice(start, step))
+        yield pa.RecordBatch.from_pandas(best.frame(qids), preserve_index=False)
+
+    return run
+
+
+def bm25(table: DataFrame, index: DataFrame, stats_row, queries: DataFrame, k: int = 10,
+         query_batch: int = QUERY_BATCH, store: TableStore | None = None) -> DataFrame:
+    """Top-k headlines of ``table`` per query text by BM25; ties go to the smaller id.
+
+    The term index gives the document frequencies of the queries' terms. Each task
+    then adds up the scores of its own headlines and sends its k best for each query,
+    so no row for a query and matching headline is shuffled. Queries are taken in
+    passes, as in ``nearest_rows``.
+    """
     qterms = queries.select("query_id", F.explode(F.array_distinct(tokens(F.col("query_text")))).alias("term"))
-    # Spark broadcasts the query terms if they are few bytes, and then the
-    # postings aren't shuffled.
-    matched = index.join(qterms, "term")
-    idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    # k1 = 1.2 and b = 0.75: k1 + 1 = 2.2 and 1 - b = 0.25.
-    norm = F.col("tf") + F.lit(1.2) * (F.lit(0.25) + F.lit(0.75) * F.col("doc_len") / F.lit(avgdl))
-    term_score = idf * F.col("tf") * F.lit(2.2) / norm
-    scores = (matched.groupBy("query_id", "id").agg(F.sum(term_score).alias("score"))
-              .filter(F.col("score") > 0))
-    # Rank on the score rounded to 9 places so that equal scores summed in a
-    # different order still tie, and the tie goes to the smaller id.
-    w = Window.partitionBy("query_id").orderBy(F.round("score", 9).desc(), "id")
-    return (scores.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("query_id", "rank", "id", "score"))
+    df = index.join(qterms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.first("df").alias("df"))
+    asked = qterms.join(df, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", "df")).alias("terms"))
+    rows = table.select("id", tokens(F.col("headline")).alias("toks"))
+    w = Window.partitionBy("query_id").orderBy("distance", "id")
+    out = table.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score double")
+    for i, chunk in enumerate(query_batches(asked, query_batch)):
+        mapper = _bm25_mapper([r["query_id"] for r in chunk], [r["terms"] for r in chunk],
+                              float(stats_row["n_docs"]), float(stats_row["avg_len"]), k)
+        ranked = (rows.mapInArrow(mapper, _CANDIDATES).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                  .select("query_id", "rank", "id", (-F.col("distance")).alias("score")))
+        ranked = store.write(ranked, f"bm25_{i}") if store is not None else ranked
+        out = ranked if i == 0 else out.unionByName(ranked)
+    return out
 
 
 def _epoch_day(d) -> int:

@@ -12,6 +12,7 @@ from tidewire.operators import events as ev
 from tidewire.operators import labels as lb
 from tidewire.operators import market as mk
 from tidewire.operators import metrics as mt
+from tidewire.operators import sentiment as st
 from tidewire.operators import tags as tg
 from tidewire.plans import common
 from tidewire.plans.common import new_store
@@ -21,6 +22,7 @@ from tidewire.sources.tables import read_table
 
 HEAD = ["indicator", "horizon"]
 NO_OVERRIDES = "(model)"
+CHAIN = "chain"
 LOW_CONFIDENCE = 0.4
 TUNING_GRID = (
     ch.ChainConfig(p_true=0.7, reg=0.01),
@@ -29,7 +31,6 @@ TUNING_GRID = (
     ch.ChainConfig(p_true=1.0, reg=0.01),
 )
 BASELINES = {
-    "text_only": ch.ChainConfig(features=ch.FEATURE_SETS["text_only"], chained=False, three_class=True),
     "state_only": ch.ChainConfig(features=ch.FEATURE_SETS["state_only"]),
     "unchained": ch.ChainConfig(chained=False),
     "no_tags": ch.ChainConfig(features=ch.FEATURE_SETS["no_tags"]),
@@ -39,13 +40,12 @@ BASELINES = {
 def event_dataset(spark: SparkSession, data_dir: str, store) -> DataFrame:
     cal, bars = common.calendar(spark, data_dir, store)
     articles = common.stored_articles(spark, data_dir, store, with_title=True)
-    info = read_table(spark, data_dir, "series_info")
-    labels = store.write(lb.event_labels(articles, bars, info, cal), "event_labels")
+    moves = store.write(lb.session_moves(bars, read_table(spark, data_dir, "series_info"), cal), "session_moves")
     levels = store.write(mk.fill_market_gaps(bars, cal), "levels")
     state = store.write(mk.market_state(levels), "market_state")
     tags = tg.encode_tags(tg.clean_tags(read_table(spark, data_dir, "article_tags")))
     close = ev.known_close_date(articles, cal)
-    data = ds.assemble(articles.filter(F.col("date").isNotNull()), labels, stored_vectors(spark, data_dir),
+    data = ds.assemble(articles, lb.event_reactions(articles, cal), moves, stored_vectors(spark, data_dir),
                        tags, close, state, lb.split_by_date(articles))
     return store.write(data, "event_dataset", partition_by=["split"])
 
@@ -85,18 +85,44 @@ def assemble_event_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_dataset(spark, data_dir, new_store(spark, "assemble_event_dataset"))
 
 
-def fit_chain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fits the chain on the training split; reports each head's fit on it."""
+def fit_chain_model(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Fits the chain on the training split and saves it as ``chain`` at ``location``,
+    in place of an earlier one; reports each head's fit."""
     store, data, model = _fit(spark, data_dir, "fit_chain_model")
-    for h, heads in model.stages.items():
-        for indicator, head_model in heads.items():
-            if head_model is not None:
-                head_model.write().save(f"{store.root}/chain_model/stage_{h}/{indicator}")
+    ch.save_chain(common.saved(spark, data_dir, location), CHAIN, model)
     train = data.filter(F.col("split") == "train")
     scored = store.write(_with_labels(ch.score_chain(model, train, store=store), train), "train_scores")
     return head_metrics(scored).withColumn("split", F.lit("train"))
 
 
+def saved_chain(spark: SparkSession, data_dir: str, location: str | None = None) -> ch.ChainModel:
+    """The chain that ``fit_chain_model`` saved; the job is run first if it never was."""
+    tables = common.saved(spark, data_dir, location)
+    if tables.latest(CHAIN) is None:
+        fit_chain_model(spark, data_dir, location)
+    return ch.load_chain(tables, CHAIN)
+
+
+def predict_scenario_impacts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The saved chain's predictions for each described scenario: five indicators after
+    1, 5 and 15 sessions, from the scenario's vector and the market state before its date."""
+    model = saved_chain(spark, data_dir, location)
+    store = new_store(spark, "predict_scenario_impacts")
+    cal, bars = common.calendar(spark, data_dir, store)
+    state = store.write(mk.market_state(mk.fill_market_gaps(bars, cal)), "market_state")
+    events = store.write(ds.scenario_events(read_table(spark, data_dir, "scenario_queries"), cal, state), "scenario_events")
+    scored = ch.score_chain(model, events.withColumnRenamed("query_id", "article_id"), store=store).withColumnRenamed("article_id", "query_id")
+    return (scored.join(events.select("query_id", "state_date"), "query_id")
+            .select("query_id", "indicator", "horizon", "state_date", "predicted", "probs"))
+
+
+def compare_scored_scenarios(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each saved scenario's predictions beside the base case's, both scored by the saved chain."""
+    model = saved_chain(spark, data_dir, location)
+    store = new_store(spark, "compare_scored_scenarios")
+    return ch.compare_scenarios(model, event_dataset(spark, data_dir, store), cleaned_overrides(spark, data_dir, store), store)
+
+
 def score_chain_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain predictions of every event without overrides (scenario "(model)"),
     and of each saved scenario's overridden events with its overrides applied
@@ -121,6 +147,17 @@ def always_neutral(data: DataFrame) -> DataFrame:
     return test.withColumn("predicted", F.lit(0)).withColumn("probs", F.array(*[F.lit(x) for x in (0.0, 0.0, 1.0, 0.0, 0.0)]))
 
 
+def sentiment_scored(spark: SparkSession, data_dir: str, data: DataFrame, store) -> DataFrame:
+    """The test split's directions as predicted from headline sentiment alone, fitted on the training split."""
+    steps = st.latest_scores(read_table(spark, data_dir, "article_sentiment"))
+    labels = three_classes(ds.long_labels(data).withColumn("predicted", F.lit(0))).drop("predicted")
+    rows = (labels.join(data.select("article_id", "split"), "article_id").join(steps, "article_id", "left")
+            .withColumn("step", F.coalesce("step", F.lit(st.UNKNOWN))))
+    rows = store.write(rows.filter(F.col("split").isin("train", "test")), "sentiment_events")
+    model = st.fit(rows.filter("split = 'train'").groupBy(*HEAD, "step", "label").agg(F.count("*").alias("n")))
+    return st.predict(rows.filter("split = 'test'"), model)
+
+
 def evaluate_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-head accuracy, macro F1, directional accuracy and calibration error
     on the test split, for the chain and its baselines."""
@@ -128,14 +165,13 @@ def evaluate_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     train = data.filter(F.col("split") == "train")
     scored = _test_scored(data, model, store)
     results = head_metrics(scored).withColumn("model", F.lit("chain"))
-    # The text-only baseline knows three classes; this row is the chain on the same footing.
+    # The sentiment baseline knows three classes; this row is the chain on the same footing.
     results = results.unionByName(head_metrics(three_classes(scored)).withColumn("model", F.lit("chain_three_class")))
     for name, cfg in BASELINES.items():
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        scored = _test_scored(data, m, store)
-        if cfg.three_class:
-            scored = three_classes(scored)
-        results = results.unionByName(head_metrics(scored).withColumn("model", F.lit(name)))
+        results = results.unionByName(head_metrics(_test_scored(data, m, store)).withColumn("model", F.lit(name)))
+    sentiment = sentiment_scored(spark, data_dir, data, store)
+    results = results.unionByName(head_metrics(sentiment).withColumn("model", F.lit("sentiment")))
     results = results.unionByName(head_metrics(always_neutral(data)).withColumn("model", F.lit("neutral")))
     return store.write(results, "evaluation")
 
@@ -200,23 +236,19 @@ def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split macro F1 per head of the text-only (three classes),
+    """Test-split macro F1 per head of the sentiment-only (three classes),
     state-only, unchained and no-tags baselines."""
     store = new_store(spark, "ablation_baselines")
-    return baseline_f1(event_dataset(spark, data_dir, store), store)
+    return baseline_f1(spark, data_dir, event_dataset(spark, data_dir, store), store)
 
 
-def baseline_f1(data: DataFrame, store) -> DataFrame:
+def baseline_f1(spark: SparkSession, data_dir: str, data: DataFrame, store) -> DataFrame:
     """Test-split macro F1 per head of each baseline, fitted on the training split of ``data``."""
     train = data.filter(F.col("split") == "train")
-    out = None
+    out = mt.macro_f1(sentiment_scored(spark, data_dir, data, store), HEAD).withColumn("model", F.lit("sentiment"))
     for name, cfg in BASELINES.items():
         m = ch.fit_chain(train, ds.long_labels(train), cfg)
-        scored = _test_scored(data, m, store)
-        if cfg.three_class:
-            scored = three_classes(scored)
-        part = mt.macro_f1(scored, HEAD).withColumn("model", F.lit(name))
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(mt.macro_f1(_test_scored(data, m, store), HEAD).withColumn("model", F.lit(name)))
     return out
 
 
@@ -228,14 +260,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     chain5 = mt.macro_f1(chain_scored, HEAD).withColumn("model", F.lit("chain"))
     chain3 = mt.macro_f1(three_classes(chain_scored), HEAD).withColumn("model", F.lit("chain_three_class"))
     neutral = mt.macro_f1(always_neutral(data), HEAD).withColumn("model", F.lit("neutral"))
-    base = baseline_f1(data, store).unionByName(neutral)
+    base = baseline_f1(spark, data_dir, data, store).unionByName(neutral)
     allm = chain5.unionByName(chain3).unionByName(base)
     means = allm.groupBy("model", "horizon").agg(F.avg("macro_f1").alias("mean_macro_f1"))
     chain_m = means.filter(F.col("model") == "chain").select("horizon", F.col("mean_macro_f1").alias("_c"))
     chain_t = means.filter(F.col("model") == "chain_three_class").select("horizon", F.col("mean_macro_f1").alias("_t"))
     others = means.filter(~F.col("model").startswith("chain"))
     versus = (others.join(chain_m, "horizon").join(chain_t, "horizon")
-              .withColumn("chain_f1", F.when(F.col("model") == "text_only", F.col("_t")).otherwise(F.col("_c")))
+              .withColumn("chain_f1", F.when(F.col("model") == "sentiment", F.col("_t")).otherwise(F.col("_c")))
               .withColumn("chain_wins", F.col("chain_f1") > F.col("mean_macro_f1")))
     passed = versus.groupBy("horizon").agg(F.bool_and("chain_wins").alias("beats_all"))
     # One row per horizon and model, so this window is tiny.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewire.operators import labels as lb
+from tidewire.operators import sentiment as st
 from tidewire.operators import targets as tg
 from tidewire.plans import common
 from tidewire.plans.common import new_store
@@ -101,3 +102,13 @@ def labels_changed_by_revisions(spark: SparkSession, data_dir: str) -> DataFrame
     first = store.write(tg.earliest_bars(read_table(spark, data_dir, "market_bars")), "first_bars")
     before = lb.session_moves(first, read_table(spark, data_dir, "series_info"), cal)
     return lb.changed_labels(common.article_dates(spark, data_dir), before, after, cal)
+
+
+def sentiment_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether headline sentiment alone predicts each head's direction better than always expecting no move."""
+    store = new_store(spark, "sentiment_signal_check")
+    cal, moves = session_moves(spark, data_dir, store)
+    steps = common.article_dates(spark, data_dir).join(st.latest_scores(read_table(spark, data_dir, "article_sentiment")), "article_id")
+    events = lb.reaction_counts(steps, cal, "step").join(F.broadcast(moves), "reaction")
+    counts = events.groupBy(lb.split_of(F.col("date")).alias("split"), "indicator", "horizon", "step", F.signum("label").cast("int").alias("label")).agg(F.sum("articles").alias("n"))
+    return st.signal_check(store.write(counts, "counts"))

@@ -163,9 +163,9 @@ def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario text's ten best headlines by BM25."""
     store = new_store(spark, "bm25_search")
-    search_table(spark, data_dir, store)
+    table = search_table(spark, data_dir, store)
     stats = store.read(spark, "text_stats").first()
-    return sr.bm25(store.read(spark, "text_index"), stats, read_table(spark, data_dir, "scenario_queries"), TEXT_K)
+    return sr.bm25(table, store.read(spark, "text_index"), stats, read_table(spark, data_dir, "scenario_queries"), TEXT_K, store=store)
 
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "hybrid_search")
     table = search_table(spark, data_dir, store)
     stats = store.read(spark, "text_stats").first()
-    text = sr.bm25(store.read(spark, "text_index"), stats, read_table(spark, data_dir, "scenario_queries"), TEXT_K)
+    text = sr.bm25(table, store.read(spark, "text_index"), stats, read_table(spark, data_dir, "scenario_queries"), TEXT_K, store=store)
     vec = sr.vector_topk(table, search_queries(spark, data_dir), HYBRID_K, store=store)
     return sr.reciprocal_rank_fusion(vec, text, k=HYBRID_K)
 

@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and their readers.
 
-Every reader passes a declared schema, so no job infers types from data and a
-vendor's schema drift fails loudly at the scan.
+Every reader passes a declared schema, so no job infers types from data. A column of
+another type fails at the scan; one that a file lacks is read as null.
 """
 
 from __future__ import annotations
@@ -44,6 +44,13 @@ ARTICLE_VECTORS = T.StructType([
     T.StructField("encoded_at", T.TimestampType()),
 ])
 
+ARTICLE_SENTIMENT = T.StructType([
+    T.StructField("article_id", T.LongType()),
+    T.StructField("scorer", T.StringType()),
+    T.StructField("score", T.DoubleType()),
+    T.StructField("scored_at", T.TimestampType()),
+])
+
 CHAIN_OVERRIDES = T.StructType([
     T.StructField("scenario", T.StringType()),
     T.StructField("article_id", T.LongType()),
@@ -81,6 +88,7 @@ SCHEMAS = {
     "article_tags": ARTICLE_TAGS,
     "review_labels": REVIEW_LABELS,
     "article_vectors": ARTICLE_VECTORS,
+    "article_sentiment": ARTICLE_SENTIMENT,
     "chain_overrides": CHAIN_OVERRIDES,
     "market_bars": MARKET_BARS,
     "series_info": SERIES_INFO,
