@@ -134,10 +134,8 @@ def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
         if not row.num_rows:
             continue
         raw = {name: row[name][0].as_buffer() for name in row.schema.names if name != "bucket"}
-        owner = np.frombuffer(raw["owners"], np.uint32)
-        subset = np.zeros((len(owner), 8), np.uint8)
-        subset[:, :5] = np.frombuffer(raw["subsets"], np.uint8).reshape(-1, 5)
-        out["subset"].append(subset.view(_U64).ravel())
+        subset, owner = _subsets(row)
+        out["subset"].append(subset)
         for name, column, kind in (("set", "sets", _U64), ("size", "sizes", np.uint32), ("group", "groups", np.int64)):
             out[name].append(np.frombuffer(raw[column], kind)[owner])
         ends = np.cumsum(_sketch_words(np.frombuffer(raw["sizes"], np.uint32)))
@@ -145,12 +143,15 @@ def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
         sketches.append(np.frombuffer(raw["sketches"], _U64))
         words_before += len(sketches[-1])
         out["wanted"].append(np.unpackbits(np.frombuffer(raw["wanted"], np.uint8), count=len(owner)).astype(bool))
-    columns = {k: np.concatenate(v) for k, v in out.items()}
+    # one column at a time, so that no more than one of them is there twice
+    columns = {k: np.concatenate(out.pop(k)) for k in list(out)}
     order = np.lexsort((~columns["wanted"], columns["set"], columns["subset"]))
-    columns = {k: v[order] for k, v in columns.items()}
+    subset, owner = columns["subset"][order], columns["set"][order]
     new = np.ones(len(order), bool)
-    new[1:] = (columns["subset"][1:] != columns["subset"][:-1]) | (columns["set"][1:] != columns["set"][:-1])
-    return {k: v[new] for k, v in columns.items()} | {"sketches": np.concatenate(sketches)}
+    new[1:] = (subset[1:] != subset[:-1]) | (owner[1:] != owner[:-1])
+    del subset, owner
+    order = order[new]
+    return {k: columns.pop(k)[order] for k in list(columns)} | {"sketches": np.concatenate(sketches)}
 
 
 def _runs(subset: np.ndarray) -> np.ndarray:
@@ -205,12 +206,28 @@ def _index_all(bits: int):
     return packed
 
 
+def _subsets(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The subsets of one packed row, and the place of each one's set among the row's sets."""
+    owner = np.frombuffer(row["owners"][0].as_buffer(), np.uint32)
+    subset = np.zeros((len(owner), 8), np.uint8)
+    subset[:, :5] = np.frombuffer(row["subsets"][0].as_buffer(), np.uint8).reshape(-1, 5)
+    return subset.view(_U64).ravel(), owner
+
+
 def _count_company(table: pa.Table) -> pa.Table:
     """How many subsets of each set occur in another set."""
-    rows = _unpack(table)
-    cuts = _runs(rows["subset"])
-    company = rows["set"][cuts[:-1]] >> _U64(1) != rows["set"][cuts[1:] - 1] >> _U64(1)
-    sets, counts = np.unique(rows["set"][np.repeat(company, np.diff(cuts))], return_counts=True)
+    packed = [row for row in table.to_batches(max_chunksize=1) if row.num_rows]
+    subset = np.concatenate([np.empty(0, _U64), *(_subsets(row)[0] for row in packed)])
+    owner = np.concatenate([np.empty(0, _U64), *(np.frombuffer(row["sets"][0].as_buffer(), _U64)[_subsets(row)[1]] for row in packed)])
+    order = np.lexsort((owner, subset))
+    subset, owner = subset[order], owner[order]
+    del order
+    new = np.ones(len(subset), bool)
+    new[1:] = (subset[1:] != subset[:-1]) | (owner[1:] != owner[:-1])
+    subset, owner = subset[new], owner[new]
+    cuts = _runs(subset)
+    company = owner[cuts[:-1]] >> _U64(1) != owner[cuts[1:] - 1] >> _U64(1)
+    sets, counts = np.unique(owner[np.repeat(company, np.diff(cuts))], return_counts=True)
     return pa.table({"set_id": sets.view(np.int64), "shared": counts})
 
 
@@ -479,6 +496,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
 
     chosen = hashed.where(possible("text_hash")).select("text").mapInArrow(_sets_of, "set_id long, shingles binary")
     shingles = store.write(chosen.join(left.select("set_id"), "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles")), "shingles")
+    bloom.destroy()  # what it served to find is stored
 
     frequency = np.zeros(CELLS, np.int64)
     cells = shingles.select("shingles").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -506,6 +524,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         links = links.union(store.write(_verify(found, compared), "links"))
         groups = components(links, store)
 
+    frequency.destroy()
     placed = described.join(groups, described["set_id"] == groups["node"], "left").withColumn("group_id", F.coalesce("group_id", "set_id"))
     smallest = placed.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
     joined = placed.select("doc_id", "n_shingles", "group_id").join(smallest, "group_id", "left")
