@@ -41,10 +41,13 @@ def test_bpe_matches_the_tokenizers_library():
 
 
 def test_bpe_columns_round_trip(spark):
-    columns = bpe.BpeColumns(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    rows = documents(spark, ["Hello  world", None, "", "é日"]).select("text", columns.encode(F.col("text")).alias("ids"))
-    for row in rows.select("text", columns.decode(F.col("ids")).alias("back")).collect():
-        assert row.back == (row.text or "")
+    tables = bpe.BpeTables(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    texts = ["Hello  world", None, "", "é日", *("long text " * 60_000 + str(i) for i in range(3))]
+    rows = documents(spark, texts).withColumn("ids", F.lit("clash")).coalesce(1)
+    encoded = tables.encode(rows, decoded_column="back")
+    assert encoded.columns == ["doc_id", "ids", "back"] and tables.encode(rows.where("false")).count() == 0
+    found = encoded.withColumn("again", tables.decode(F.col("ids"))).collect()
+    assert len(found) == len(texts) and all(r.back == r.again == (texts[r.doc_id] or "") for r in found)
 
 
 def test_shards_are_even_gapless_and_computable(spark):

@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -19,8 +20,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewire.llm.words import slices
 
@@ -170,8 +172,8 @@ def prepared(text: str) -> BytePairs:
     return BytePairs(text).prepare()
 
 
-class BpeColumns:
-    """Column expressions that encode and decode with one vocabulary.
+class BpeTables:
+    """Encodes and decodes columns of tables with one vocabulary.
 
     ``path`` names the tokenizer's JSON file as the driver sees it; workers get
     its text (about 2 MB) by broadcast.
@@ -180,20 +182,34 @@ class BpeColumns:
     def __init__(self, spark: SparkSession, path: str | Path):
         self.shared = spark.sparkContext.broadcast(BytePairs(Path(path).read_text(encoding="utf-8")))
 
-    def encode(self, text: Column) -> Column:
-        """Token ids as array<int>; empty for null and empty texts."""
-        shared = self.shared
+    def encode(self, rows: DataFrame, text_column: str = "text", ids_column: str = "ids", decoded_column: str | None = None) -> DataFrame:
+        """``rows`` with the token ids (array<int>) in place of the text, empty for null and empty texts.
 
-        @F.arrow_udf("array<int>")
-        def ids(texts: pa.Array) -> pa.Array:
-            pairs = prepared(shared.value.text)
-            encoded = [np.array(pairs.encode(t or ""), np.int32) for part in slices(texts) for t in part.to_pylist()]
-            offsets = np.concatenate([[0], np.cumsum([len(e) for e in encoded])])
-            values = np.concatenate([np.empty(0, np.int32), *encoded])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+        With ``decoded_column``, the ids are decoded again into a column of that name.
+        Both new columns come last and replace columns of the same name. Texts are
+        encoded about a megabyte at a time, so a task's memory doesn't grow with its rows.
+        """
+        shared, text = self.shared, rows.columns.index(text_column)
+        new = [T.StructField(ids_column, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded_column, T.StringType())] if decoded_column else [])
+        kept = [i for i, name in enumerate(rows.columns) if i != text and name not in (ids_column, decoded_column)]
+        schema = T.StructType([rows.schema[i] for i in kept] + new)
 
-        # else Spark encodes again for each expression that uses the ids
-        return ids.asNondeterministic()(text)
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pairs = prepared(shared.value.text)
+            for batch in batches:
+                done = 0
+                for part in slices(batch.column(text)):
+                    encoded = [np.array(pairs.encode(t.as_py() or ""), np.int32) for t in part]
+                    offsets = np.cumsum([0, *map(len, encoded)])
+                    columns = [batch.column(i).slice(done, len(part)) for i in kept]
+                    columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(encoded))))
+                    if decoded_column:
+                        columns.append(pa.array([pairs.decode(e.tolist()) for e in encoded], pa.string()))
+                    done += len(part)
+                    yield pa.record_batch(columns, schema.names)
+                    pa.default_memory_pool().release_unused()
+
+        return rows.mapInArrow(run, schema)
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null for null."""
@@ -202,7 +218,6 @@ class BpeColumns:
         @F.arrow_udf("string")
         def text(ids: pa.Array) -> pa.Array:
             pairs = shared.value
-            lists = np.split(ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))[:-1]) if len(ids) else []
-            return pa.array([pairs.decode(x.tolist()) for x in lists], pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
+            return pa.array([None if x is None else pairs.decode(x) for part in (ids.slice(k, 100) for k in range(0, len(ids), 100)) for x in part.to_pylist()], pa.string())
 
         return text(ids)

@@ -43,10 +43,13 @@ class ItemIndex:
     def __init__(self, ids: np.ndarray, questions: pa.Array, answers: pa.Array):
         self.ids = ids
         self.parts = []
+        self.runs = {SHINGLE}
         words_of = []
         for texts in (questions, answers):
             words, firsts = word_hashes(texts)
             shingles, shingle_firsts = shingle_hashes(words, firsts, SHINGLE)
+            # a part of one or two words is a single run of that length
+            self.runs.update(np.unique(np.diff(firsts)[np.isin(np.diff(firsts), range(1, SHINGLE))]).tolist())
             self.parts.append([np.unique(shingles[a:b]) for a, b in zip(shingle_firsts[:-1], shingle_firsts[1:], strict=True)])
             words_of.append([words[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)])
         words_of = [np.concatenate(both) for both in zip(*words_of, strict=True)]
@@ -138,7 +141,7 @@ class ItemIndex:
         for passage, item, score in self.search(terms, start, end):
             if passage != last:
                 a, b = start[passage], end[passage]
-                last, shingles = passage, shingle_hashes(words[a:b], np.array([0, b - a]), SHINGLE)[0]
+                last, shingles = passage, np.concatenate([shingle_hashes(words[a:b], np.array([0, b - a]), length)[0] for length in self.runs])
             found = [float(np.isin(part[item], shingles).mean()) if len(part[item]) else 1.0 for part in self.parts]
             t = int(text[passage])
             if min(found) >= LEAST_OVERLAP and score > best.get((t, item), {"score": -1})["score"]:
@@ -163,7 +166,8 @@ def find_leaks(text: Column, items: DataFrame) -> Column:
 
     ``items`` has item_id, question and answer. A leak scores half of the item's
     own score in one passage, and holds six tenths of the three-word shingles of
-    the question and of the answer; an empty answer is taken as found. Null and
+    the question and of the answer. Of a part of one or two words, it must hold these
+    words in a row; an empty answer is taken as found. Null and
     empty texts have no leaks, null and empty items are never found, and repeated
     items are found each time. Items are indexed in parts of bounded size.
     """

@@ -19,11 +19,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
-    columns = bpe.BpeColumns(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = documents.select("doc_id", columns.encode(F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", columns.decode(F.col("ids")).alias("decoded"))
-    return decoded.select(
+    tables = bpe.BpeTables(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return tables.encode(documents, decoded_column="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
