@@ -46,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its token ids."""
-    columns = bpe.BpeColumns(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
-    return docs.withColumn("ids", columns.encode(F.col("text"))).drop("text").withColumn("n_tokens", F.size("ids"))
+    tables = bpe.BpeTables(spark, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json")
+    return tables.encode(docs).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
