@@ -38,6 +38,8 @@ BUCKET_BYTES = 16 << 20
 FLUSH = 1_500_000
 #: Cells of the table that estimates how frequent a subset is. It only decides what is looked up first.
 CELLS = 1 << 20
+#: Parts for each bucket in which the counts of all sets are added up.
+COUNT_PARTS = 16
 #: Least number of bits in which a set keeps the parity of its shingles; large sets take two to four for each shingle.
 #: Each bit in which two sets differ proves one different shingle.
 SKETCH_BITS = 2048
@@ -214,21 +216,38 @@ def _subsets(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return subset.view(_U64).ravel(), owner
 
 
-def _count_company(table: pa.Table) -> pa.Table:
-    """How many subsets of each set occur in another set."""
-    packed = [row for row in table.to_batches(max_chunksize=1) if row.num_rows]
-    subset = np.concatenate([np.empty(0, _U64), *(_subsets(row)[0] for row in packed)])
-    owner = np.concatenate([np.empty(0, _U64), *(np.frombuffer(row["sets"][0].as_buffer(), _U64)[_subsets(row)[1]] for row in packed)])
-    order = np.lexsort((owner, subset))
-    subset, owner = subset[order], owner[order]
-    del order
-    new = np.ones(len(subset), bool)
-    new[1:] = (subset[1:] != subset[:-1]) | (owner[1:] != owner[:-1])
-    subset, owner = subset[new], owner[new]
-    cuts = _runs(subset)
-    company = owner[cuts[:-1]] >> _U64(1) != owner[cuts[1:] - 1] >> _U64(1)
-    sets, counts = np.unique(owner[np.repeat(company, np.diff(cuts))], return_counts=True)
-    return pa.table({"set_id": sets.view(np.int64), "shared": counts})
+def _count_company(parts: int):
+    """How many subsets of each set of a bucket occur in another set, packed into one row for each of ``parts`` parts of the sets."""
+
+    def counted(table: pa.Table) -> pa.Table:
+        packed = [row for row in table.to_batches(max_chunksize=1) if row.num_rows]
+        subset = np.concatenate([np.empty(0, _U64), *(_subsets(row)[0] for row in packed)])
+        owner = np.concatenate([np.empty(0, _U64), *(np.frombuffer(row["sets"][0].as_buffer(), _U64)[_subsets(row)[1]] for row in packed)])
+        order = np.lexsort((owner, subset))
+        subset, owner = subset[order], owner[order]
+        del order
+        new = np.ones(len(subset), bool)
+        new[1:] = (subset[1:] != subset[:-1]) | (owner[1:] != owner[:-1])
+        subset, owner = subset[new], owner[new]
+        cuts = _runs(subset)
+        company = owner[cuts[:-1]] >> _U64(1) != owner[cuts[1:] - 1] >> _U64(1)
+        sets, counts = np.unique(owner[np.repeat(company, np.diff(cuts))], return_counts=True)
+        part = (sets >> _U64(1)) % _U64(parts)
+        order = np.argsort(part, kind="stable")
+        cuts = _runs(part[order]) if len(part) else np.zeros(1, np.int64)
+        places = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        packed = [[sets[p].tobytes() for p in places], [counts[p].astype(np.int64).tobytes() for p in places]]
+        return pa.table([pa.array([int(part[p[0]]) for p in places], pa.int64()), *(pa.array(x, pa.binary()) for x in packed)], ["part", "sets", "counts"])
+
+    return counted
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """The counts of all buckets together, one row for each set of a part."""
+    sets, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]]) for name, kind in (("sets", _U64), ("counts", np.int64)))
+    order = np.argsort(sets, kind="stable")
+    cuts = _runs(sets[order])[:-1]
+    return pa.table({"set_id": sets[order][cuts].view(np.int64), "shared": np.add.reduceat(counts[order], cuts)})
 
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -475,8 +494,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = int(max(size / BUCKET_BYTES, 1)).bit_length()
 
-    company = texts.select("text").mapInArrow(_index_all(bits), _PACKED).groupBy("bucket").applyInArrow(_count_company, "set_id long, shared long")
-    shared = company.groupBy("set_id").agg(F.sum("shared").alias("shared"))
+    company = texts.select("text").mapInArrow(_index_all(bits), _PACKED).groupBy("bucket").applyInArrow(_count_company(COUNT_PARTS << bits), "part long, sets binary, counts binary")
+    shared = company.groupBy("part").applyInArrow(_add_up, "set_id long, shared long")
     below = F.col("set_id").bitwiseAND(F.lit(1)) == 1
     shared = shared.groupBy(F.col("set_id").bitwiseAND(F.lit(-2)).alias("set_id")).agg(
         F.sum(F.when(~below, F.col("shared"))).alias("shared"), F.sum(F.when(below, F.col("shared"))).alias("shared_below")
