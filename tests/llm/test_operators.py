@@ -105,6 +105,19 @@ def test_nearest_finds_most_true_neighbours(spark):
     assert few.count() == 2 and hash_forest.nearest(rows.where("false"), F.col("vec_id") == 0).count() == 0
 
 
+def test_nearest_searches_every_block(spark, monkeypatch):
+    monkeypatch.setattr(hash_forest, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(hash_forest, "BATCH_QUERIES", 7)
+    x = np.random.default_rng(6).standard_normal((900, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = hash_forest.nearest(rows.withColumn("block", F.lit("clash")), F.col("vec_id") % 10 == 0, k=5).toPandas()
+    true = x[::10] @ x.T
+    true[np.arange(90), np.arange(0, 900, 10)] = -np.inf
+    hits = [len(set(found.vec_id[found.query_id == 10 * q]) & set(np.argsort(-true[q])[:5])) for q in range(90)]
+    assert len(found) == 450 and np.mean(hits) >= 4.5
+    assert np.allclose(found.score, (x[found.query_id] * x[found.vec_id]).sum(axis=1))
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = [prose(i, 20 * (i % 9 + 1)) for i in range(12)]
     texts = [None, "", "one two", "One  two", *base, *base[:4]]
@@ -213,6 +226,18 @@ def test_quality_learns_from_votes_and_labels(spark):
     assert len(kept & set(range(120, 720))) >= 590 and len(kept & set(range(120))) <= 6
 
 
+def test_quality_fits_on_a_bounded_number_of_rejected_documents(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 50)
+    sizes = []
+    fit = quality.fit_weights
+    monkeypatch.setattr(quality, "fit_weights", lambda firsts, features, target: sizes.append(len(target)) or fit(firsts, features, target))
+    rows = documents(spark, [prose(i, 20) if i < 40 else f"{prose(i, 9)} stupid" for i in range(1500)])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    quality.QualityModel.fit(rows, labels)
+    # all 20 labelled documents, and about 50 of the 1,460 rejected ones
+    assert 40 < sizes[0] < 110
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     texts = [" ".join(["the cat sat on the mat", "a dog ran to the park", "the dog sat"][(i + k) % 3] for k in range(4)) for i in range(90)]
     model = language_model.BigramModel.fit(documents(spark, [*texts, None]))

@@ -6,13 +6,15 @@ side. A query starts at its longest matching prefix in each tree and ascends in
 all trees at once, one bit at a time, until enough candidates lie below it. The
 candidates are scored exactly by inner product.
 
-Rows are dealt over blocks of bounded size with a forest each, and every batch
-of queries meets every block, so memory does not depend on the table's size.
+Rows are dealt over blocks of bounded size. One task builds a block's forest once
+and passes all queries through it, a batch at a time, so memory does not depend on
+the table's size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +78,8 @@ class Forest:
         return out
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    values = column.combine_chunks()
-    values = pa.concat_arrays(values.chunks) if isinstance(values, pa.ChunkedArray) else values
-    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, forest: Forest, k: int) -> pa.Table:
@@ -100,6 +100,29 @@ def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, forest: F
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
 
+def _search(k: int, seed: int):
+    """Search one block: its own rows come first and make the forest, then come the queries."""
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, vectors, forest = [], [], None
+        for batch in batches:
+            own = len(batch) - batch["asked"].true_count
+            if own:
+                ids.append(batch["vec_id"][:own].to_numpy())
+                vectors.append(_matrix(batch["vector"][:own]))
+            for start in range(own, len(batch), BATCH_QUERIES):
+                if forest is None:
+                    if not ids:
+                        return
+                    ids = np.concatenate(ids)
+                    forest = Forest(np.concatenate(vectors), seed)
+                    vectors.clear()
+                queries = batch.slice(start, BATCH_QUERIES)
+                yield from _best(queries["vec_id"].to_numpy(), _matrix(queries["vector"]), ids, forest, k).to_batches()
+
+    return searched
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 7, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """The ``k`` nearest rows found for every row that meets ``is_query``: query_id, rank, vec_id, score.
 
@@ -114,21 +137,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, seed: int = 7, id
     width = F.size("vector")
     sizes = marked.groupBy(width.alias("width")).agg(F.count("*").alias("n"), F.count_if("query").alias("q")).orderBy(F.desc("n"), "width").first()
     blocks = math.ceil((sizes["n"] if sizes else 0) / BLOCK_ROWS) or 1
-    batches = math.ceil((sizes["q"] if sizes else 0) / BATCH_QUERIES) or 1
     marked = marked.where(width == (sizes["width"] if sizes else 0))
-    dealt = F.xxhash64("vec_id")
-    block, batch = F.pmod(dealt, F.lit(blocks)), F.pmod(dealt, F.lit(batches))
-    index = marked.select("vec_id", "vector", block.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(batches - 1))).alias("batch"))
-    queries = marked.where("query").select("vec_id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), batch.alias("batch"))
-
-    def search(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        if not rows.num_rows or not asked.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        forest = Forest(_matrix(rows["vector"]), seed)
-        return _best(asked["vec_id"].to_numpy(), _matrix(asked["vector"]), rows["vec_id"].to_numpy(), forest, k)
-
-    keys = [F.col("block").cast("long").alias("block"), F.col("batch").cast("long").alias("batch")]
-    index, queries = (t.select("vec_id", "vector", *keys) for t in (index, queries))
-    pairs = index.groupBy("block", "batch").cogroup(queries.groupBy("block", "batch")).applyInArrow(search, _PAIRS)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    index = marked.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("asked"), "vec_id", "vector")
+    asked = marked.where("query").select(every_block.alias("block"), F.lit(True).alias("asked"), "vec_id", "vector")
+    dealt = index.union(asked).repartitionById(blocks, F.col("block")).sortWithinPartitions("asked")
+    pairs = dealt.select("asked", "vec_id", "vector").mapInArrow(_search(k, seed), _PAIRS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

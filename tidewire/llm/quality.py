@@ -28,7 +28,7 @@ HEURISTICS = (*FORM, "insults", "prose")
 
 FEATURE_BITS = 20
 #: At most about this many labelled documents, chosen by a hash of their id, train the scorer,
-#: with those in the same part of the corpus that a heuristic rejects.
+#: and at most as many without a label that a heuristic rejects.
 TRAINING_DOCUMENTS = 8_000
 STEPS = 150
 BAD_WEIGHT = 2.0
@@ -118,8 +118,8 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             text, feature = signals.features()
             offsets = pa.array(np.searchsorted(text, np.arange(len(part) + 1)), pa.int32())
             features = pa.ListArray.from_arrays(offsets, pa.array(feature.astype(np.int32)))
-            ids = batch["doc_id"].slice(start, len(part))
-            yield pa.record_batch({"doc_id": ids, "votes": pa.array(signals.votes().tolist(), pa.list_(pa.int8())), "features": features})
+            ids, places = (batch[name].slice(start, len(part)) for name in ("doc_id", "place"))
+            yield pa.record_batch({"doc_id": ids, "place": places, "votes": pa.array(signals.votes().tolist(), pa.list_(pa.int8())), "features": features})
             start += len(part)
 
 
@@ -199,14 +199,19 @@ class QualityModel:
         patterns = np.array(counted["votes"].to_pylist(), np.int64).reshape(-1, len(HEURISTICS) + 1)
         good = dict(zip(map(tuple, patterns.tolist()), estimate(patterns, counted["count"].to_numpy().astype(float)), strict=True))
 
-        labelled = hand.count()
-        total = labelled or int(counted["count"].to_numpy().sum())
-        share = min(1.0, TRAINING_DOCUMENTS / max(total, 1))
-        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-        rows = chosen.mapInArrow(_training_rows, "doc_id long, votes array<tinyint>, features array<int>")
-        rows = rows.join(hand, "doc_id", "left")
-        if labelled:  # without a label, a document that no heuristic rejects may still be harmful
-            rows = rows.where(F.col("hand").isNotNull() | F.array_contains("votes", F.lit(BAD).cast("tinyint")))
+        documents_with = counted["count"].to_numpy()
+        by_hand = patterns[:, -1] != SILENT
+        rejected = ~by_hand & (patterns == BAD).any(axis=1)
+        share = lambda which: min(1.0, TRAINING_DOCUMENTS / max(int(documents_with[which].sum()), 1))
+        labelled = share(by_hand) if by_hand.any() else 0.0
+        # without a label, a document that no heuristic rejects may still be harmful
+        others = min(labelled, share(rejected)) if by_hand.any() else share(slice(None))
+        place = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(1_000_000)) / 1_000_000
+        chosen = texts.withColumn("place", place).where(F.col("place") < max(labelled, others))
+        rows = chosen.mapInArrow(_training_rows, "doc_id long, place double, votes array<tinyint>, features array<int>").join(hand, "doc_id", "left")
+        if by_hand.any():
+            is_rejected = F.array_contains("votes", F.lit(BAD).cast("tinyint")) & (F.col("place") < others)
+            rows = rows.where((F.coalesce("hand", F.lit(SILENT)) != SILENT) | is_rejected)
         rows = rows.select(every, "features").toArrow()
         target = np.array([good.get(tuple(v), 0.5) for v in rows["votes"].to_pylist()])
         lists = rows["features"].combine_chunks()
