@@ -1,7 +1,9 @@
 """Session alignment across a daylight-saving change, and metric edge cases."""
 
 import datetime as dt
+import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewire.operators import events as ev
@@ -56,3 +58,23 @@ def test_metrics_worked_example(spark):
 def test_macro_f1_counts_only_seen_classes(spark):
     df = spark.createDataFrame([(0, 0)] * 3, "label int, predicted int")
     assert mt.macro_f1(df).first()["macro_f1"] == 1.0
+
+
+def test_weighted_loss_by_hand(spark):
+    rows = [("a", -2, [0.5, 0.2, 0.1, 0.1, 0.1]), ("a", 0, [0.1, 0.1, 0.25, 0.5, 0.05])]
+    scored = spark.createDataFrame(rows, "head string, label int, probs array<double>")
+    # an extreme class weighs 3, the neutral one 1
+    expected = (3 * math.log(2) + math.log(4)) / 4
+    assert mt.weighted_loss(scored, ["head"]).first().weighted_loss == pytest.approx(expected)
+
+
+def test_low_confidence_is_below_the_bound(spark):
+    scored = spark.createDataFrame([(1, [0.4, 0.3, 0.3]), (2, [0.39, 0.31, 0.3]), (3, None)], "id int, probs array<double>")
+    flags = {r.id: r.low_confidence for r in mt.flag_low_confidence(scored, 0.4).collect()}
+    assert flags == {1: False, 2: True, 3: None}
+
+
+def test_horizon_summary_by_hand(spark):
+    f1 = spark.createDataFrame([(1, 0.4), (1, 0.6), (5, 0.3), (15, 0.2), (15, 0.3)], "horizon int, macro_f1 double")
+    rows = {r.horizon: (r.mean_f1, r.worst_f1, r.ratio_15_to_1) for r in mt.horizon_summary(f1).collect()}
+    assert rows == {1: (0.5, 0.4, None), 5: (0.3, 0.3, None), 15: (0.25, 0.2, 0.5)}

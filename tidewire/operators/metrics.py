@@ -73,3 +73,18 @@ def calibration(scored: DataFrame, by=(), bins: int = 10):
     ece = curve.withColumn("_w", share).groupBy(*by).agg(
         F.sum(F.col("_w") * F.abs(F.col("accuracy") - F.col("confidence"))).alias("ece"))
     return curve, ece
+
+
+def flag_low_confidence(scored: DataFrame, least: float) -> DataFrame:
+    """Adds each prediction's top probability and whether it is below ``least``."""
+    return (scored.withColumn("confidence", F.array_max("probs"))
+            .withColumn("low_confidence", F.col("confidence") < least))
+
+
+def horizon_summary(f1: DataFrame) -> DataFrame:
+    """Mean and worst macro F1 of the heads per horizon, and the 15-day to 1-day ratio of means."""
+    per_h = f1.groupBy("horizon").agg(F.avg("macro_f1").alias("mean_f1"), F.min("macro_f1").alias("worst_f1"))
+    # per_h holds one row per horizon (three), so this window is tiny.
+    one_day = F.max(F.when(F.col("horizon") == 1, F.col("mean_f1"))).over(Window.partitionBy())
+    return per_h.withColumn("ratio_15_to_1",
+                            F.when(F.col("horizon") == 15, F.try_divide(F.col("mean_f1"), one_day)))

@@ -219,20 +219,13 @@ def weighted_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_low_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain predictions (with scenario overrides applied) whose top probability is below 0.4."""
-    scored = score_chain_with_overrides(spark, data_dir)
-    return (scored.withColumn("confidence", F.array_max("probs"))
-            .withColumn("low_confidence", F.col("confidence") < LOW_CONFIDENCE))
+    return mt.flag_low_confidence(score_chain_with_overrides(spark, data_dir), LOW_CONFIDENCE)
 
 
 def horizon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and worst-head macro F1 per horizon, and the 15-day to 1-day ratio of means."""
     store, data, model = _fit(spark, data_dir, "horizon_summary")
-    f1 = mt.macro_f1(_test_scored(data, model, store), HEAD)
-    per_h = f1.groupBy("horizon").agg(F.avg("macro_f1").alias("mean_f1"), F.min("macro_f1").alias("worst_f1"))
-    # per_h holds one row per horizon (three), so this window is tiny.
-    one_day = F.max(F.when(F.col("horizon") == 1, F.col("mean_f1"))).over(Window.partitionBy())
-    return per_h.withColumn("ratio_15_to_1",
-                            F.when(F.col("horizon") == 15, F.try_divide(F.col("mean_f1"), one_day)))
+    return mt.horizon_summary(mt.macro_f1(_test_scored(data, model, store), HEAD))
 
 
 def ablation_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

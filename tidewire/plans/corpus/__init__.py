@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewire.operators import headlines as hl
 from tidewire.operators.sampling import sample_exact, sample_per_group
 from tidewire.plans.common import ingest, new_store
+from tidewire.sources.store import NamedTables, TableStore
 from tidewire.sources.tables import read_table
 
 SAMPLE_SIZE = 1_000_000
@@ -39,32 +40,52 @@ def parse_article_dates_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed
 
 
-def merge_headline_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the crawl into the headline table batch by batch, by crawl day.
+def merge_headline_batch(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merges the crawl into the headline table kept at ``location`` and returns the table.
 
-    Days are merged in catch-up runs of one crawl year each, oldest first, and
-    the newest run is then merged a second time, as a re-delivery would be;
-    malformed lines are quarantined per run. Each run appends only the rows
-    that change the table (new titles, or known titles with an earlier date),
-    found without shuffling the rows merged before; the headline table is
-    their compaction to one row per title, and equals a single ingest over
-    the whole crawl.
+    Without a location the table starts empty in a folder of this run. Merging
+    the same lines again, also in a later job, changes nothing.
     """
     store = new_store(spark, "merge_headline_batch")
-    lines = read_table(spark, data_dir, "news_articles")
-    years = sorted(r[0] for r in lines.select(F.year("crawled_at")).distinct().collect() if r[0] is not None)
-    segments = []
+    tables = NamedTables(spark, location or f"{store.root}/merged")
+    return merge_crawl(tables, read_table(spark, data_dir, "news_articles"), store)
+
+
+def merge_crawl(tables: NamedTables, lines: DataFrame, store: TableStore) -> DataFrame:
+    """Merges crawled lines into the saved table ``headlines``: one row per title with its earliest date.
+
+    Lines are merged in catch-up runs of one crawl year each, oldest first, and
+    the newest run a second time, as a re-delivery would be; lines without a
+    crawl time are a run of their own. Each run adds only the rows that change
+    the table (new titles, or known titles with an earlier date), found without
+    shuffling the rows merged before. Malformed lines go to the saved table
+    ``quarantine``.
+    """
+    spark = lines.sparkSession
+    quarantine_lines(tables, lines)
+    years = sorted((r[0] for r in lines.select(F.year("crawled_at")).distinct().collect()), key=lambda y: (y is not None, y))
+    segments = [tables.folder("headlines")] if tables.latest("headlines") else []
+
+    def known() -> DataFrame:
+        return spark.read.schema(HEADLINE_SCHEMA).parquet(*segments) if segments else spark.createDataFrame([], HEADLINE_SCHEMA)
+
     for i, year in enumerate(years + years[-1:]):
-        batch = lines.filter(crawled_in_year(year))
-        store.write(hl.malformed_lines(batch).drop("date", "valid"), f"quarantine_{i}")
+        batch = lines.filter(F.col("crawled_at").isNull() if year is None else crawled_in_year(year))
         batch_headlines = store.write(hl.first_seen(batch), f"batch_headlines_{i}")
-        known = (spark.read.schema(HEADLINE_SCHEMA).parquet(*segments) if segments
-                 else spark.createDataFrame([], HEADLINE_SCHEMA))
-        store.write(hl.changes_of_batch(batch_headlines, known), f"changes_{i}")
+        store.write(hl.changes_of_batch(batch_headlines, known()), f"changes_{i}")
         segments.append(store.path(f"changes_{i}"))
-    merged = (spark.read.schema(HEADLINE_SCHEMA).parquet(*segments) if segments
-              else spark.createDataFrame([], HEADLINE_SCHEMA))
-    return store.write(hl.compact_headlines(merged), "headlines")
+    return tables.write(hl.compact_headlines(known()), "headlines")
+
+
+def quarantine_lines(tables: NamedTables, lines: DataFrame) -> DataFrame:
+    """Saves malformed lines with their crawl day; a day delivered again replaces what was kept of it."""
+    day = F.to_date("crawled_at")
+    malformed = hl.malformed_lines(lines).drop("date", "valid").withColumn("crawl_day", day)
+    if tables.latest("quarantine"):
+        delivered = lines.select(day.alias("delivered")).distinct()
+        kept = tables.open("quarantine").join(delivered, F.col("crawl_day").eqNullSafe(F.col("delivered")), "left_anti")
+        malformed = malformed.unionByName(kept)
+    return tables.write(malformed, "quarantine")
 
 
 HEADLINE_SCHEMA = "title string, date date"

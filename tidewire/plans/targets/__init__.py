@@ -11,19 +11,26 @@ from tidewire.operators.ids import assign_row_ids as number_rows
 from tidewire.operators.sampling import chronological_split as split_by_position
 from tidewire.plans import common
 from tidewire.plans.common import new_store
+from tidewire.sources.store import NamedTables
 from tidewire.sources.tables import read_table
 
 
-def merge_market_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per series and session: the latest vendor delivery wins.
+def merge_market_bars(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Merges the vendor deliveries into the bars table kept at ``location`` and returns the table.
 
-    The deliveries are merged into the (initially empty) bars table, then the
-    same deliveries are merged again to show that re-delivery changes nothing.
+    Without a location the table starts empty in a folder of this run.
     """
-    store = new_store(spark, "merge_market_bars")
-    deliveries = read_table(spark, data_dir, "market_bars")
-    first = store.write(tg.merge_bars(None, deliveries), "bars")
-    return store.write(tg.merge_bars(first, deliveries), "bars")
+    tables = NamedTables(spark, location or new_store(spark, "merge_market_bars").root)
+    return merge_deliveries(tables, read_table(spark, data_dir, "market_bars"))
+
+
+def merge_deliveries(tables: NamedTables, deliveries: DataFrame) -> DataFrame:
+    """Merges deliveries into the saved table ``bars``: one row per series and session, the latest delivery wins.
+
+    Deliveries may come again, in any order and in any batches.
+    """
+    existing = tables.open("bars") if tables.latest("bars") else None
+    return tables.write(tg.merge_bars(existing, deliveries), "bars")
 
 
 def build_price_targets(spark: SparkSession, data_dir: str) -> DataFrame:
