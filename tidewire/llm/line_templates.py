@@ -2,9 +2,11 @@
 
 A tree of fixed depth sorts the lines as log parsers do: first by their number
 of words, then by their leading words, with words that hold digits generalised
-to ``<*>``. In each leaf the most frequent line becomes the template. A line
-belongs to it if stretches with at least half of the words after the leading ones
-are the same, so fields may vary anywhere; any other line is a template of its own.
+to ``<*>``. A leaf holds as many templates as its lines need: each line belongs to
+the most frequent line of its leaf with which it shares stretches that hold at least
+half of the words after the leading ones, so fields may vary anywhere. In longer lines
+one of the leading words may vary too, if all other words are the same. Any other line
+is a template of its own.
 
 Copies of a text with small changes share their prose, which is no template. So
 texts that share most of their lines form a family, and a family counts once.
@@ -24,6 +26,8 @@ from tidewire.sources.store import TableStore
 
 LEADING_WORDS = 3
 STRETCHES = 8
+#: Shorter lines keep all of their leading words.
+LEAST_WORDS_TO_VARY_LEADING = 8
 #: Shorter lines are templates only as they are, and in more texts, as they also recur by chance.
 LEAST_WORDS = 5
 #: How many times as many texts a short line must be in.
@@ -51,15 +55,44 @@ def _stretch(words: Column, count: Column, k: int) -> Column:
     return F.hash(F.slice(words, start + LEADING_WORDS + 1, end - start))
 
 
-def _same_words(count: Column) -> Column:
-    """How many words lie in stretches that are the same in the line and in the template."""
+def _same_words(count: Column, ours: Column, theirs: Column) -> Column:
+    """How many words lie in stretches that are the same in both lines."""
     words = F.lit(0)
     for k in range(STRETCHES):
         start, end = _bounds(count, k)
-        words += F.when(F.get("stretches", F.lit(k)) == F.get("template", F.lit(k)), end - start).otherwise(0)
+        words += F.when(F.get(ours, F.lit(k)) == F.get(theirs, F.lit(k)), end - start).otherwise(0)
     return words
 
 
+def _templates(lines: DataFrame, store: TableStore) -> DataFrame:
+    """form and template of the lines that belong to another, more frequent one.
+
+    Lines meet only where they share a stretch of words, or all words but a leading
+    one, and each such group passes on just its most frequent line. So the work grows
+    with the number of different lines, however many of them a leaf holds.
+    """
+    forms = lines.groupBy("form").agg(*(F.first(c).alias(c) for c in ("leaf", "n", "leading", "stretches")), F.count("*").alias("lines"))
+    forms = store.write(forms.where(F.col("n") >= LEAST_WORDS), "forms")
+    shared_leaves = forms.groupBy("leaf").agg(F.count("*").alias("forms")).where("forms > 1").select("leaf")
+
+    def stretch_key(k: int) -> Column:
+        start, end = _bounds(F.col("n"), k)
+        return F.when(end > start, F.xxhash64("leaf", F.lit(k), F.get("stretches", F.lit(k))))
+
+    by_stretch = forms.join(shared_leaves, "leaf").select("form", "n", "stretches", "lines", F.explode(F.array(*map(stretch_key, range(STRETCHES)))).alias("key")).where("key is not null")
+    commonest = by_stretch.groupBy("key").agg(F.max(F.struct("lines", "form", "stretches")).alias("best"), F.count("*").alias("forms")).where("forms > 1")
+    alike = by_stretch.join(commonest.select("key", "best"), "key").where(_same_words(F.col("n"), F.col("stretches"), F.col("best.stretches")) * 2 >= F.col("n") - LEADING_WORDS)
+
+    others = lambda k: F.array(*(F.get("leading", F.lit(i)) for i in range(LEADING_WORDS) if i != k))
+    varied = F.array(*(F.xxhash64("n", F.lit(k), others(k), "stretches") for k in range(LEADING_WORDS)))
+    by_rest = forms.where(F.col("n") >= LEAST_WORDS_TO_VARY_LEADING).select("form", "lines", F.explode(varied).alias("key"))
+    leading = by_rest.groupBy("key").agg(F.max(F.struct("lines", "form")).alias("best"), F.count("*").alias("forms")).where("forms > 1")
+    varying = by_rest.join(leading.select("key", "best"), "key")
+
+    found = alike.select("form", F.struct("best.lines", "best.form").alias("best")).union(varying.select("form", "best"))
+    return found.groupBy("form").agg(F.max("best").alias("best")).select("form", F.col("best.form").alias("template")).where("form <> template")
+
+
 def _texts_wanted(words: Column, least_texts: int) -> Column:
     """In how many texts a line of so many words must be."""
     return F.when(words < LEAST_WORDS, SHORT_TIMES * least_texts).when(words >= LONG_WORDS, min(least_texts, 2)).otherwise(least_texts)
@@ -99,18 +132,16 @@ def mark_lines(documents: DataFrame, least_texts: int) -> DataFrame:
     words = texts.select("text_hash", "size", "at", "line", F.length("line").alias("length"), _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
     whole = F.when(F.col("line").rlike(r"\S"), F.xxhash64(F.trim("line")))
     leaf = F.when(F.col("n") >= LEAST_WORDS, F.xxhash64("n", F.slice("words", 1, LEADING_WORDS))).otherwise(whole)
+    leading = F.array(*(F.hash(F.get("words", F.lit(k))) for k in range(LEADING_WORDS)))
     wanted = _texts_wanted(F.greatest("n", F.floor(F.octet_length("line") / WORD_BYTES)), least_texts)
     stretches = F.array(*(_stretch(F.col("words"), F.col("n"), k) for k in range(STRETCHES)))
     start = F.xxhash64(F.lit(0), F.slice("words", 1, END_WORDS))
     end = F.xxhash64(F.lit(1), F.slice("words", F.greatest(F.col("n") - END_WORDS + 1, F.lit(1)), END_WORDS))
-    lines = store.write(words.select("text_hash", "size", "at", "length", "n", wanted.alias("wanted"), leaf.alias("leaf"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
-
-    filled = lines.where(F.col("leaf").isNotNull())
-    forms = filled.groupBy("leaf", "stretches").agg(F.count("*").alias("lines"))
-    templates = forms.groupBy("leaf").agg(F.max_by("stretches", F.struct("lines", "stretches")).alias("template"), F.sum("lines").alias("lines"))
-    template = F.when(_same_words(F.col("n")) * 2 >= F.col("n") - LEADING_WORDS, F.col("leaf")).otherwise(F.xxhash64("leaf", "stretches"))
-    # a leaf with fewer lines than texts wanted can't hold a recurring template
-    placed = filled.join(templates.where(F.col("lines") >= min(least_texts, 2)).select("leaf", "template"), "leaf").select("text_hash", "at", "wanted", template.alias("template"))
+    lines = store.write(words.select("text_hash", "size", "at", "length", "n", wanted.alias("wanted"), leaf.alias("leaf"), leading.alias("leading"), stretches.alias("stretches"), start.alias("start"), end.alias("end")), "lines")
+
+    filled = lines.where(F.col("leaf").isNotNull()).withColumn("form", F.xxhash64("leaf", "stretches"))
+    placed = filled.select("text_hash", "at", "wanted", "form").join(_templates(filled, store), "form", "left")
+    placed = placed.select("text_hash", "at", "wanted", F.coalesce("template", "form").alias("template"))
     placed = store.write(placed.distinct(), "placed")
     counted = placed.join(_families(lines, store), "text_hash", "left").groupBy("template", F.coalesce("family", "text_hash").alias("family")).agg(F.max("wanted").alias("wanted"))
     recurring = counted.groupBy("template").agg(F.count("*").alias("families"), F.max("wanted").alias("wanted")).where("families >= wanted").select("template")
