@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewire.functions.hashing import uniform
+from tidewire.functions.text import TOKEN_PATTERN, tokens
 from tidewire.operators.calendar import Calendar, session_index
 from tidewire.operators.market import move_in_unit, usable_closes
 
 HORIZONS = (1, 5, 15)
 SIGMA_SESSIONS = 60
 CLASSES = (-2, -1, 0, 1, 2)
+TITLE_TOKENS = 32
 
 # Exclusive upper ends of the train, validate and test splits.
 SPLIT_BOUNDS = (("train", dt.date(2022, 1, 1)), ("validate", dt.date(2024, 1, 1)), ("test", dt.date(2026, 1, 1)))
@@ -208,3 +210,51 @@ def category_reactions(moves: DataFrame, counts: DataFrame) -> DataFrame:
                  mean(F.col("move") / F.col("sigma")).alias("mean_z"),
                  mean((F.col("label") > 0).cast("double")).alias("up_share"),
                  mean((F.abs(F.col("label")) == 2).cast("double")).alias("extreme_share")))
+
+
+def purge_split_leaks(articles: DataFrame, calendar: Calendar, sessions: int = max(HORIZONS), bounds=SPLIT_BOUNDS) -> DataFrame:
+    """Marks events of a split that know something of another one, and gives the others a clean split.
+
+    ``window_leak``: the ``sessions`` sessions that label the event end after its split does.
+    ``text_leak``: an event of an earlier split has the same title, compared by its first
+    32 tokens. Only titles that occur in several splits are joined back to the events.
+    """
+    dated = articles.withColumn("split", split_of(F.col("date"), bounds)).filter(F.col("split").isNotNull())
+    reach = F.coalesce(F.lead("session", sessions - 1).over(Window.orderBy("session")), F.max("session").over(Window.partitionBy()))
+    # one row per session: the span, not the data, sets its size
+    ends = calendar.session_list().select("session", reach.alias("window_end"))
+    looked = calendar.lookup(dated.select("article_id", "date", "split", "title"), "date", "c_")
+    events = looked.join(F.broadcast(ends), F.col("c_next_session") == F.col("session"), "left")
+    late = F.lit(False)
+    for name, end in bounds[:-1]:
+        late = late | ((F.col("split") == name) & (F.col("window_end") >= F.lit(end)))
+    order = F.array_position(F.array(*[F.lit(name) for name, _ in bounds]), F.col("split"))
+    words = F.slice(tokens(F.col("title")), 1, TITLE_TOKENS)
+    # tokens hold no spaces, so joined tokens are equal only if all are
+    events = events.select("article_id", "split", F.coalesce(late, F.lit(False)).alias("window_leak"), order.alias("place"),
+                           F.when(F.size(words) > 0, F.md5(F.array_join(words, " "))).alias("words"))
+    spread = events.filter(F.col("words").isNotNull()).groupBy("words").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
+    marked = events.join(spread.select("words", "first"), "words", "left").withColumn("text_leak", F.coalesce(F.col("first") < F.col("place"), F.lit(False)))
+    clean = F.when(~F.col("window_leak") & ~F.col("text_leak"), F.col("split"))
+    return marked.select("article_id", "split", "window_leak", "text_leak", clean.alias("clean_split"))
+
+
+def headlines_behind_shocks(lines: DataFrame, moves: DataFrame, calendar: Calendar, k: int = 5) -> DataFrame:
+    """The ``k`` new headlines that most outlets carried just before each extreme one-session move.
+
+    ``lines`` are crawled articles with their parsed ``date``. A headline is new to the first
+    session after its earliest date, and only outlets that had it before that session count.
+    Lines are reduced to one row per title and outlet first, so a title that fills a large
+    share of the crawl costs one row per outlet.
+    """
+    extreme = (F.col("horizon") == 1) & (F.abs("label") == 2)
+    shocks = moves.filter(extreme).select(F.col("reaction").alias("session"), "indicator", F.col("label").cast("int").alias("label"), "move")
+    carried = (lines.filter(F.col("date").isNotNull() & F.col("title").rlike(TOKEN_PATTERN))
+               .groupBy("title", "source").agg(F.min("date").alias("date")))
+    known = carried.withColumn("first_date", F.min("date").over(Window.partitionBy("title")))
+    new = calendar.lookup(known, "first_date", "c_").withColumnRenamed("c_next_session", "session")
+    new = new.join(F.broadcast(shocks.select("session").distinct()), "session", "left_semi")
+    outlets = new.filter(F.col("date") < F.col("session")).groupBy("title", "session").agg(F.count("source").alias("outlets"))
+    rank = F.row_number().over(Window.partitionBy("session").orderBy(F.desc("outlets"), "title"))
+    top = outlets.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return top.join(F.broadcast(shocks), "session").select("session", "indicator", "rank", "label", "move", "title", "outlets")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewire.operators import headlines as hl
 from tidewire.operators import labels as lb
 from tidewire.operators import sentiment as st
 from tidewire.operators import targets as tg
@@ -112,3 +113,17 @@ def sentiment_signal_check(spark: SparkSession, data_dir: str) -> DataFrame:
     events = lb.reaction_counts(steps, cal, "step").join(F.broadcast(moves), "reaction")
     counts = events.groupBy(lb.split_of(F.col("date")).alias("split"), "indicator", "horizon", "step", F.signum("label").cast("int").alias("label")).agg(F.sum("articles").alias("n"))
     return st.signal_check(store.write(counts, "counts"))
+
+
+def purge_split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events whose label window or headline reaches into another split, and a clean split for all others."""
+    store = new_store(spark, "purge_split_leaks")
+    cal, _ = common.calendar(spark, data_dir, store)
+    return lb.purge_split_leaks(common.stored_articles(spark, data_dir, store, with_title=True), cal)
+
+
+def headlines_behind_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each extreme move of an indicator, the new event headlines that most outlets carried just before it."""
+    cal, moves = session_moves(spark, data_dir, new_store(spark, "headlines_behind_shocks"))
+    lines = hl.with_parsed_dates(read_table(spark, data_dir, "news_articles").select("title", "source", "article_date"))
+    return lb.headlines_behind_shocks(hl.split_commentary(lines)[0], moves, cal)
