@@ -12,12 +12,15 @@ from tidewire.operators import events as ev
 from tidewire.operators import labels as lb
 from tidewire.operators import market as mk
 from tidewire.operators import metrics as mt
+from tidewire.operators import reports as rp
+from tidewire.operators import search as sr
 from tidewire.operators import sentiment as st
 from tidewire.operators import tags as tg
 from tidewire.plans import common
 from tidewire.plans.common import new_store
 from tidewire.plans.overrides import cleaned as cleaned_overrides
-from tidewire.plans.search import stored_vectors
+from tidewire.plans.labels import session_moves
+from tidewire.plans.search import VECTOR_K, search_queries, search_table, stored_vectors
 from tidewire.sources.tables import read_table
 
 HEAD = ["indicator", "horizon"]
@@ -123,6 +126,39 @@ def compare_scored_scenarios(spark: SparkSession, data_dir: str, location: str |
     return ch.compare_scenarios(model, event_dataset(spark, data_dir, store), cleaned_overrides(spark, data_dir, store), store)
 
 
+def build_scenario_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Each scenario's predicted impacts beside the moves that followed its most similar past headlines.
+
+    One readable text per scenario, naming those headlines, is saved as ``scenario_reports``.
+    """
+    store = new_store(spark, "build_scenario_report")
+    predictions = store.write(predict_scenario_impacts(spark, data_dir, location), "predictions")
+    table = search_table(spark, data_dir, store, with_text_index=False)
+    found = sr.nearest_rows(table, search_queries(spark, data_dir), VECTOR_K, before_col="as_of", store=store)
+    analogues = store.write(found.join(table.select("id", "headline"), "id"), "analogues")
+    cal, moves = session_moves(spark, data_dir, store)
+    texts = read_table(spark, data_dir, "scenario_queries").select("query_id", "query_text")
+    report = rp.analogue_support(predictions, analogues, moves, cal, LOW_CONFIDENCE).join(texts, "query_id")
+    report = store.write(report.select("query_id", "query_text", *[c for c in report.columns if c not in ("query_id", "query_text")]), "scenario_report")
+    common.saved(spark, data_dir, location).write(rp.written_reports(report, analogues), "scenario_reports")
+    return report
+
+
+def override_hindsight(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Whether each scenario's overrides came closer to what the market then did than the
+    saved chain's own predictions, which are compared on the test split only."""
+    model = saved_chain(spark, data_dir, location)
+    store = new_store(spark, "override_hindsight")
+    overrides = cleaned_overrides(spark, data_dir, store)
+    touched = overrides.select("article_id").distinct()
+    data = event_dataset(spark, data_dir, store)
+    scored = ch.score_chain(model, data.filter("split = 'test'").join(touched, "article_id", "left_semi"), store=store)
+    cal, moves = session_moves(spark, data_dir, store)
+    articles = common.stored_articles(spark, data_dir, store, with_title=True).join(touched, "article_id", "left_semi")
+    outcomes = lb.event_reactions(articles, cal).join(F.broadcast(moves), "reaction")
+    return rp.override_hindsight(overrides, outcomes, scored)
+
+
 def score_chain_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain predictions of every event without overrides (scenario "(model)"),
     and of each saved scenario's overridden events with its overrides applied
