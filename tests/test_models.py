@@ -169,3 +169,39 @@ def test_scenarios_stand_on_the_session_before_their_date(spark):
     rows = [(1, D(2024, 1, 5), good), (2, None, good), (3, D(2024, 1, 2), good), (4, None, good[1:]), (5, None, [float("inf"), *good[1:]]), (6, D(2030, 1, 1), good), (7, D(2024, 1, 3), good)]
     got = {r.query_id: (r.state_date.day, r.state[0]) for r in scenario_events(spark.createDataFrame(rows, "query_id bigint, as_of date, vector array<float>"), cal, state).collect()}
     assert got == {1: (3, 3.0), 2: (5, 5.0), 6: (5, 5.0), 7: (2, 0.0)}
+
+
+def test_heads_fitted_together_equal_single_regressions(spark, monkeypatch):
+    """All heads share their passes over the events, and each ends where a regression of its own does."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from tidewire.operators import heads as hd
+
+    passes, summed = [], hd._summed
+    monkeypatch.setattr(hd, "_summed", lambda *args: passes.append(1) or summed(*args))
+    rnd = random.Random(8)
+    rows = []
+    for i in range(500):  # made-up events whose classes lean on the first feature
+        x = [rnd.gauss(0, 1), rnd.gauss(50, 9), rnd.gauss(0, 0.1)]
+        label = lambda: max(-2, min(2, round(x[0] + rnd.gauss(0, 1))))
+        rows.append({"article_id": i, "state": x[:2], "embedding": x[2:], **{f"{ind}_{h}": label() for ind in ch.INDICATORS for h in (1, 5, 15)}})
+    data = spark.createDataFrame(rows)
+    configs = [ch.ChainConfig(features=("state", "embedding"), chained=False, max_iter=60), ch.ChainConfig(features=("state",), max_iter=60)]
+    both, state = ch.fit_chains(data, configs)
+    assert len(passes) < 100  # thirty heads
+
+    weight = F.element_at(F.array(*[F.lit(w) for w in both.config.class_weights]), (F.col("VIX_5") + 3).cast("int"))
+    single = data.select("article_id", array_to_vector(F.concat("state", "embedding")).alias("features"), (F.col("VIX_5") + 2).cast("double").alias("label"), weight.alias("w"))
+    fitted = LogisticRegression(weightCol="w", family="multinomial", regParam=0.01, maxIter=200, tol=1e-9).fit(single)
+    expected = {r.article_id: r.p for r in fitted.transform(single).select("article_id", vector_to_array("probability").alias("p")).collect()}
+    for r in ch.score_chain(both, data).filter("indicator = 'VIX' AND horizon = 5").collect():
+        assert max(abs(a - b) for a, b in zip(r.probs, expected[r.article_id])) < 5e-3
+    assert state.stages[1]["SPX"].shape == (5, 3) and state.stages[5]["SPX"].shape == (5, 28)
+
+
+def test_missing_labels_train_no_head_and_are_not_scored(spark):
+    data = planted_chain(spark, n=80).withColumn("SPX_1", F.when(F.col("article_id") % 2 == 0, F.col("SPX_1"))).withColumn("VIX_5", F.lit(None).cast("int"))
+    model = ch.fit_chain(data, cfg=ch.ChainConfig(max_iter=5))
+    assert model.stages[5]["VIX"] is None
+    counts = {(r.indicator, r.horizon): r["count"] for r in ch.score_chain(model, data, labelled=True).groupBy("indicator", "horizon").count().collect()}
+    assert counts.pop(("SPX", 1)) == 40 and ("VIX", 5) not in counts and set(counts.values()) == {80} and len(counts) == 13
