@@ -171,3 +171,33 @@ def test_batch_merges_in_any_order_and_twice_equal_one_ingest(spark, odd):
                 assert changes.count() == 0  # a batch merged again changes nothing
             merged = merged.unionByName(changes)
         assert sorted(map(tuple, hl.compact_headlines(merged).collect())) == want
+
+
+def test_missing_labels_stay_missing_and_chances_follow_the_draws(spark):
+    from tidewire.functions.hashing import chance, uniform
+
+    rows = spark.range(2000).select(F.col("id").alias("article_id"), F.lit("SPX").alias("indicator"), F.lit(5).alias("horizon"),
+                                    F.when(F.col("id") % 2 == 0, 1).alias("label"))
+    noisy = lb.perturb_labels(rows, seed=3)
+    assert noisy.filter("label IS NULL AND noisy IS NOT NULL").count() == 0
+    assert noisy.filter("label IS NOT NULL AND noisy IS NULL").count() == 0
+    for p in (0.0, 0.3, 0.7, 1.0):
+        assert rows.filter(chance(p, 3, F.col("article_id"), salt="s") != (uniform(3, F.col("article_id"), salt="s") < p)).count() == 0
+
+
+def test_an_article_crawled_with_two_dates_is_one_event_for_each(spark):
+    from tidewire.operators.calendar import Calendar
+    from tidewire.operators.dataset import EMBED_WIDTH, assemble
+    from tidewire.operators.market import STATE_FEATURES
+
+    day = lambda d: dt.date(2021, 12, d)
+    cal = Calendar.from_sessions(spark.createDataFrame([(day(d),) for d in (1, 2, 3, 6)], "session date"))
+    articles = spark.createDataFrame([(1, "made up", day(1), None), (1, "made up", day(2), dt.datetime(2021, 12, 3, 2)), (None, "no id", day(2), None)],
+                                     "article_id bigint, title string, date date, published_at timestamp")
+    moves = spark.createDataFrame([("SPX", day(d), 1, d - 3) for d in (2, 3)], "indicator string, reaction date, horizon int, label int")
+    vectors = spark.createDataFrame([(1, [0.5] * EMBED_WIDTH)], "article_id bigint, vector array<float>")
+    tags = spark.createDataFrame([], "article_id bigint, bits array<double>")
+    state = spark.createDataFrame([(day(2), *[2.0] * len(STATE_FEATURES))], ", ".join(["date date", *(f"{f} double" for f in STATE_FEATURES)]))
+    got = {(r.date.day, r.split, r.SPX_1, r.state[0], r.embedding[0]) for r in assemble(articles, cal, moves, vectors, tags, state).collect()}
+    assert got == {(1, "train", -1, 0.0, 0.5), (2, "train", 0, 2.0, 0.5)}
+    assert assemble(articles, cal, moves, vectors, tags, state).count() == 2
