@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewire.operators import chain as ch
@@ -62,6 +63,16 @@ def test_encoder_places_same_reaction_closer(spark):
     assert own < other
 
 
+def test_words_of_long_titles_do_not_carry_them(spark):
+    long = " ".join(f"w{i}" for i in range(60_000))  # made up; its copies for each word would fill the memory
+    titles = spark.createDataFrame([(long,), ("W1 w2 w2",), ("w1 unknown",), ("...",), (None,), ("w1 unknown",)], "title string")
+    vectors = spark.createDataFrame([("w1", [1.0, 0.0]), ("w2", [4.0, -2.0])], "token string, vector array<float>")
+    got = md.encode_with_tokens(titles, vectors, 2).collect()
+    assert len(got) == 5
+    assert {r.title: r.vector for r in got} == {
+        None: [0, 0], "...": [0, 0], "W1 w2 w2": [3, pytest.approx(-4 / 3)], "w1 unknown": [1, 0], long: [2.5, -1]}
+
+
 def test_event_classifier_beats_majority(spark):
     rnd = random.Random(3)
     arts, reviews = [], []

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewire.functions.text import TOKEN_PATTERN
+from tidewire.functions.text import TOKEN_PATTERN, tokens
 from tidewire.sources.store import NamedTables
 
 HASH_FEATURES = 1 << 16
@@ -76,8 +76,9 @@ def fit_encoder(pairs: DataFrame, num_classes: int) -> DataFrame:
     """
     classes = range(num_classes)
     per_class = [F.count_if(F.col("label") == c).alias(f"_n{c}") for c in classes]
-    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(TOKEN_PATTERN), 0))
-    counts = pairs.select("label", F.explode(words).alias("token")).groupBy("token").agg(F.count("*").alias("_n"), *per_class)
+    # With a plain explode, Spark would also extract each title's words to see whether there are any.
+    words = pairs.select("label", F.explode_outer(F.array_distinct(tokens(F.col("title")))).alias("token")).filter(F.col("token").isNotNull())
+    counts = words.groupBy("token").agg(F.count("*").alias("_n"), *per_class)
     totals = pairs.agg(F.count("*").alias("_n"), *per_class).first()
     shares = [(totals[f"_n{c}"] + 1) / (totals["_n"] + num_classes) for c in classes]
     lift = [F.log((F.col(f"_n{c}") + SMOOTHING * s) / (F.col("_n") + SMOOTHING) / s) for c, s in enumerate(shares)]
@@ -85,11 +86,14 @@ def fit_encoder(pairs: DataFrame, num_classes: int) -> DataFrame:
 
 
 def encode_with_tokens(headlines: DataFrame, token_vectors: DataFrame, dim: int) -> DataFrame:
-    """Mean of a headline's known token vectors (zeros when none is known)."""
-    toks = headlines.select("title", F.explode_outer(
-        F.regexp_extract_all(F.lower("title"), F.lit(TOKEN_PATTERN), 0)).alias("token"))
-    joined = toks.join(token_vectors, "token", "left")
-    agg = joined.groupBy("title").agg(
+    """Mean of a headline's known token vectors (zeros when none is known).
+
+    Words carry their title's hash, not the title, which would make a long title cost
+    its length times its number of words.
+    """
+    titles = headlines.select("title").distinct().withColumn("_key", F.md5("title"))
+    words = titles.select("_key", tokens(F.col("title")).alias("_words")).select("_key", F.explode_outer("_words").alias("token"))
+    sums = words.join(token_vectors, "token").groupBy("_key").agg(
         F.count("vector").alias("_n"), *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)])
     vec = F.array(*[F.coalesce(F.col(f"_s{i}") / F.greatest(F.col("_n"), F.lit(1)), F.lit(0.0)) for i in range(dim)])
-    return agg.select("title", vec.cast("array<float>").alias("vector"))
+    return titles.join(sums, "_key", "left").select("title", vec.cast("array<float>").alias("vector"))
